@@ -161,3 +161,47 @@ def revenue_at_risk_by_status(spark: SparkSession, base: str, as_of=DEFAULT_AS_O
     orders = orders_src.current_orders(t.order_headers)
     prof = profile_op.customer_profile(t.accounts, orders, as_of)
     return seg_op.revenue_at_risk_by_status(prof, orders, _params(as_of))
+
+
+# -- history over the report schedule ---------------------------------------
+
+def _history_inputs(spark: SparkSession, base: str):
+    from lapsewatch.plans.history import Schedule
+    t = Tables(spark, base)
+    return orders_src.current_orders(t.order_headers), t.accounts, Schedule(t.report_schedule)
+
+
+def weekly_churn_series(spark: SparkSession, base: str) -> DataFrame:
+    """The segment churn summary on every scheduled report date."""
+    from lapsewatch.plans import history
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_churn_series(orders, accounts, sched)
+
+
+def weekly_tier_series(spark: SparkSession, base: str) -> DataFrame:
+    """The risk tier breakdown on every scheduled report date."""
+    from lapsewatch.plans import history
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_tier_series(orders, accounts, sched)
+
+
+def weekly_alert_history(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts every scheduled report date raises."""
+    from lapsewatch.plans import history
+    return history.weekly_alert_history(weekly_churn_series(spark, base))
+
+
+def weekly_churn_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts entering and leaving churn between consecutive report dates."""
+    from lapsewatch.plans import history
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_churn_flows(orders, accounts, sched)
+
+
+def snapshot_diff(spark: SparkSession, base: str, date_a="1998-12-28", date_b="1999-01-04") -> DataFrame:
+    """Segment churn at two report dates side by side."""
+    from lapsewatch.params import as_date
+    from lapsewatch.plans import history
+    t = Tables(spark, base)
+    return history.snapshot_diff(orders_src.current_orders(t.order_headers), t.accounts,
+                                 as_date(date_a), as_date(date_b))
