@@ -205,3 +205,168 @@ def snapshot_diff(spark: SparkSession, base: str, date_a="1998-12-28", date_b="1
     t = Tables(spark, base)
     return history.snapshot_diff(orders_src.current_orders(t.order_headers), t.accounts,
                                  as_date(date_a), as_date(date_b))
+
+
+# -- change feed -------------------------------------------------------------
+
+def upsert_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The account table after the change feed is applied."""
+    from lapsewatch.sources import changes
+    t = Tables(spark, base)
+    return changes.upsert_accounts(t.accounts, t.account_changes)
+
+
+def account_history_scd2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every version of each account with its validity interval, saved as a table."""
+    from lapsewatch.sources import changes
+    t = Tables(spark, base)
+    out = out or new_job_dir(spark, "account_history")
+    hist = changes.account_history_scd2(t.accounts, t.account_changes)
+    hist.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def account_change_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per account in the change feed: what happened and where it ended."""
+    from lapsewatch.sources import changes
+    t = Tables(spark, base)
+    return changes.account_change_audit(t.accounts, t.account_changes)
+
+
+def churn_by_segment_at_last_order(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The segment churn summary by each account's segment when it last ordered."""
+    from lapsewatch.operators.history_segments import churn_by_segment_at_last_order as run
+    from lapsewatch.sources import changes
+    t = Tables(spark, base)
+    prof = profile_op.customer_profile(t.accounts, orders_src.current_orders(t.order_headers), as_of)
+    hist = changes.account_history_scd2(t.accounts, t.account_changes)
+    return run(prof, hist, _params(as_of))
+
+
+# -- late data ----------------------------------------------------------------
+
+DEFAULT_KNOWN_AT = "1999-01-04 08:00:00"
+
+
+def point_in_time_profile(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, known_at=DEFAULT_KNOWN_AT) -> DataFrame:
+    """The customer profile from only the order rows landed by ``known_at``."""
+    from lapsewatch.params import as_timestamp
+    t = Tables(spark, base)
+    rows = orders_src.known_at(t.order_headers, as_timestamp(known_at))
+    return profile_op.customer_profile(t.accounts, orders_src.current_orders(rows), as_of)
+
+
+def late_data_restatement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, known_at=DEFAULT_KNOWN_AT) -> DataFrame:
+    """How the segment summary changes once late and corrected rows are in."""
+    from lapsewatch.operators.history_segments import restatement
+    p = _params(as_of)
+    known = seg_op.churn_summary(profile_op.churned(point_in_time_profile(spark, base, as_of, known_at), p),
+                                 "c_mktsegment")
+    final = seg_op.churn_summary(profile_op.churned(profile_frame(spark, base, as_of), p), "c_mktsegment")
+    return restatement(known, final)
+
+
+# -- data quality ---------------------------------------------------------------
+
+def segment_conformance(spark: SparkSession, base: str) -> DataFrame:
+    """Raw segment spellings mapped to reference codes."""
+    from lapsewatch.operators import quality
+    t = Tables(spark, base)
+    return quality.segment_conformance(t.accounts, t.segment_ref)
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Failed checks per input table."""
+    from lapsewatch.operators import quality
+    t = Tables(spark, base)
+    return quality.data_quality_report(t.accounts, t.order_headers, t.account_changes, t.segment_ref)
+
+
+def duplicate_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders delivered more than once."""
+    from lapsewatch.operators import quality
+    return quality.duplicate_orders(Tables(spark, base).order_headers)
+
+
+def late_order_report(spark: SparkSession, base: str) -> DataFrame:
+    """Late rows per load batch."""
+    from lapsewatch.operators import quality
+    return quality.late_order_report(Tables(spark, base).order_headers)
+
+
+def orphan_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Orders naming missing accounts, quarantined and grouped by the key."""
+    from lapsewatch.operators import quality
+    t = Tables(spark, base)
+    out = out or new_job_dir(spark, "orphan_orders")
+    orphans = quality.orphan_order_rows(orders_src.current_orders(t.order_headers), t.accounts)
+    orphans.write.mode("overwrite").parquet(f"{out}/orders_orphaned")
+    return quality.orphan_orders(spark.read.parquet(f"{out}/orders_orphaned"), t.account_changes)
+
+
+# -- activity -------------------------------------------------------------------
+
+def _current(spark: SparkSession, base: str) -> DataFrame:
+    return orders_src.current_orders(Tables(spark, base).order_headers)
+
+
+def daily_active_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, buyers and revenue per order day."""
+    from lapsewatch.operators import activity
+    return activity.daily_active_customers(_current(spark, base))
+
+
+def monthly_active_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers per calendar month."""
+    from lapsewatch.operators import activity
+    return activity.monthly_active_customers(_current(spark, base))
+
+
+def monthly_segment_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per segment and month with a running total."""
+    from lapsewatch.operators import activity
+    t = Tables(spark, base)
+    return activity.monthly_segment_revenue(orders_src.current_orders(t.order_headers), t.accounts)
+
+
+def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Retention by first-order month."""
+    from lapsewatch.operators import activity
+    t = Tables(spark, base)
+    return activity.monthly_cohort_retention(orders_src.current_orders(t.order_headers), t.accounts)
+
+
+def order_gap_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Usual and longest gap between order days per repeat buyer."""
+    from lapsewatch.operators import activity
+    return activity.order_gap_stats(_current(spark, base))
+
+
+# -- life cycle -------------------------------------------------------------------
+
+def reactivated_customers(spark: SparkSession, base: str, date_a="1998-06-29", date_b="1998-12-28") -> DataFrame:
+    """Churned accounts that came back between two dates."""
+    from lapsewatch.operators import lifecycle
+    t = Tables(spark, base)
+    return lifecycle.reactivated_customers(orders_src.current_orders(t.order_headers), t.accounts, date_a, date_b)
+
+
+def tier_transitions(spark: SparkSession, base: str, date_a="1998-06-29", date_b="1998-12-28") -> DataFrame:
+    """Moves between risk states from one date to another."""
+    from lapsewatch.operators import lifecycle
+    t = Tables(spark, base)
+    return lifecycle.tier_transitions(orders_src.current_orders(t.order_headers), t.accounts, date_a, date_b)
+
+
+def survival_curve(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, churn_days: int = 300) -> DataFrame:
+    """Kaplan-Meier buying lifetime per segment."""
+    from lapsewatch.operators import lifecycle
+    t = Tables(spark, base)
+    return lifecycle.survival_curve(orders_src.current_orders(t.order_headers), t.accounts,
+                                    _params(as_of, churn_days=churn_days))
+
+
+def revenue_concentration(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of revenue at risk held by the top tenth of churned accounts."""
+    from lapsewatch.operators import concentration
+    return concentration.revenue_concentration(profile_frame(spark, base, as_of), _params(as_of))
