@@ -370,3 +370,50 @@ def revenue_concentration(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
     """Share of revenue at risk held by the top tenth of churned accounts."""
     from lapsewatch.operators import concentration
     return concentration.revenue_concentration(profile_frame(spark, base, as_of), _params(as_of))
+
+
+# -- saved runs -------------------------------------------------------------------
+
+def report_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Save one run's four report tables under its run label; rows read back per table."""
+    import datetime as dt
+
+    from lapsewatch.functions.dates import run_label
+    from lapsewatch.plans import report
+    p = _params(as_of)
+    run_id = run_id or run_label(dt.datetime.combine(p.as_of, dt.time(8, 0)))
+    t = Tables(spark, base)
+    return report.report_snapshot(t.accounts, t.order_headers, p, run_id, out or new_job_dir(spark, "reports"))
+
+
+def weekly_churn_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, started_at=None,
+                        out: str | None = None) -> DataFrame:
+    """The scheduled run: check inputs, build and save the report, return its summary row."""
+    import datetime as dt
+
+    from lapsewatch.params import as_timestamp
+    from lapsewatch.plans import report
+    p = _params(as_of)
+    started = as_timestamp(started_at) if started_at else dt.datetime.combine(p.as_of, dt.time(8, 0))
+    t = Tables(spark, base)
+    accounts, headers = t.accounts, t.order_headers
+    return report.weekly_churn_report(accounts, headers, p, started, out or new_job_dir(spark, "reports"))
+
+
+def restartable_schedule_backfill(spark: SparkSession, base: str, out: str | None = None,
+                                  chunk_size: int = 32) -> DataFrame:
+    """Save the report of every scheduled run, resuming after completed runs."""
+    from lapsewatch.plans import backfill
+    t = Tables(spark, base)
+    return backfill.backfill(orders_src.current_orders(t.order_headers), t.accounts, t.report_schedule,
+                             out or new_job_dir(spark, "backfill"), chunk_size=chunk_size)
+
+
+def incremental_order_load(spark: SparkSession, base: str, out: str | None = None,
+                           batches_per_step: int = 128) -> DataFrame:
+    """Merge raw order batches in order into a current-order table."""
+    from lapsewatch.sources import incremental
+    t = Tables(spark, base)
+    return incremental.incremental_order_load(t.order_headers, out or new_job_dir(spark, "order_load"),
+                                              batches_per_step=batches_per_step)

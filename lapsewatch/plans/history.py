@@ -200,18 +200,30 @@ def _running(events: DataFrame, keys, schedule: Schedule) -> DataFrame:
     return expanded.join(F.broadcast(schedule.dates), "pos")
 
 
-def weekly_tier_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
-                       params: ChurnParams = ChurnParams()) -> DataFrame:
-    """The risk tier breakdown at every report date of the schedule, over the
-    orders dated on or before that date."""
+def tier_state(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
+               params: ChurnParams = ChurnParams()) -> DataFrame:
+    """Per report date, segment and tier: churned customers ``n``, summed
+    revenue ``rev``, customers with a revenue ``valued`` and summed last
+    order day ``day_sum``.  Small: at most segments x tiers x report dates."""
     spans = churn_spans(orders, accounts, schedule, params)
-    state = _running(_tier_events(spans, params), ["c_mktsegment", "churn_risk_tier"], schedule)
+    return _running(_tier_events(spans, params), ["c_mktsegment", "churn_risk_tier"], schedule)
+
+
+def tiers_from_state(state: DataFrame) -> DataFrame:
     return state.select(
         "as_of", "c_mktsegment", "churn_risk_tier", F.col("n").cast("bigint").alias("customers"),
         F.when(F.col("valued") > 0, F.col("rev")).cast(MONEY).alias("revenue_at_risk"))
 
 
-def _series_from_tier_state(state: DataFrame) -> DataFrame:
+def weekly_tier_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
+                       params: ChurnParams = ChurnParams()) -> DataFrame:
+    """The risk tier breakdown at every report date of the schedule, over the
+    orders dated on or before that date."""
+    return tiers_from_state(tier_state(orders, accounts, schedule, params))
+
+
+def series_from_state(state: DataFrame) -> DataFrame:
+    """The segment churn summary per report date from the tier state."""
     sums = state.groupBy("as_of", "c_mktsegment").agg(
         F.sum("n").alias("churned_customers"), F.sum("rev").cast(MONEY).alias("_rev"),
         F.sum("valued").alias("_valued"), F.sum("day_sum").alias("_day_sum"))
@@ -231,9 +243,7 @@ def _series_from_tier_state(state: DataFrame) -> DataFrame:
 def weekly_churn_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
                         params: ChurnParams = ChurnParams()) -> DataFrame:
     """The segment churn summary at every report date of the schedule."""
-    spans = churn_spans(orders, accounts, schedule, params)
-    state = _running(_tier_events(spans, params), ["c_mktsegment", "churn_risk_tier"], schedule)
-    return _series_from_tier_state(state)
+    return series_from_state(tier_state(orders, accounts, schedule, params))
 
 
 def weekly_alert_history(series: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:
