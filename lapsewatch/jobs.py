@@ -417,3 +417,37 @@ def incremental_order_load(spark: SparkSession, base: str, out: str | None = Non
     t = Tables(spark, base)
     return incremental.incremental_order_load(t.order_headers, out or new_job_dir(spark, "order_load"),
                                               batches_per_step=batches_per_step)
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def _order_feed(spark: SparkSession, base: str, out: str | None, **kw):
+    from lapsewatch.streaming.common import read_feed
+    from lapsewatch.streaming.orders import run_order_feed
+    stream = read_feed(spark, base, "order_headers", glob="order_headers.parquet")
+    return run_order_feed(stream, out or new_job_dir(spark, "order_feed"), **kw)
+
+
+def streaming_order_dedup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current orders kept up to date from the raw order feed as a stream."""
+    return _order_feed(spark, base, out).current_orders()
+
+
+def streaming_daily_order_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Daily order counts and revenue kept current from the raw order feed."""
+    return _order_feed(spark, base, out, daily=True).daily_totals()
+
+
+def streaming_churn_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The segment churn summary maintained from the order feed stream."""
+    from lapsewatch.streaming.orders import streaming_churn_summary as summary
+    feed = _order_feed(spark, base, out, customers=True)
+    return summary(feed, Tables(spark, base).accounts, _params(as_of))
+
+
+def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The account table kept current from the change feed stream."""
+    from lapsewatch.streaming.accounts import streaming_account_upsert as run
+    from lapsewatch.streaming.common import read_feed
+    stream = read_feed(spark, base, "account_changes", glob="account_changes.parquet")
+    return run(Tables(spark, base).accounts, stream, out or new_job_dir(spark, "account_feed"))

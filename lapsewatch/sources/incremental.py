@@ -30,7 +30,7 @@ def _bucket(n: int):
     return F.pmod(F.xxhash64("o_orderkey"), F.lit(n)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str):
+def read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
     except Exception as err:
@@ -40,7 +40,7 @@ def _read_or_none(spark: SparkSession, path: str):
 
 
 def last_committed_batch(spark: SparkSession, root: str):
-    commits = _read_or_none(spark, f"{root.rstrip('/')}/_commits")
+    commits = read_or_none(spark, f"{root.rstrip('/')}/_commits")
     if commits is None:
         return None
     return commits.agg(F.max("last_batch")).first()[0]
@@ -48,33 +48,43 @@ def last_committed_batch(spark: SparkSession, root: str):
 
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """The current-order table (without the bucket column)."""
-    df = _read_or_none(spark, f"{root.rstrip('/')}/orders")
+    df = read_or_none(spark, f"{root.rstrip('/')}/orders")
     if df is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(ORDER_COLUMNS, ("bigint", "bigint", "string", "decimal(15,2)", "date",
-                                                        "timestamp_ntz", "int")))) 
+                                                        "timestamp_ntz", "int"))))
     return df.select(*ORDER_COLUMNS)
 
 
-def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch: int, buckets: int = BUCKETS) -> None:
-    """Merge batches ``first_batch..last_batch`` into the target and record them."""
-    spark = order_headers.sparkSession
-    root = root.rstrip("/")
-    rows = order_headers.filter(F.col("batch_no").between(first_batch, last_batch))
-    incoming = current_orders(rows).withColumn("bucket", _bucket(buckets))
-    existing = _read_or_none(spark, f"{root}/orders")
+def merge_latest(incoming: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Merge current order rows into the bucketed table at ``path``, the row
+    with the later ``ingested_at`` winning per key.  Only the buckets the
+    incoming keys fall in are read and rewritten.  Merging the same rows again
+    changes nothing."""
+    spark = incoming.sparkSession
+    incoming = current_orders(incoming.select(*ORDER_COLUMNS)).withColumn("bucket", _bucket(buckets))
+    existing = read_or_none(spark, path)
     if existing is None:
         merged = incoming
     else:
-        touched = incoming.select("bucket").distinct()
-        stored = existing.join(F.broadcast(touched), "bucket", "left_semi")
+        # At most ``buckets`` values: read only those partitions of the table.
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        stored = existing.filter(F.col("bucket").isin(touched))
         merged = current_orders(stored.select(*ORDER_COLUMNS, "bucket").unionByName(incoming)
                                 .drop("bucket")).withColumn("bucket", _bucket(buckets))
         # The merged rows are read from the table about to be overwritten, so
         # they are materialised first (cutting the lineage to the old files).
         merged = merged.checkpoint()
     (merged.select(*ORDER_COLUMNS, "bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{root}/orders"))
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
+def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch: int, buckets: int = BUCKETS) -> None:
+    """Merge batches ``first_batch..last_batch`` into the target and record them."""
+    spark = order_headers.sparkSession
+    root = root.rstrip("/")
+    rows = order_headers.filter(F.col("batch_no").between(first_batch, last_batch))
+    merge_latest(rows, f"{root}/orders", buckets)
     (spark.createDataFrame([(first_batch, last_batch)], "first_batch int, last_batch int")
         .withColumn("committed_at", F.current_timestamp())
         .write.mode("append").parquet(f"{root}/_commits"))
