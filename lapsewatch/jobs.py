@@ -451,3 +451,48 @@ def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = N
     from lapsewatch.streaming.common import read_feed
     stream = read_feed(spark, base, "account_changes", glob="account_changes.parquet")
     return run(Tables(spark, base).accounts, stream, out or new_job_dir(spark, "account_feed"))
+
+
+# -- approximate views ---------------------------------------------------------------
+
+def approx_active_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct buyers per month."""
+    from lapsewatch.operators import approx
+    return approx.approx_active_customers_by_month(_current(spark, base))
+
+
+def customer_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate lifetime-revenue quantiles per segment."""
+    from lapsewatch.operators import approx
+    return approx.customer_value_quantiles(profile_frame(spark, base))
+
+
+def heavy_hitter_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts placing an outsized share of all orders."""
+    from lapsewatch.operators import approx
+    return approx.heavy_hitter_customers(_current(spark, base))
+
+
+def sampled_churn_rate(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, fraction: float = 0.1) -> DataFrame:
+    """Per-segment churn rate from a sample of accounts, with a confidence interval."""
+    from lapsewatch.operators import approx
+    t = Tables(spark, base)
+    return approx.sampled_churn_rate(t.accounts, orders_src.current_orders(t.order_headers), _params(as_of),
+                                     fraction=fraction)
+
+
+# -- models -------------------------------------------------------------------------
+
+def churn_classifier(spark: SparkSession, base: str, cutoff="1998-01-01") -> DataFrame:
+    """Churn probability per buying account, trained on non-holdout accounts."""
+    from lapsewatch.operators import models
+    t = Tables(spark, base)
+    scored = models.churn_classifier(t.accounts, orders_src.current_orders(t.order_headers), cutoff)
+    models.holdout_auc(scored)
+    return scored
+
+
+def customer_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Four behaviour clusters of buying accounts."""
+    from lapsewatch.operators import models
+    return models.customer_clusters(profile_frame(spark, base, as_of))
