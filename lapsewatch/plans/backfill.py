@@ -35,7 +35,8 @@ def completed_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_runs(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A run's report rows are few, so each run's partition is one file.
+    (df.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("run_id").parquet(path))
 
 

@@ -32,13 +32,16 @@ def report_tables(accounts: DataFrame, order_headers: DataFrame, params: ChurnPa
 
     The churned customers are persisted once and shared by the summary and
     the tier breakdown; they are one row per churned customer, far smaller
-    than the orders they come from.
+    than the orders they come from.  The returned frames stay cached for the
+    caller's writes.
     """
     prof = customer_profile(accounts, current_orders(order_headers), params.as_of)
     ch = churned(prof, params).persist()
-    summary = seg_op.segment_churn_summary(ch, params)
-    breakdown = seg_op.risk_tier_breakdown(ch, params)
-    alerts = alerts_op.segment_anomalies(summary, params)
+    # Summary and breakdown are a few rows each; caching them lets the alerts
+    # and the executive summary reuse them instead of re-aggregating.
+    summary = seg_op.segment_churn_summary(ch, params).cache()
+    breakdown = seg_op.risk_tier_breakdown(ch, params).cache()
+    alerts = alerts_op.segment_anomalies(summary, params).cache()
     execsum = summary_op.executive_summary(summary, breakdown, alerts)
     return {"segment_churn_summary": summary, "risk_tier_breakdown": breakdown,
             "segment_anomalies": alerts, "executive_summary": execsum}
@@ -50,9 +53,13 @@ def partition_path(root: str, table: str, run_id: str) -> str:
 
 def save_run(tables: dict[str, DataFrame], root: str, run_id: str) -> None:
     """Save each table as the ``run_id`` partition of its dataset under ``root``,
-    replacing what an earlier save of the same run wrote there."""
+    replacing what an earlier save of the same run wrote there.
+
+    Report tables hold at most a few rows per segment and tier, so each is
+    written as a single file.
+    """
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(partition_path(root, name, run_id))
+        df.coalesce(1).write.mode("overwrite").parquet(partition_path(root, name, run_id))
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
