@@ -29,9 +29,14 @@ def _params(as_of=DEFAULT_AS_OF, **kw) -> ChurnParams:
     return ChurnParams(as_of=as_of, **kw)
 
 
+def _orders(t: Tables, *extra: str) -> DataFrame:
+    """Current orders carrying the profile columns (and ``extra``) only."""
+    return orders_src.current_orders(t.order_headers, columns=orders_src.PROFILE_COLUMNS + extra)
+
+
 def profile_frame(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, extra=()) -> DataFrame:
     t = Tables(spark, base)
-    return profile_op.customer_profile(t.accounts, orders_src.current_orders(t.order_headers), as_of, extra)
+    return profile_op.customer_profile(t.accounts, _orders(t), as_of, extra)
 
 
 # -- loading ---------------------------------------------------------------
@@ -158,7 +163,7 @@ def churn_threshold_sweep(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
 def revenue_at_risk_by_status(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Churned accounts' revenue split by order status."""
     t = Tables(spark, base)
-    orders = orders_src.current_orders(t.order_headers)
+    orders = _orders(t, "o_orderstatus")
     prof = profile_op.customer_profile(t.accounts, orders, as_of)
     return seg_op.revenue_at_risk_by_status(prof, orders, _params(as_of))
 
@@ -168,7 +173,8 @@ def revenue_at_risk_by_status(spark: SparkSession, base: str, as_of=DEFAULT_AS_O
 def _history_inputs(spark: SparkSession, base: str):
     from lapsewatch.plans.history import Schedule
     t = Tables(spark, base)
-    return orders_src.current_orders(t.order_headers), t.accounts, Schedule(t.report_schedule)
+    orders = _orders(t)
+    return orders, t.accounts, Schedule(t.report_schedule)
 
 
 def weekly_churn_series(spark: SparkSession, base: str) -> DataFrame:
@@ -203,7 +209,8 @@ def snapshot_diff(spark: SparkSession, base: str, date_a="1998-12-28", date_b="1
     from lapsewatch.params import as_date
     from lapsewatch.plans import history
     t = Tables(spark, base)
-    return history.snapshot_diff(orders_src.current_orders(t.order_headers), t.accounts,
+    return history.snapshot_diff(_orders(t),
+                                 t.accounts,
                                  as_date(date_a), as_date(date_b))
 
 
@@ -238,7 +245,7 @@ def churn_by_segment_at_last_order(spark: SparkSession, base: str, as_of=DEFAULT
     from lapsewatch.operators.history_segments import churn_by_segment_at_last_order as run
     from lapsewatch.sources import changes
     t = Tables(spark, base)
-    prof = profile_op.customer_profile(t.accounts, orders_src.current_orders(t.order_headers), as_of)
+    prof = profile_op.customer_profile(t.accounts, _orders(t), as_of)
     hist = changes.account_history_scd2(t.accounts, t.account_changes)
     return run(prof, hist, _params(as_of))
 
@@ -253,7 +260,7 @@ def point_in_time_profile(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, k
     from lapsewatch.params import as_timestamp
     t = Tables(spark, base)
     rows = orders_src.known_at(t.order_headers, as_timestamp(known_at))
-    return profile_op.customer_profile(t.accounts, orders_src.current_orders(rows), as_of)
+    return profile_op.customer_profile(t.accounts, orders_src.current_orders(rows, columns=orders_src.PROFILE_COLUMNS), as_of)
 
 
 def late_data_restatement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, known_at=DEFAULT_KNOWN_AT) -> DataFrame:
@@ -307,7 +314,7 @@ def orphan_orders(spark: SparkSession, base: str, out: str | None = None) -> Dat
 # -- activity -------------------------------------------------------------------
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
-    return orders_src.current_orders(Tables(spark, base).order_headers)
+    return orders_src.current_orders(Tables(spark, base).order_headers, columns=orders_src.PROFILE_COLUMNS)
 
 
 def daily_active_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -326,14 +333,14 @@ def monthly_segment_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per segment and month with a running total."""
     from lapsewatch.operators import activity
     t = Tables(spark, base)
-    return activity.monthly_segment_revenue(orders_src.current_orders(t.order_headers), t.accounts)
+    return activity.monthly_segment_revenue(_orders(t), t.accounts)
 
 
 def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Retention by first-order month."""
     from lapsewatch.operators import activity
     t = Tables(spark, base)
-    return activity.monthly_cohort_retention(orders_src.current_orders(t.order_headers), t.accounts)
+    return activity.monthly_cohort_retention(_orders(t), t.accounts)
 
 
 def order_gap_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -348,21 +355,21 @@ def reactivated_customers(spark: SparkSession, base: str, date_a="1998-06-29", d
     """Churned accounts that came back between two dates."""
     from lapsewatch.operators import lifecycle
     t = Tables(spark, base)
-    return lifecycle.reactivated_customers(orders_src.current_orders(t.order_headers), t.accounts, date_a, date_b)
+    return lifecycle.reactivated_customers(_orders(t), t.accounts, date_a, date_b)
 
 
 def tier_transitions(spark: SparkSession, base: str, date_a="1998-06-29", date_b="1998-12-28") -> DataFrame:
     """Moves between risk states from one date to another."""
     from lapsewatch.operators import lifecycle
     t = Tables(spark, base)
-    return lifecycle.tier_transitions(orders_src.current_orders(t.order_headers), t.accounts, date_a, date_b)
+    return lifecycle.tier_transitions(_orders(t), t.accounts, date_a, date_b)
 
 
 def survival_curve(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, churn_days: int = 300) -> DataFrame:
     """Kaplan-Meier buying lifetime per segment."""
     from lapsewatch.operators import lifecycle
     t = Tables(spark, base)
-    return lifecycle.survival_curve(orders_src.current_orders(t.order_headers), t.accounts,
+    return lifecycle.survival_curve(_orders(t), t.accounts,
                                     _params(as_of, churn_days=churn_days))
 
 
@@ -406,7 +413,7 @@ def restartable_schedule_backfill(spark: SparkSession, base: str, out: str | Non
     """Save the report of every scheduled run, resuming after completed runs."""
     from lapsewatch.plans import backfill
     t = Tables(spark, base)
-    return backfill.backfill(orders_src.current_orders(t.order_headers), t.accounts, t.report_schedule,
+    return backfill.backfill(_orders(t), t.accounts, t.report_schedule,
                              out or new_job_dir(spark, "backfill"), chunk_size=chunk_size)
 
 
@@ -477,7 +484,7 @@ def sampled_churn_rate(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, frac
     """Per-segment churn rate from a sample of accounts, with a confidence interval."""
     from lapsewatch.operators import approx
     t = Tables(spark, base)
-    return approx.sampled_churn_rate(t.accounts, orders_src.current_orders(t.order_headers), _params(as_of),
+    return approx.sampled_churn_rate(t.accounts, _orders(t), _params(as_of),
                                      fraction=fraction)
 
 
@@ -487,7 +494,7 @@ def churn_classifier(spark: SparkSession, base: str, cutoff="1998-01-01") -> Dat
     """Churn probability per buying account, trained on non-holdout accounts."""
     from lapsewatch.operators import models
     t = Tables(spark, base)
-    scored = models.churn_classifier(t.accounts, orders_src.current_orders(t.order_headers), cutoff)
+    scored = models.churn_classifier(t.accounts, _orders(t), cutoff)
     models.holdout_auc(scored)
     return scored
 

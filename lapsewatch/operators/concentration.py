@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import percent
 from lapsewatch.operators.profile import churned
 from lapsewatch.params import ChurnParams
+from lapsewatch.sources.locations import ensure_checkpoint_dir
 
 MONEY = "decimal(38,2)"
 ACCURACY = 100_000
@@ -74,8 +75,11 @@ def top_fraction_sum(rows: DataFrame, group: str, value: str, fraction: float =
 def revenue_concentration(profile: DataFrame, params: ChurnParams) -> DataFrame:
     """Per segment: churned customers, the top tenth's count and revenue,
     all revenue at risk and the top tenth's share (null revenue as 0)."""
+    ensure_checkpoint_dir(profile.sparkSession)
+    # The churned rows feed several passes below; saving them once (one row
+    # per churned customer) keeps the orders from being read again per pass.
     rows = churned(profile, params).select(
-        "c_mktsegment", F.coalesce(F.col("total_revenue"), F.lit(0).cast(MONEY)).alias("rev"))
+        "c_mktsegment", F.coalesce(F.col("total_revenue"), F.lit(0).cast(MONEY)).alias("rev")).checkpoint()
     t = top_fraction_sum(rows, "c_mktsegment", "rev", 0.1)
     return t.select(
         "c_mktsegment", F.col("n").cast("bigint").alias("churned_customers"),

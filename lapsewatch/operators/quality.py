@@ -119,31 +119,32 @@ def data_quality_report(accounts: DataFrame, order_headers: DataFrame, changes:
     acc_rows = _stack("accounts", acc_counts,
                       ["null_key", "duplicate_key", "null_segment", "unknown_segment", "null_name"])
 
-    # order_headers: rows equal in (o_orderkey, ingested_at) are copies, so
-    # distinct rows are distinct (key, ingested_at) pairs.
-    per_version = order_headers.groupBy("o_orderkey", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_version.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("v"), F.sum("n").alias("n"))
-    rep = per_key.agg(F.coalesce(F.sum(F.col("n") - F.col("v")), F.lit(0)).alias("exact_repeat"),
-                      F.coalesce(F.sum(F.col("v") - 1), F.lit(0)).alias("superseded"))
+    # order_headers, in one pass.  Rows equal in (o_orderkey, ingested_at)
+    # are copies, so every check is evaluated once per version and weighted
+    # by the version's row count ``n``.
+    versions = order_headers.groupBy("o_orderkey", "ingested_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("o_custkey").alias("o_custkey"), F.first("o_orderdate").alias("o_orderdate"),
+        F.first("o_totalprice").alias("o_totalprice"))
     keys = accounts.select(F.col("c_custkey").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    oh = order_headers.join(keys, order_headers["o_custkey"] == keys["_k"], "left")
-    oh_counts = oh.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count(F.when(F.col("o_custkey").isNull(), 1)).alias("null_customer"),
-        F.count(F.when(F.col("o_custkey").isNotNull() & F.col("_k").isNull(), 1)).alias("unknown_customer"),
-        F.count(F.when(F.col("o_orderdate").isNull(), 1)).alias("null_date"),
-        F.count(F.when(F.col("o_totalprice").isNull(), 1)).alias("null_price"),
-        F.count(F.when(is_late(), 1)).alias("late"))
-    order_stats = oh_counts.unionByName(rep.select(
-        F.lit(None).cast("bigint").alias("_total"), *[F.lit(None).cast("bigint").alias(c) for c in
-        ("null_customer", "unknown_customer", "null_date", "null_price", "late")], "exact_repeat", "superseded"),
-        allowMissingColumns=True)
-    order_one = order_stats.agg(*[F.max(c).alias(c) for c in
-                                  ("_total", "exact_repeat", "superseded", "null_customer", "unknown_customer",
-                                   "null_date", "null_price", "late")])
-    oh_rows = _stack("order_headers", order_one,
-                     ["exact_repeat", "superseded", "null_customer", "unknown_customer", "null_date",
-                      "null_price", "late"])
+    v = versions.join(keys, versions["o_custkey"] == keys["_k"], "left")
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
+    per_key = v.groupBy("o_orderkey").agg(
+        F.count(F.lit(1)).alias("v"), F.sum("n").alias("n"),
+        weighted(F.col("o_custkey").isNull()).alias("null_customer"),
+        weighted(F.col("o_custkey").isNotNull() & F.col("_k").isNull()).alias("unknown_customer"),
+        weighted(F.col("o_orderdate").isNull()).alias("null_date"),
+        weighted(F.col("o_totalprice").isNull()).alias("null_price"),
+        weighted(is_late()).alias("late"))
+    checks = ["null_customer", "unknown_customer", "null_date", "null_price", "late"]
+    order_one = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("_total"),
+        F.coalesce(F.sum(F.col("n") - F.col("v")), F.lit(0)).alias("exact_repeat"),
+        F.coalesce(F.sum(F.col("v") - 1), F.lit(0)).alias("superseded"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in checks])
+    oh_rows = _stack("order_headers", order_one, ["exact_repeat", "superseded", *checks])
 
     # account_changes
     first_insert = (changes.filter(F.col("op") == "I").groupBy("c_custkey")

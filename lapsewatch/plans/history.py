@@ -169,20 +169,21 @@ def _tier_events(spans: DataFrame, params: ChurnParams) -> DataFrame:
         tier = _tier_at(lo, F.col("cum_rev"), params)
         lo_c, hi_c = F.col(f"p{i}_lo"), F.col(f"p{i}_hi")
         structs.append(F.when(lo_c < hi_c, F.struct(tier.alias("tier"), lo_c.alias("lo"), hi_c.alias("hi"))))
-    exploded = spans.select("c_mktsegment", "cum_rev", "day_num",
-                            F.explode(F.array_compact(F.array(*structs))).alias("p"))
+    pieces_col = F.explode(F.array_compact(F.array(*structs))).alias("p")
     valued = F.col("cum_rev").isNotNull().cast("long")
     rev = F.coalesce(F.col("cum_rev"), F.lit(0).cast(MONEY))
-    plus = exploded.select("c_mktsegment", F.col("p.tier").alias("churn_risk_tier"), F.col("p.lo").alias("pos"),
-                           F.lit(1).cast("long").alias("dn"), rev.alias("drev"), valued.alias("dval"),
-                           F.col("day_num").alias("dday"))
-    minus = exploded.filter(F.col("p.hi") < F.lit(2 ** 31 - 1)).select(
-        "c_mktsegment", F.col("p.tier").alias("churn_risk_tier"), F.col("p.hi").alias("pos"),
-        F.lit(-1).cast("long").alias("dn"), (-rev).alias("drev"), (-valued).alias("dval"),
-        (-F.col("day_num")).alias("dday"))
-    return plus.unionByName(minus).groupBy("c_mktsegment", "churn_risk_tier", "pos").agg(
-        F.sum("dn").alias("dn"), F.sum("drev").cast(MONEY).alias("drev"),
-        F.sum("dval").alias("dval"), F.sum("dday").alias("dday"))
+    # Each churn piece gives a +1 event at its first position and a -1 event
+    # at the position after its last one (none when it runs to the end).
+    def event(sign, pos):
+        return F.struct(pos.alias("pos"), F.lit(sign).cast("long").alias("dn"), (rev * sign).alias("drev"),
+                        (valued * sign).alias("dval"), (F.col("day_num") * sign).alias("dday"))
+    exploded = spans.select("c_mktsegment", "cum_rev", "day_num", pieces_col)
+    events = exploded.select(
+        "c_mktsegment", F.col("p.tier").alias("churn_risk_tier"),
+        F.explode(F.array(event(1, F.col("p.lo")), event(-1, F.col("p.hi")))).alias("e"))
+    return events.groupBy("c_mktsegment", "churn_risk_tier", F.col("e.pos").alias("pos")).agg(
+        F.sum("e.dn").alias("dn"), F.sum("e.drev").cast(MONEY).alias("drev"),
+        F.sum("e.dval").alias("dval"), F.sum("e.dday").alias("dday"))
 
 
 def _running(events: DataFrame, keys, schedule: Schedule) -> DataFrame:
@@ -272,11 +273,12 @@ def weekly_churn_flows(orders: DataFrame, accounts: DataFrame, schedule: Schedul
     live = F.col("churn_lo") < F.col("gov_hi")
     starts = spans.select("churn_lo", "gov_hi", F.when(live & ~continued, 1).alias("_new"), live.alias("_live"))
     ev = starts.filter("_live")
-    plus = ev.select(F.col("churn_lo").alias("pos"), F.lit(1).cast("long").alias("dn"),
-                     F.coalesce(F.col("_new"), F.lit(0)).cast("long").alias("newly"))
-    minus = ev.filter(F.col("gov_hi") < schedule.size).select(
-        F.col("gov_hi").alias("pos"), F.lit(-1).cast("long").alias("dn"), F.lit(0).cast("long").alias("newly"))
-    events = plus.unionByName(minus).groupBy("pos").agg(F.sum("dn").alias("dn"), F.sum("newly").alias("newly"))
+    events = ev.select(F.explode(F.array(
+        F.struct(F.col("churn_lo").alias("pos"), F.lit(1).cast("long").alias("dn"),
+                 F.coalesce(F.col("_new"), F.lit(0)).cast("long").alias("newly")),
+        F.struct(F.col("gov_hi").alias("pos"), F.lit(-1).cast("long").alias("dn"),
+                 F.lit(0).cast("long").alias("newly")))).alias("e")).select("e.*")
+    events = events.groupBy("pos").agg(F.sum("dn").alias("dn"), F.sum("newly").alias("newly"))
     grid = schedule.dates.join(events, "pos", "left").fillna(0, ["dn", "newly"])
     w2 = Window.orderBy("pos")
     counts = grid.select(

@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 
 ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice",
                  "o_orderdate", "ingested_at", "batch_no")
+# The order columns the customer profile and churn summaries use.
+PROFILE_COLUMNS = ("o_custkey", "o_totalprice", "o_orderdate")
 
 _VALUE_COLUMNS = ORDER_COLUMNS[1:]
 
 
-def current_orders(order_headers: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_orders(order_headers: DataFrame, with_versions: bool = False, columns=None) -> DataFrame:
     """One row per order key: the version with the latest ``ingested_at``.
 
     With ``with_versions`` a ``versions`` column counts the distinct
-    ``ingested_at`` values of the key.
+    ``ingested_at`` values of the key.  ``columns`` limits the carried value
+    columns to those a query needs, so the scan reads only them.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in _VALUE_COLUMNS]), F.col("ingested_at")).alias("v")
+    values = _VALUE_COLUMNS if columns is None else tuple(c for c in _VALUE_COLUMNS if c in columns)
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("ingested_at")).alias("v")
     aggs = [latest]
     if with_versions:
         aggs.append(F.count_distinct("ingested_at").alias("versions"))
     out = order_headers.groupBy("o_orderkey").agg(*aggs)
-    cols = [F.col("o_orderkey")] + [F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS]
+    cols = [F.col("o_orderkey")] + [F.col(f"v.{c}").alias(c) for c in values]
     if with_versions:
         cols.append(F.col("versions"))
     return out.select(*cols)

@@ -45,12 +45,13 @@ def contribution_deltas(incoming: DataFrame, stored: DataFrame | None) -> DataFr
     j = new.join(old, new["o_orderkey"] == old["_old_o_orderkey"], "left")
     newer = F.col("_old_o_orderkey").isNull() | (F.col("ingested_at") > F.col("_old_ingested_at"))
     changed = j.filter(newer)
-    plus = changed.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", F.lit(1).alias("sign"))
-    minus = changed.filter(F.col("_old_o_orderkey").isNotNull()).select(
+    plus = F.struct(F.col("o_orderkey"), F.col("o_custkey"), F.col("o_orderdate"), F.col("o_totalprice"),
+                    F.lit(1).alias("sign"))
+    minus = F.when(F.col("_old_o_orderkey").isNotNull(), F.struct(
         F.col("_old_o_orderkey").alias("o_orderkey"), F.col("_old_o_custkey").alias("o_custkey"),
         F.col("_old_o_orderdate").alias("o_orderdate"), F.col("_old_o_totalprice").alias("o_totalprice"),
-        F.lit(-1).alias("sign"))
-    return plus.unionByName(minus)
+        F.lit(-1).alias("sign")))
+    return changed.select(F.explode(F.array_compact(F.array(plus, minus))).alias("d")).select("d.*")
 
 
 class OrderFeed:
