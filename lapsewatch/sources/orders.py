@@ -32,14 +32,16 @@ def current_orders(order_headers: DataFrame, with_versions: bool = False, column
     columns to those a query needs, so the scan reads only them.
     """
     values = _VALUE_COLUMNS if columns is None else tuple(c for c in _VALUE_COLUMNS if c in columns)
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("ingested_at")).alias("v")
-    aggs = [latest]
+    # One max_by per column: rows of a key with equal ingested_at are copies,
+    # so the columns agree, and fixed-width columns keep the aggregation
+    # hash-based with map-side combining (a struct value would force a
+    # sort-based aggregation).
+    aggs = [F.max("ingested_at").alias("ingested_at") if c == "ingested_at"
+            else F.max_by(c, "ingested_at").alias(c) for c in values]
     if with_versions:
         aggs.append(F.count_distinct("ingested_at").alias("versions"))
     out = order_headers.groupBy("o_orderkey").agg(*aggs)
-    cols = [F.col("o_orderkey")] + [F.col(f"v.{c}").alias(c) for c in values]
-    if with_versions:
-        cols.append(F.col("versions"))
+    cols = ["o_orderkey", *values] + (["versions"] if with_versions else [])
     return out.select(*cols)
 
 
