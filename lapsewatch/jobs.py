@@ -503,3 +503,20 @@ def customer_clusters(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     """Four behaviour clusters of buying accounts."""
     from lapsewatch.operators import models
     return models.customer_clusters(profile_frame(spark, base, as_of))
+
+
+# -- more views over the same data --------------------------------------------------
+
+def segment_churn_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Week-over-week change of churned customers and revenue at risk per segment."""
+    from lapsewatch.plans import history
+    return history.segment_churn_trend(weekly_churn_series(spark, base))
+
+
+def early_warning_customers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Buyers silent far beyond their own ordering rhythm, before they count as churned."""
+    from lapsewatch.operators import activity
+    t = Tables(spark, base)
+    orders = _orders(t)
+    prof = profile_op.customer_profile(t.accounts, orders, as_of)
+    return activity.early_warning_customers(orders, prof)

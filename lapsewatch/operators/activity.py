@@ -96,3 +96,19 @@ def order_gap_stats(orders: DataFrame) -> DataFrame:
         "o_custkey", F.col("order_days").cast("bigint"),
         (F.datediff("_last", "_first") / (F.col("order_days") - 1)).cast("double").alias("mean_gap_days"),
         F.col("max_gap_days").cast("bigint"), F.col("last_gap_days").cast("bigint"))
+
+
+def early_warning_customers(orders: DataFrame, profile: DataFrame, churn_days: int = 300,
+                            ratio: float = 3.0, min_order_days: int = 3) -> DataFrame:
+    """Buyers not yet churned whose current silence is more than ``ratio``
+    times their own mean gap between order days (at least ``min_order_days``
+    distinct order days), most valuable first: retention candidates before
+    the fixed churn window flags them."""
+    gaps = order_gap_stats(orders).filter(F.col("order_days") >= min_order_days)
+    live = profile.filter((F.col("total_orders") >= 1) & F.col("days_since_last_order").between(0, churn_days))
+    j = live.join(gaps, live["c_custkey"] == gaps["o_custkey"])
+    silence_ratio = F.col("days_since_last_order") / F.col("mean_gap_days")
+    return (j.filter(silence_ratio > ratio)
+            .select("c_custkey", "c_mktsegment", "days_since_last_order", "mean_gap_days",
+                    silence_ratio.cast("double").alias("silence_ratio"), "order_days", "total_revenue")
+            .orderBy(F.desc_nulls_last("total_revenue"), "c_custkey"))

@@ -38,6 +38,7 @@ from lapsewatch.functions.text import normalize_segment
 from lapsewatch.functions.tiers import HIGH, LOW, MEDIUM
 from lapsewatch.operators.alerts import segment_anomalies
 from lapsewatch.params import ChurnParams
+from lapsewatch.sources.locations import ensure_checkpoint_dir
 
 MONEY = "decimal(38,2)"
 # Largest calendar (in days) broadcast to the position lookup.
@@ -198,7 +199,8 @@ def _running(events: DataFrame, keys, schedule: Schedule) -> DataFrame:
         F.sum("dval").over(run).alias("valued"), F.sum("dday").over(run).alias("day_sum"))
     state = state.filter((F.col("n") > 0) & (F.col("pos") < schedule.size))
     expanded = state.withColumn("pos", F.explode(F.sequence(F.col("pos"), F.col("_until") - 1))).drop("_until")
-    return expanded.join(F.broadcast(schedule.dates), "pos")
+    dates = F.broadcast(schedule.dates) if schedule.size <= MAX_BROADCAST_CALENDAR_DAYS else schedule.dates
+    return expanded.join(dates, "pos")
 
 
 def tier_state(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
@@ -248,8 +250,13 @@ def weekly_churn_series(orders: DataFrame, accounts: DataFrame, schedule: Schedu
 
 
 def weekly_alert_history(series: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:
-    """The segment alerts each report date raises, numbered per date."""
-    alerts = segment_anomalies(series, params, partition_by=["as_of"])
+    """The segment alerts each report date raises, numbered per date.
+
+    The series (one row per report date and segment) is saved once, as the
+    alert rules and the all-clear rows both read it.
+    """
+    ensure_checkpoint_dir(series.sparkSession)
+    alerts = segment_anomalies(series.checkpoint(), params, partition_by=["as_of"])
     return alerts.select("as_of", "alert_no", "c_mktsegment", "rule", "observed", "threshold", "message")
 
 
@@ -315,3 +322,29 @@ def snapshot_diff(orders: DataFrame, accounts: DataFrame, date_a, date_b,
         F.coalesce("_sa", "_sb").alias("c_mktsegment"), "churned_a", "churned_b", "revenue_a", "revenue_b",
         (F.coalesce("churned_b", F.lit(0)) - F.coalesce("churned_a", F.lit(0))).cast("bigint").alias("delta_customers"),
         (F.coalesce("revenue_b", zero) - F.coalesce("revenue_a", zero)).cast(MONEY).alias("delta_revenue"))
+
+
+def segment_churn_trend(series: DataFrame) -> DataFrame:
+    """Week-over-week change of each segment's churn.
+
+    For every report date and segment of the weekly series: the previous
+    distinct report date, and the change in churned customers and revenue at
+    risk since then (a segment absent the week before counts from zero).
+    The series has one row per report date and segment, so the windows run
+    over a small table; it is saved once because three branches read it.
+    """
+    ensure_checkpoint_dir(series.sparkSession)
+    series = series.checkpoint()
+    dates = series.select("as_of").distinct()
+    prev = dates.withColumn("prev_as_of", F.lag("as_of").over(Window.orderBy("as_of")))
+    cur = series.join(prev, "as_of")
+    before = series.select(F.col("as_of").alias("prev_as_of"), F.col("c_mktsegment").alias("_seg"),
+                           F.col("churned_customers").alias("_prev_n"), F.col("revenue_at_risk").alias("_prev_rev"))
+    j = cur.join(before, (cur["prev_as_of"] == before["prev_as_of"]) & cur["c_mktsegment"].eqNullSafe(before["_seg"]),
+                 "left").drop(before["prev_as_of"])
+    zero = F.lit(0).cast(MONEY)
+    return j.select(
+        "as_of", "c_mktsegment", "churned_customers", "revenue_at_risk", cur["prev_as_of"],
+        (F.col("churned_customers") - F.coalesce(F.col("_prev_n"), F.lit(0))).cast("bigint").alias("delta_customers"),
+        (F.coalesce(F.col("revenue_at_risk"), zero) - F.coalesce(F.col("_prev_rev"), zero)).cast(MONEY)
+        .alias("delta_revenue"))
