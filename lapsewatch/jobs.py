@@ -216,11 +216,18 @@ def snapshot_diff(spark: SparkSession, base: str, date_a="1998-12-28", date_b="1
 
 # -- change feed -------------------------------------------------------------
 
-def upsert_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """The account table after the change feed is applied."""
-    from lapsewatch.sources import changes
+def upsert_accounts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge the change feed into the account table (seeded from the snapshot)
+    and return the table.  Rows carry the stamp of the change that set them,
+    so applying the feed again changes nothing."""
+    from lapsewatch.streaming.accounts import AccountTable
+    from lapsewatch.sources.locations import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, base)
-    return changes.upsert_accounts(t.accounts, t.account_changes)
+    table = AccountTable(spark, out or new_job_dir(spark, "accounts_upsert"))
+    table.initialise(t.accounts)
+    table.merge(t.account_changes)
+    return table.current()
 
 
 def account_history_scd2(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -490,12 +497,19 @@ def sampled_churn_rate(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, frac
 
 # -- models -------------------------------------------------------------------------
 
-def churn_classifier(spark: SparkSession, base: str, cutoff="1998-01-01") -> DataFrame:
-    """Churn probability per buying account, trained on non-holdout accounts."""
+def churn_classifier(spark: SparkSession, base: str, cutoff="1998-01-01", out: str | None = None) -> DataFrame:
+    """Churn probability per buying account, trained on non-holdout accounts.
+
+    The holdout area under the ROC curve is logged and saved as a one-row
+    metrics table under ``out``.
+    """
     from lapsewatch.operators import models
     t = Tables(spark, base)
     scored = models.churn_classifier(t.accounts, _orders(t), cutoff)
-    models.holdout_auc(scored)
+    auc = models.holdout_auc(scored)
+    out = out or new_job_dir(spark, "churn_classifier")
+    spark.createDataFrame([(str(cutoff), float(auc))], "cutoff string, holdout_auc double") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out}/metrics")
     return scored
 
 

@@ -43,7 +43,11 @@ class AccountTable:
             .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        incoming = (last_changes(batch)
+        self.merge(batch)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply a set of changes: per key the change with the later stamp wins."""
+        incoming = (last_changes(changes)
                     .withColumn("deleted", F.col("op") == "D").drop("op")
                     .withColumn("bucket", _bucket(self.buckets)))
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]

@@ -86,3 +86,18 @@ def test_incremental_load_resumes_and_matches_current_orders(spark, sf0001):
     small = t.order_headers.filter(F.col("batch_no").between(300, 315))
     step1 = rows_of_spark(incremental.incremental_order_load(small, one_by_one, batches_per_step=1, buckets=4))
     assert same_rows(step1, rows_of_spark(current_orders(small)))
+
+
+def test_account_merge_applies_each_change_once(spark, sf0001):
+    from lapsewatch.sources.changes import upsert_accounts
+    from lapsewatch.streaming.accounts import AccountTable
+    t = Tables(spark, sf0001)
+    table = AccountTable(spark, fresh_dir(), buckets=4)
+    table.initialise(t.accounts)
+    table.merge(t.account_changes)
+    once = rows_of_spark(table.current())
+    # Re-sending the whole feed (and re-seeding) leaves the table unchanged.
+    table.initialise(t.accounts)
+    table.merge(t.account_changes)
+    assert same_rows(rows_of_spark(table.current()), once)
+    assert same_rows(once, rows_of_spark(upsert_accounts(t.accounts, t.account_changes)))
