@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Run labels name a report run by its start time to the minute.
+# Labels of a report run's start time: the run id (to the minute), the
+# "generated" line of a report and the date used in a notification subject.
 RUN_ID_FORMAT = "yyyy-MM-dd_HH-mm"
 RUN_ID_PY_FORMAT = "%Y-%m-%d_%H-%M"
+RUN_TITLE_FORMAT = "MMMM dd, yyyy 'at' HH:mm"
+RUN_DATE_FORMAT = "MMMM dd, yyyy"
 
 
 def _col(c) -> Column:
@@ -36,5 +39,13 @@ def run_label_col(c) -> Column:
     return F.date_format(_col(c), RUN_ID_FORMAT)
 
 
+def run_labels(c) -> Column:
+    """Run id, title and date label of a start-time column, as a struct."""
+    ts = _col(c)
+    return F.struct(F.date_format(ts, RUN_ID_FORMAT).alias("run_id"),
+                    F.date_format(ts, RUN_TITLE_FORMAT).alias("generated"),
+                    F.date_format(ts, RUN_DATE_FORMAT).alias("date_label"))
+
+
 def date_lit(d) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))

@@ -534,3 +534,10 @@ def early_warning_customers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     orders = _orders(t)
     prof = profile_op.customer_profile(t.accounts, orders, as_of)
     return activity.early_warning_customers(orders, prof)
+
+
+def nation_churn_series(spark: SparkSession, base: str) -> DataFrame:
+    """The churn summary per nation on every scheduled report date."""
+    from lapsewatch.plans import history
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_churn_series(orders, accounts, sched, key="c_nationkey")

@@ -88,25 +88,27 @@ class Schedule:
         return joined.withColumn(out, value.cast("int")).drop(f"_{out}_day", f"_{out}_pos")
 
 
-def customer_days(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_days(orders: DataFrame, accounts: DataFrame, key: str = "c_mktsegment") -> DataFrame:
     """One row per known customer and order day with running totals.
 
-    Columns: c_custkey, c_mktsegment, day, next_day, cum_orders, cum_rev
-    (exact sum of non-null prices so far, null when none), day_num (epoch
-    day of ``day``).
+    Columns: c_custkey, the grouping column ``key`` (the normalised segment,
+    or any other account column), day, next_day, cum_orders, cum_rev (exact
+    sum of non-null prices so far, null when none), day_num (epoch day of
+    ``day``).
     """
     daily = (orders.filter(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
              .groupBy("o_custkey", "o_orderdate")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("o_totalprice").alias("rev"),
                   F.count("o_totalprice").alias("nrev")))
-    acc = accounts.select(F.col("c_custkey"), normalize_segment("c_mktsegment").alias("c_mktsegment"))
+    group = normalize_segment("c_mktsegment") if key == "c_mktsegment" else F.col(key)
+    acc = accounts.select(F.col("c_custkey"), group.alias(key))
     rows = daily.join(acc, daily["o_custkey"] == acc["c_custkey"]).drop("o_custkey")
     w = Window.partitionBy("c_custkey").orderBy("o_orderdate")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum_nrev = F.sum("nrev").over(run)
     return rows.select(
-        "c_custkey", "c_mktsegment",
+        "c_custkey", key,
         F.col("o_orderdate").alias("day"),
         F.lead("o_orderdate").over(w).alias("next_day"),
         F.sum("n").over(run).alias("cum_orders"),
@@ -137,14 +139,15 @@ def _tier_at(days: int, rev, params: ChurnParams):
              .otherwise(F.lit(LOW)))
 
 
-def churn_spans(orders: DataFrame, accounts: DataFrame, schedule: Schedule, params: ChurnParams) -> DataFrame:
+def churn_spans(orders: DataFrame, accounts: DataFrame, schedule: Schedule, params: ChurnParams,
+                key: str = "c_mktsegment") -> DataFrame:
     """Per customer and order day: the schedule positions it governs and the
     positions where it is churned, split by tier.
 
-    Columns: c_custkey, c_mktsegment, cum_rev, day_num, gov_lo, gov_hi,
+    Columns: c_custkey, ``key``, cum_rev, day_num, gov_lo, gov_hi,
     churn_lo and one ``p{i}_lo`` / ``p{i}_hi`` pair per tier piece.
     """
-    days = customer_days(orders, accounts)
+    days = customer_days(orders, accounts, key)
     days = days.withColumn("_churn_from", F.date_add("day", params.churn_days + 1))
     days = schedule.position(days, "day", "gov_lo")
     days = schedule.position(days, "next_day", "gov_hi")
@@ -162,8 +165,8 @@ def churn_spans(orders: DataFrame, accounts: DataFrame, schedule: Schedule, para
     return out
 
 
-def _tier_events(spans: DataFrame, params: ChurnParams) -> DataFrame:
-    """+/- events per (segment, tier, position)."""
+def _tier_events(spans: DataFrame, params: ChurnParams, key: str = "c_mktsegment") -> DataFrame:
+    """+/- events per (group, tier, position)."""
     pieces = _tier_pieces(params)
     structs = []
     for i, (lo, _) in enumerate(pieces):
@@ -178,11 +181,11 @@ def _tier_events(spans: DataFrame, params: ChurnParams) -> DataFrame:
     def event(sign, pos):
         return F.struct(pos.alias("pos"), F.lit(sign).cast("long").alias("dn"), (rev * sign).alias("drev"),
                         (valued * sign).alias("dval"), (F.col("day_num") * sign).alias("dday"))
-    exploded = spans.select("c_mktsegment", "cum_rev", "day_num", pieces_col)
+    exploded = spans.select(key, "cum_rev", "day_num", pieces_col)
     events = exploded.select(
-        "c_mktsegment", F.col("p.tier").alias("churn_risk_tier"),
+        key, F.col("p.tier").alias("churn_risk_tier"),
         F.explode(F.array(event(1, F.col("p.lo")), event(-1, F.col("p.hi")))).alias("e"))
-    return events.groupBy("c_mktsegment", "churn_risk_tier", F.col("e.pos").alias("pos")).agg(
+    return events.groupBy(key, "churn_risk_tier", F.col("e.pos").alias("pos")).agg(
         F.sum("e.dn").alias("dn"), F.sum("e.drev").cast(MONEY).alias("drev"),
         F.sum("e.dval").alias("dval"), F.sum("e.dday").alias("dday"))
 
@@ -204,12 +207,12 @@ def _running(events: DataFrame, keys, schedule: Schedule) -> DataFrame:
 
 
 def tier_state(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
-               params: ChurnParams = ChurnParams()) -> DataFrame:
+               params: ChurnParams = ChurnParams(), key: str = "c_mktsegment") -> DataFrame:
     """Per report date, segment and tier: churned customers ``n``, summed
     revenue ``rev``, customers with a revenue ``valued`` and summed last
     order day ``day_sum``.  Small: at most segments x tiers x report dates."""
-    spans = churn_spans(orders, accounts, schedule, params)
-    return _running(_tier_events(spans, params), ["c_mktsegment", "churn_risk_tier"], schedule)
+    spans = churn_spans(orders, accounts, schedule, params, key)
+    return _running(_tier_events(spans, params, key), [key, "churn_risk_tier"], schedule)
 
 
 def tiers_from_state(state: DataFrame) -> DataFrame:
@@ -225,28 +228,29 @@ def weekly_tier_series(orders: DataFrame, accounts: DataFrame, schedule: Schedul
     return tiers_from_state(tier_state(orders, accounts, schedule, params))
 
 
-def series_from_state(state: DataFrame) -> DataFrame:
-    """The segment churn summary per report date from the tier state."""
-    sums = state.groupBy("as_of", "c_mktsegment").agg(
+def series_from_state(state: DataFrame, key: str = "c_mktsegment") -> DataFrame:
+    """The churn summary per report date and ``key`` from the tier state."""
+    sums = state.groupBy("as_of", key).agg(
         F.sum("n").alias("churned_customers"), F.sum("rev").cast(MONEY).alias("_rev"),
         F.sum("valued").alias("_valued"), F.sum("day_sum").alias("_day_sum"))
     as_of_num = F.datediff(F.col("as_of"), F.lit(_EPOCH)).cast("decimal(38,0)")
     silence = F.col("churned_customers").cast("decimal(38,0)") * as_of_num - F.col("_day_sum").cast("decimal(38,0)")
     rev = F.when(F.col("_valued") > 0, F.col("_rev")).cast(MONEY)
-    base = sums.select("as_of", "c_mktsegment", F.col("churned_customers").cast("bigint"),
+    base = sums.select("as_of", key, F.col("churned_customers").cast("bigint"),
                        rev.alias("revenue_at_risk"), "_valued", silence.alias("_days"))
     total = F.sum("revenue_at_risk").over(Window.partitionBy("as_of"))
     return base.select(
-        "as_of", "c_mktsegment", "churned_customers", "revenue_at_risk",
+        "as_of", key, "churned_customers", "revenue_at_risk",
         mean("revenue_at_risk", "_valued", 2, out=MONEY).alias("avg_customer_value"),
         mean("_days", "churned_customers", 0, value_scale=0, out="bigint").alias("avg_days_silent"),
         percent("revenue_at_risk", total).alias("pct_of_total_risk"))
 
 
 def weekly_churn_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
-                        params: ChurnParams = ChurnParams()) -> DataFrame:
-    """The segment churn summary at every report date of the schedule."""
-    return series_from_state(tier_state(orders, accounts, schedule, params))
+                        params: ChurnParams = ChurnParams(), key: str = "c_mktsegment") -> DataFrame:
+    """The churn summary at every report date of the schedule, per segment
+    (or per another account column ``key``, such as ``c_nationkey``)."""
+    return series_from_state(tier_state(orders, accounts, schedule, params, key), key)
 
 
 def weekly_alert_history(series: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:

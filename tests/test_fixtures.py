@@ -174,3 +174,11 @@ def test_declared_schema_rejects_missing_column(spark):
     df = spark.createDataFrame([(1, "x")], "o_orderkey bigint, o_comment string")
     with pytest.raises(ValueError):
         conform(df, "order_headers")
+
+
+def test_run_labels(spark):
+    from lapsewatch.functions.dates import run_labels
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 11, 19, 12, 40),)], "ts timestamp_ntz")
+    r = df.select(run_labels("ts").alias("l")).first()["l"]
+    assert (r["run_id"], r["generated"], r["date_label"]) == (
+        "2026-06-11_19-12", "June 11, 2026 at 19:12", "June 11, 2026")
