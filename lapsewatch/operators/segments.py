@@ -73,6 +73,35 @@ def churn_by_nation(profile: DataFrame, params: ChurnParams) -> DataFrame:
     return order_summary(churn_summary(churned(profile, params), "c_nationkey"), "c_nationkey")
 
 
+def tier_cells(profile: DataFrame, params: ChurnParams) -> DataFrame:
+    """Churned customers aggregated per segment and tier, with the sums the
+    segment summary needs (``_valued`` customers with revenue, ``_days``
+    summed silence).  One pass over the profile feeds both the summary and
+    the tier breakdown."""
+    tiered = with_risk_tier(churned(profile, params), params)
+    return tiered.groupBy("c_mktsegment", "churn_risk_tier").agg(
+        F.count(F.lit(1)).alias("churned_customers"),
+        F.sum("total_revenue").cast(MONEY).alias("revenue_at_risk"),
+        F.count("total_revenue").alias("_valued"),
+        F.sum("days_since_last_order").alias("_days"))
+
+
+def summary_from_cells(cells: DataFrame) -> DataFrame:
+    """The segment churn summary from tier cells, sorted."""
+    sums = cells.groupBy("c_mktsegment").agg(
+        F.sum("churned_customers").alias("churned_customers"),
+        F.sum("revenue_at_risk").cast(MONEY).alias("revenue_at_risk"),
+        F.sum("_valued").alias("_valued"), F.sum("_days").alias("_days"))
+    return order_summary(finish_summary(sums, ["c_mktsegment"]))
+
+
+def breakdown_from_cells(cells: DataFrame) -> DataFrame:
+    """The risk tier breakdown from tier cells, sorted."""
+    return order_tiers(cells.select("c_mktsegment", "churn_risk_tier",
+                                    F.col("churned_customers").cast("bigint").alias("customers"),
+                                    "revenue_at_risk"))
+
+
 def tier_sums(tiered: DataFrame) -> DataFrame:
     return tiered.groupBy("c_mktsegment", "churn_risk_tier").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -20,9 +20,9 @@ from lapsewatch.functions.dates import run_label
 from lapsewatch.operators import alerts as alerts_op
 from lapsewatch.operators import segments as seg_op
 from lapsewatch.operators import summary as summary_op
-from lapsewatch.operators.profile import churned, customer_profile
+from lapsewatch.operators.profile import customer_profile
 from lapsewatch.params import ChurnParams
-from lapsewatch.sources.orders import current_orders
+from lapsewatch.sources.orders import PROFILE_COLUMNS, current_orders
 
 REPORT_TABLES = ("segment_churn_summary", "risk_tier_breakdown", "segment_anomalies", "executive_summary")
 
@@ -30,17 +30,14 @@ REPORT_TABLES = ("segment_churn_summary", "risk_tier_breakdown", "segment_anomal
 def report_tables(accounts: DataFrame, order_headers: DataFrame, params: ChurnParams) -> dict[str, DataFrame]:
     """The four report tables of one report date.
 
-    The churned customers are persisted once and shared by the summary and
-    the tier breakdown; they are one row per churned customer, far smaller
-    than the orders they come from.  The returned frames stay cached for the
-    caller's writes.
+    The returned frames are small and stay cached for the caller's writes.
     """
-    prof = customer_profile(accounts, current_orders(order_headers), params.as_of)
-    ch = churned(prof, params).persist()
-    # Summary and breakdown are a few rows each; caching them lets the alerts
-    # and the executive summary reuse them instead of re-aggregating.
-    summary = seg_op.segment_churn_summary(ch, params).cache()
-    breakdown = seg_op.risk_tier_breakdown(ch, params).cache()
+    prof = customer_profile(accounts, current_orders(order_headers, columns=PROFILE_COLUMNS), params.as_of)
+    # One pass over the profile yields the (segment, tier) cells; the four
+    # report tables are a few rows each and derive from the cached cells.
+    cells = seg_op.tier_cells(prof, params).cache()
+    summary = seg_op.summary_from_cells(cells).cache()
+    breakdown = seg_op.breakdown_from_cells(cells).cache()
     alerts = alerts_op.segment_anomalies(summary, params).cache()
     execsum = summary_op.executive_summary(summary, breakdown, alerts)
     return {"segment_churn_summary": summary, "risk_tier_breakdown": breakdown,
