@@ -1,7 +1,6 @@
 """Helpers to compare Spark results with DuckDB results."""
 
 import datetime as dt
-import math
 from decimal import Decimal
 
 import duckdb
