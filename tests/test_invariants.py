@@ -76,3 +76,22 @@ def test_mean_and_percent_helpers(spark):
     assert r["m"] == Decimal("1508527.83") and r["p"] == Decimal("33.33")
     zero = spark.createDataFrame([(Decimal("1.00"), Decimal("0.00"))], "part decimal(38,2), total decimal(38,2)")
     assert zero.select(percent("part", "total").alias("p")).first()["p"] is None
+
+
+def test_top_fraction_sum_matches_brute_force(spark):
+    import math as m
+
+    from lapsewatch.operators.concentration import top_fraction_sum
+    # Generated values: three large groups (one null), many ties, one tiny group.
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+        ((F.col("id") * 7919) % 5000 / 100).cast("decimal(38,2)").alias("v"))
+    df = df.unionByName(spark.createDataFrame([("tiny", Decimal("5.00")), ("tiny", Decimal("1.00"))],
+                                              "g string, v decimal(38,2)"))
+    got = {r["g"]: r for r in top_fraction_sum(df, "g", "v", 0.1).collect()}
+    pdf = df.toPandas()
+    for g, grp in pdf.groupby(pdf["g"].fillna("<null>")):
+        vals = sorted(grp["v"], reverse=True)
+        k = m.ceil(len(vals) * 0.1)
+        row = got[None if g == "<null>" else g]
+        assert row["k"] == k and row["top"] == sum(vals[:k]) and row["total"] == sum(vals)
