@@ -7,7 +7,8 @@ only the target buckets those keys fall in, keeps the latest version per key
 again, and overwrites just those buckets (dynamic partition overwrite).
 Merging several consecutive batches in one step gives the same table as
 merging them one at a time, because "latest ``ingested_at`` wins" does not
-depend on grouping; ``batches_per_step`` trades step count for step size.
+depend on grouping; ``batches_per_step`` trades step count for step size.  The bucket count is
+fixed when the table is created and recorded beside it.
 
 After a step's data is written, a record of its last batch is added under
 ``<root>/_commits``; a restart resumes after the last recorded batch.  A step
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from lapsewatch.sources.locations import ensure_checkpoint_dir
 from lapsewatch.sources.orders import ORDER_COLUMNS, current_orders
 
-BUCKETS = 64
+# Bucket count used when the session's shuffle partition count is not a number.
+DEFAULT_BUCKETS = 64
 
 
 def _bucket(n: int):
@@ -39,6 +41,25 @@ def read_or_none(spark: SparkSession, path: str):
         raise
 
 
+def table_buckets(spark: SparkSession, root: str, requested: int | None = None) -> int:
+    """The bucket count of the bucketed tables under ``root``.
+
+    It is fixed when the tables are created (``requested``, else the
+    session's shuffle partition count, which is sized to the cluster's data)
+    and recorded under ``<root>/_layout``; later runs read it back, so keys
+    always hash to the same buckets.
+    """
+    path = f"{root.rstrip('/')}/_layout"
+    existing = read_or_none(spark, path)
+    if existing is not None:
+        return int(existing.first()["buckets"])
+    if requested is None:
+        conf = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
+        requested = int(conf) if str(conf).isdigit() else DEFAULT_BUCKETS
+    spark.createDataFrame([(int(requested),)], "buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+    return int(requested)
+
+
 def last_committed_batch(spark: SparkSession, root: str):
     commits = read_or_none(spark, f"{root.rstrip('/')}/_commits")
     if commits is None:
@@ -56,7 +77,7 @@ def read_target(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*ORDER_COLUMNS)
 
 
-def merge_latest(incoming: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def merge_latest(incoming: DataFrame, path: str, buckets: int) -> None:
     """Merge current order rows into the bucketed table at ``path``, the row
     with the later ``ingested_at`` winning per key.  Only the buckets the
     incoming keys fall in are read and rewritten.  Merging the same rows again
@@ -79,7 +100,7 @@ def merge_latest(incoming: DataFrame, path: str, buckets: int = BUCKETS) -> None
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
-def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch: int, buckets: int = BUCKETS) -> None:
+def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch: int, buckets: int) -> None:
     """Merge batches ``first_batch..last_batch`` into the target and record them."""
     spark = order_headers.sparkSession
     root = root.rstrip("/")
@@ -91,12 +112,13 @@ def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch
 
 
 def incremental_order_load(order_headers: DataFrame, root: str, batches_per_step: int = 128,
-                           max_steps: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+                           max_steps: int | None = None, buckets: int | None = None) -> DataFrame:
     """Merge every batch after the last committed one into the target under
     ``root`` and return the target.  ``max_steps`` stops early (a later call
     resumes where this one stopped)."""
     spark = order_headers.sparkSession
     ensure_checkpoint_dir(spark)
+    buckets = table_buckets(spark, root, buckets)
     done = last_committed_batch(spark, root)
     pending = order_headers.select("batch_no").distinct()
     if done is not None:

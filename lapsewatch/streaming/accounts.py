@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.changes import UPSERT_COLUMNS, VALUE_COLUMNS, last_changes
-from lapsewatch.sources.incremental import BUCKETS, read_or_none
+from lapsewatch.sources.incremental import read_or_none, table_buckets
 from lapsewatch.sources.locations import ensure_checkpoint_dir
 from lapsewatch.streaming.common import run_to_end
 
@@ -26,10 +26,10 @@ def _bucket(n):
 
 
 class AccountTable:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/accounts"
-        self.buckets = buckets
+        self.buckets = table_buckets(spark, root, buckets)
 
     def initialise(self, accounts: DataFrame) -> None:
         """Seed the table with the snapshot unless it already exists."""
@@ -67,7 +67,7 @@ class AccountTable:
 
 
 def streaming_account_upsert(accounts: DataFrame, changes_stream: DataFrame, root: str,
-                             stop_after_batches: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+                             stop_after_batches: int | None = None, buckets: int | None = None) -> DataFrame:
     """Run the change feed stream to the end of the available input and return
     the account table."""
     spark = accounts.sparkSession

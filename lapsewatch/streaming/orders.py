@@ -27,7 +27,7 @@ from lapsewatch.operators.segments import segment_churn_summary
 from lapsewatch.functions.dates import days_between
 from lapsewatch.functions.text import normalize_segment
 from lapsewatch.params import ChurnParams
-from lapsewatch.sources.incremental import BUCKETS, merge_latest, read_or_none
+from lapsewatch.sources.incremental import merge_latest, read_or_none, table_buckets
 from lapsewatch.sources.orders import ORDER_COLUMNS, current_orders
 from lapsewatch.sources.locations import ensure_checkpoint_dir
 from lapsewatch.streaming.common import path_exists, run_to_end
@@ -59,12 +59,12 @@ class OrderFeed:
     optional daily totals and per-customer state."""
 
     def __init__(self, spark: SparkSession, root: str, daily: bool = False, customers: bool = False,
-                 buckets: int = BUCKETS):
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.daily = daily
         self.customers = customers
-        self.buckets = buckets
+        self.buckets = table_buckets(spark, self.root, buckets)
 
     @property
     def orders_path(self):
@@ -198,7 +198,7 @@ class OrderFeed:
 
 
 def run_order_feed(stream: DataFrame, root: str, daily: bool = False, customers: bool = False,
-                   stop_after_batches: int | None = None, buckets: int = BUCKETS) -> OrderFeed:
+                   stop_after_batches: int | None = None, buckets: int | None = None) -> OrderFeed:
     """Run the order feed stream to the end of the available input."""
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
