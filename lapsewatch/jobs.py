@@ -542,3 +542,11 @@ def nation_churn_series(spark: SparkSession, base: str) -> DataFrame:
     from lapsewatch.plans import history
     orders, accounts, sched = _history_inputs(spark, base)
     return history.weekly_churn_series(orders, accounts, sched, key="c_nationkey")
+
+
+def weekly_reactivation_series(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts returning from churn between consecutive report dates, with
+    the orders and revenue they brought back."""
+    from lapsewatch.plans import history
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_reactivation_series(orders, accounts, sched)

@@ -114,6 +114,8 @@ def customer_days(orders: DataFrame, accounts: DataFrame, key: str = "c_mktsegme
         F.sum("n").over(run).alias("cum_orders"),
         F.when(cum_nrev > 0, F.coalesce(F.sum("rev").over(run), F.lit(0))).cast(MONEY).alias("cum_rev"),
         F.datediff(F.col("o_orderdate"), F.lit(_EPOCH)).cast("bigint").alias("day_num"),
+        F.col("n").alias("day_orders"),
+        F.when(F.col("nrev") > 0, F.col("rev")).cast(MONEY).alias("day_rev"),
     )
 
 
@@ -352,3 +354,45 @@ def segment_churn_trend(series: DataFrame) -> DataFrame:
         (F.col("churned_customers") - F.coalesce(F.col("_prev_n"), F.lit(0))).cast("bigint").alias("delta_customers"),
         (F.coalesce(F.col("revenue_at_risk"), zero) - F.coalesce(F.col("_prev_rev"), zero)).cast(MONEY)
         .alias("delta_revenue"))
+
+
+def weekly_reactivation_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
+                               params: ChurnParams = ChurnParams()) -> DataFrame:
+    """Customers returning from churn between consecutive report dates.
+
+    A customer returns at a report date when it was churned at the previous
+    one and is not churned now.  In terms of churn spans: a span that is
+    churned up to its last governed position ``i - 1`` hands over, at
+    position ``i``, to the customer's next order day; the customer returns
+    there unless that next row is itself churned at ``i`` (only possible
+    when report dates are far apart).  The orders the customer placed after
+    the previous report date, up to this one, are the orders of the
+    order days at position ``i``, summed per (customer, position).
+    """
+    spans = churn_spans(orders, accounts, schedule, params)
+    w = Window.partitionBy("c_custkey").orderBy("day_num")
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    governs = F.col("gov_lo") < F.col("gov_hi")
+    next_churned = F.first(F.when(governs, F.col("churn_lo") <= F.col("gov_lo")), ignorenulls=True).over(after)
+    at_pos = Window.partitionBy("c_custkey", "gov_lo")
+    rows = spans.select(
+        "c_custkey", "day_num", "gov_lo", "gov_hi", "churn_lo",
+        F.sum("day_orders").over(at_pos).alias("_pos_orders"),
+        F.sum("day_rev").over(at_pos).cast(MONEY).alias("_pos_rev"))
+    rows = rows.select(
+        "*", F.coalesce(next_churned.alias("_nc"), F.lit(False)).alias("_next_churned"),
+        F.lead("_pos_orders").over(w).alias("_back_orders"), F.lead("_pos_rev").over(w).alias("_back_rev"))
+    returned = rows.filter((F.col("churn_lo") < F.col("gov_hi")) & (F.col("gov_hi") < schedule.size)
+                           & ~F.col("_next_churned"))
+    per_pos = returned.groupBy(F.col("gov_hi").alias("pos")).agg(
+        F.count(F.lit(1)).alias("returned_customers"),
+        F.sum("_back_orders").alias("orders_back"),
+        F.sum("_back_rev").cast(MONEY).alias("revenue_back"))
+    dates = schedule.dates.select("pos", "as_of")
+    prev = schedule.dates.select((F.col("pos") + 1).alias("pos"), F.col("as_of").alias("prev_as_of"))
+    grid = dates.join(prev, "pos").join(per_pos, "pos", "left")
+    return grid.select(
+        "as_of", "prev_as_of",
+        F.coalesce(F.col("returned_customers"), F.lit(0)).cast("bigint").alias("returned_customers"),
+        F.coalesce(F.col("orders_back"), F.lit(0)).cast("bigint").alias("orders_back"),
+        F.col("revenue_back")).orderBy("as_of")

@@ -95,3 +95,9 @@ def test_top_fraction_sum_matches_brute_force(spark):
         k = m.ceil(len(vals) * 0.1)
         row = got[None if g == "<null>" else g]
         assert row["k"] == k and row["top"] == sum(vals[:k]) and row["total"] == sum(vals)
+
+
+def test_returned_customers_match_flows(spark, odd):
+    back = {r["as_of"]: r["returned_customers"] for r in jobs.weekly_reactivation_series(spark, odd).collect()}
+    flows = {r["as_of"]: r["returned"] for r in jobs.weekly_churn_flows(spark, odd).collect()}
+    assert back == flows
