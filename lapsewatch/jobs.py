@@ -550,3 +550,15 @@ def weekly_reactivation_series(spark: SparkSession, base: str) -> DataFrame:
     from lapsewatch.plans import history
     orders, accounts, sched = _history_inputs(spark, base)
     return history.weekly_reactivation_series(orders, accounts, sched)
+
+
+def weekly_churn_series_at_last_order(spark: SparkSession, base: str) -> DataFrame:
+    """The churn summary on every scheduled report date, by the segment each
+    account had when it last ordered (from the account version history)."""
+    from lapsewatch.operators.history_segments import segment_at_order_days
+    from lapsewatch.plans import history
+    from lapsewatch.sources import changes
+    orders, accounts, sched = _history_inputs(spark, base)
+    versions = changes.account_history_scd2(accounts, Tables(spark, base).account_changes)
+    return history.weekly_churn_series(
+        orders, accounts, sched, day_keys=lambda days: segment_at_order_days(days, versions, accounts))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import normalize_segment
@@ -47,3 +47,44 @@ def restatement(known: DataFrame, final: DataFrame) -> DataFrame:
                     "revenue_known", "revenue_final",
                     (F.coalesce("revenue_final", zero) - F.coalesce("revenue_known", zero)).cast(MONEY)
                     .alias("revenue_change"))
+
+
+def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each (c_custkey, o_orderdate) row of ``days``: the normalised
+    segment of the account's version in force at midnight after that day,
+    or the snapshot segment when no version covers that instant.
+
+    This is an as-of lookup done without pairing days with versions: day
+    rows and version starts are merged in time order per account and the
+    latest version is carried forward.  The carry runs within (account, day)
+    buckets; a table with the last version of each bucket (one row per
+    account and day with changes) carries it across buckets, so an account
+    with very many versions is still spread over many tasks.
+    """
+    far_past = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    q = days.select("c_custkey", "o_orderdate",
+                    F.date_add("o_orderdate", 1).cast("timestamp_ntz").alias("_t"),
+                    F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_ver"),
+                    F.lit(None).cast("struct<seg:string,valid_to:timestamp_ntz>").alias("_v"))
+    v = history.select(
+        "c_custkey", F.lit(None).cast("date").alias("o_orderdate"),
+        F.coalesce(F.col("valid_from"), far_past).alias("_t"), F.lit(0).alias("_kind"),
+        F.col("version").alias("_ver"),
+        F.struct(normalize_segment("c_mktsegment").alias("seg"), F.col("valid_to").alias("valid_to")).alias("_v"))
+    rows = q.unionByName(v).withColumn("_bucket", F.to_date("_t"))
+    order = ["_t", "_kind", "_ver"]
+    w_in = Window.partitionBy("c_custkey", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in))
+    # One row per account and day holding day rows or versions: the last
+    # version of that day, and the last version of any earlier day.
+    buckets = rows.groupBy("c_custkey", "_bucket").agg(
+        F.max_by(F.col("_v"), F.when(F.col("_kind") == 0, F.struct("_t", "_ver"))).alias("_last"))
+    w_b = Window.partitionBy("c_custkey").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("c_custkey", "_bucket", F.last("_last", ignorenulls=True).over(w_b).alias("_before"))
+    found = rows.filter(F.col("_kind") == 1).join(carried, ["c_custkey", "_bucket"])
+    ver = F.coalesce(F.col("_in"), F.col("_before"))
+    covers = ver.isNotNull() & (ver["valid_to"].isNull() | (ver["valid_to"] > F.col("_t")))
+    snap = accounts.select("c_custkey", normalize_segment("c_mktsegment").alias("_snap_seg"))
+    out = found.join(snap, "c_custkey", "left")
+    return out.select("c_custkey", "o_orderdate",
+                      F.when(covers, ver["seg"]).otherwise(F.col("_snap_seg")).alias("c_mktsegment"))

@@ -88,22 +88,31 @@ class Schedule:
         return joined.withColumn(out, value.cast("int")).drop(f"_{out}_day", f"_{out}_pos")
 
 
-def customer_days(orders: DataFrame, accounts: DataFrame, key: str = "c_mktsegment") -> DataFrame:
+def customer_days(orders: DataFrame, accounts: DataFrame, key: str = "c_mktsegment",
+                  day_keys=None) -> DataFrame:
     """One row per known customer and order day with running totals.
 
     Columns: c_custkey, the grouping column ``key`` (the normalised segment,
     or any other account column), day, next_day, cum_orders, cum_rev (exact
     sum of non-null prices so far, null when none), day_num (epoch day of
-    ``day``).
+    ``day``).  With ``day_keys`` (a function of the (c_custkey, o_orderdate)
+    rows returning them with a ``key`` column) the group may differ per
+    order day, for instance the segment in force when the order was placed.
     """
     daily = (orders.filter(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
              .groupBy("o_custkey", "o_orderdate")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("o_totalprice").alias("rev"),
                   F.count("o_totalprice").alias("nrev")))
-    group = normalize_segment("c_mktsegment") if key == "c_mktsegment" else F.col(key)
-    acc = accounts.select(F.col("c_custkey"), group.alias(key))
-    rows = daily.join(acc, daily["o_custkey"] == acc["c_custkey"]).drop("o_custkey")
+    if day_keys is None:
+        group = normalize_segment("c_mktsegment") if key == "c_mktsegment" else F.col(key)
+        acc = accounts.select(F.col("c_custkey"), group.alias(key))
+        rows = daily.join(acc, daily["o_custkey"] == acc["c_custkey"]).drop("o_custkey")
+    else:
+        known = accounts.select("c_custkey")
+        rows = daily.withColumnRenamed("o_custkey", "c_custkey").join(known, "c_custkey")
+        keys = day_keys(rows.select("c_custkey", "o_orderdate"))
+        rows = rows.join(keys.select("c_custkey", "o_orderdate", key), ["c_custkey", "o_orderdate"])
     w = Window.partitionBy("c_custkey").orderBy("o_orderdate")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum_nrev = F.sum("nrev").over(run)
@@ -142,14 +151,14 @@ def _tier_at(days: int, rev, params: ChurnParams):
 
 
 def churn_spans(orders: DataFrame, accounts: DataFrame, schedule: Schedule, params: ChurnParams,
-                key: str = "c_mktsegment") -> DataFrame:
+                key: str = "c_mktsegment", day_keys=None) -> DataFrame:
     """Per customer and order day: the schedule positions it governs and the
     positions where it is churned, split by tier.
 
     Columns: c_custkey, ``key``, cum_rev, day_num, gov_lo, gov_hi,
     churn_lo and one ``p{i}_lo`` / ``p{i}_hi`` pair per tier piece.
     """
-    days = customer_days(orders, accounts, key)
+    days = customer_days(orders, accounts, key, day_keys)
     days = days.withColumn("_churn_from", F.date_add("day", params.churn_days + 1))
     days = schedule.position(days, "day", "gov_lo")
     days = schedule.position(days, "next_day", "gov_hi")
@@ -209,11 +218,11 @@ def _running(events: DataFrame, keys, schedule: Schedule) -> DataFrame:
 
 
 def tier_state(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
-               params: ChurnParams = ChurnParams(), key: str = "c_mktsegment") -> DataFrame:
+               params: ChurnParams = ChurnParams(), key: str = "c_mktsegment", day_keys=None) -> DataFrame:
     """Per report date, segment and tier: churned customers ``n``, summed
     revenue ``rev``, customers with a revenue ``valued`` and summed last
     order day ``day_sum``.  Small: at most segments x tiers x report dates."""
-    spans = churn_spans(orders, accounts, schedule, params, key)
+    spans = churn_spans(orders, accounts, schedule, params, key, day_keys)
     return _running(_tier_events(spans, params, key), [key, "churn_risk_tier"], schedule)
 
 
@@ -249,10 +258,11 @@ def series_from_state(state: DataFrame, key: str = "c_mktsegment") -> DataFrame:
 
 
 def weekly_churn_series(orders: DataFrame, accounts: DataFrame, schedule: Schedule,
-                        params: ChurnParams = ChurnParams(), key: str = "c_mktsegment") -> DataFrame:
+                        params: ChurnParams = ChurnParams(), key: str = "c_mktsegment", day_keys=None) -> DataFrame:
     """The churn summary at every report date of the schedule, per segment
-    (or per another account column ``key``, such as ``c_nationkey``)."""
-    return series_from_state(tier_state(orders, accounts, schedule, params, key), key)
+    (or per another account column ``key``, such as ``c_nationkey``, or per
+    a group given for each order day by ``day_keys``)."""
+    return series_from_state(tier_state(orders, accounts, schedule, params, key, day_keys), key)
 
 
 def weekly_alert_history(series: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:
