@@ -101,11 +101,10 @@ def tier_display(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
 def report_tables(spark: SparkSession, base: str, params: ChurnParams):
     """Summary, tier breakdown and alerts of one report, all derived from one
     small table of (segment, tier) cells, so the orders are read once."""
-    cells = seg_op.tier_cells(profile_frame(spark, base, params.as_of), params)
-    summary = seg_op.summary_from_cells(cells)
-    breakdown = seg_op.breakdown_from_cells(cells)
-    alerts = alerts_op.segment_anomalies(summary, params)
-    return summary, breakdown, alerts
+    from lapsewatch.plans import report
+    t = Tables(spark, base)
+    tables = report.report_tables(t.accounts, t.order_headers, params)
+    return tables["segment_churn_summary"], tables["risk_tier_breakdown"], tables["segment_anomalies"]
 
 
 def executive_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
