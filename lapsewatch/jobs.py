@@ -416,7 +416,7 @@ def weekly_churn_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, sta
 
 
 def restartable_schedule_backfill(spark: SparkSession, base: str, out: str | None = None,
-                                  chunk_size: int = 32) -> DataFrame:
+                                  chunk_size: int = 64) -> DataFrame:
     """Save the report of every scheduled run, resuming after completed runs."""
     from lapsewatch.plans import backfill
     t = Tables(spark, base)

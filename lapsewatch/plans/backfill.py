@@ -55,7 +55,7 @@ def schedule_tables(orders: DataFrame, accounts: DataFrame, schedule: history.Sc
 
 
 def backfill(orders: DataFrame, accounts: DataFrame, report_schedule: DataFrame, root: str,
-             params: ChurnParams = ChurnParams(), chunk_size: int = 32, stop_after_chunks: int | None = None) -> DataFrame:
+             params: ChurnParams = ChurnParams(), chunk_size: int = 64, stop_after_chunks: int | None = None) -> DataFrame:
     """Save every pending run of ``report_schedule`` under ``root``; return one
     row per scheduled run with its saved executive summary.
 
