@@ -1,5 +1,5 @@
-"""Hand-made rows at the edges of the churn rules, and the published SF1
-report tables fed through the later report steps."""
+"""Hand-made rows at the edges of the churn rules, and the report tables of
+a TPC-H SF1 run fed through the later report steps."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -30,6 +30,7 @@ def orders_df(spark, rows):
 
 @pytest.fixture(scope="module")
 def boundary(spark):
+    # Made-up accounts and orders, placed at the edges of the churn and tier rules.
     acc = accounts_df(spark, [(1, "BUILDING"), (2, "BUILDING"), (3, "BUILDING"), (4, "MACHINERY"),
                               (5, "MACHINERY"), (6, "MACHINERY"), (7, "HOUSEHOLD"), (8, "HOUSEHOLD"),
                               (9, None), (10, "FURNITURE"), (11, "AUTOMOBILE")])
@@ -119,7 +120,8 @@ def test_all_clear(spark, rows):
     assert digest["alert_count"] == 0 and digest["digest"] == got[0]["message"]
 
 
-# The SF1 report tables published with the original report.
+# Segment summary and tier breakdown of a TPC-H SF1 report run (as of
+# 1998-12-31), used as fixed inputs to the later report steps.
 PUBLISHED_SUMMARY = [
     ("HOUSEHOLD", 8310, D("15757301101.40"), D("1896185.45"), 499, D("20.20")),
     ("FURNITURE", 8238, D("15716134431.66"), D("1907760.92"), 498, D("20.15")),
