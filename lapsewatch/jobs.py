@@ -98,7 +98,7 @@ def tier_display(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
     return display_op.tier_display(risk_tier_breakdown(spark, base, as_of))
 
 
-def report_tables(spark: SparkSession, base: str, params: ChurnParams):
+def _report_tables(spark: SparkSession, base: str, params: ChurnParams):
     """Summary, tier breakdown and alerts of one report, all derived from one
     small table of (segment, tier) cells, so the orders are read once."""
     from lapsewatch.plans import report
@@ -109,7 +109,7 @@ def report_tables(spark: SparkSession, base: str, params: ChurnParams):
 
 def executive_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Headline facts of the report in one row."""
-    summary, breakdown, alerts = report_tables(spark, base, _params(as_of))
+    summary, breakdown, alerts = _report_tables(spark, base, _params(as_of))
     return summary_op.executive_summary(summary, breakdown, alerts)
 
 
