@@ -4,7 +4,7 @@ plain-Python computation of the same rules."""
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.operators import segments
@@ -94,3 +94,59 @@ def test_rules_match_plain_python(spark, orders, segs):
     assert got_prof == want_prof
     assert {tuple(r) for r in segments.segment_churn_summary(prof, P).collect()} == want_summary
     assert {tuple(r) for r in segments.risk_tier_breakdown(prof, P).collect()} == want_tiers
+
+
+# Report dates far apart (gaps over the churn window) and close together.
+GAPPY = [dt.date(1996, 3, 4), dt.date(1997, 6, 2), dt.date(1997, 6, 9), dt.date(1998, 12, 7), dt.date(1998, 12, 14)]
+
+
+def brute_history(accounts, rows, dates):
+    latest = {}
+    for k, c, d, cents, sec in rows:
+        if k not in latest or sec > latest[k][4]:
+            latest[k] = (k, c, d, cents, sec)
+    known = {a for a, _ in accounts}
+    cur = [o for o in latest.values() if o[1] in known and o[2] is not None]
+
+    def churned_at(m):
+        last = {}
+        for _, c, d, _, _ in cur:
+            day = DAY0 + dt.timedelta(days=d)
+            if day <= m:
+                last[c] = max(last.get(c, day), day)
+        return {c for c, day in last.items() if (m - day).days > 300}
+    flows, back = [], []
+    for prev, m in zip(dates, dates[1:]):
+        a, b = churned_at(prev), churned_at(m)
+        flows.append((m, prev, len(b), len(b - a), len(a - b)))
+        returned = a - b
+        mine = [o for o in cur if o[1] in returned and prev < DAY0 + dt.timedelta(days=o[2]) <= m]
+        priced = [Decimal(o[3]) / 100 for o in mine if o[3] is not None]
+        back.append((m, prev, len(returned), len(mine), sum(priced) if priced else None))
+    return flows, back
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(orders=st.lists(order, max_size=30))
+# Customer 1 is churned on 1997-06-09, orders on 1997-08-23, and is churned
+# again on 1998-12-07: it neither enters nor leaves churn between the two.
+@example(orders=[(1, 1, 10, 10000, 0), (2, 1, 600, 20000, 0), (3, 2, 700, None, 1)])
+def test_history_with_far_apart_report_dates(spark, orders):
+    from lapsewatch.plans import history
+    accounts = [(i, "BUILDING") for i in range(1, 7)]
+    seen, rows = {}, []
+    for k, c, d, cents, sec in orders:
+        rows.append(seen.setdefault((k, sec), (k, c, d, cents, sec)))
+    acc_df = spark.createDataFrame([(k, f"Account {k}", s, 1, Decimal("0.00"), None, None, None, T0)
+                                    for k, s in accounts], ACCOUNTS)
+    ord_df = spark.createDataFrame(
+        [(k, c, "F", None if cents is None else Decimal(cents) / 100,
+          None if d is None else DAY0 + dt.timedelta(days=d), None, None, None,
+          T0 + dt.timedelta(seconds=sec), 1) for k, c, d, cents, sec in rows], ORDER_HEADERS)
+    sched = history.Schedule(spark.createDataFrame([(d,) for d in GAPPY], "as_of date"))
+    cur = current_orders(ord_df)
+    want_flows, want_back = brute_history(accounts, rows, GAPPY)
+    got_flows = [tuple(r) for r in history.weekly_churn_flows(cur, acc_df, sched).collect()]
+    got_back = [tuple(r) for r in history.weekly_reactivation_series(cur, acc_df, sched).collect()]
+    assert got_flows == want_flows
+    assert got_back == want_back
