@@ -150,3 +150,56 @@ def test_history_with_far_apart_report_dates(spark, orders):
     got_back = [tuple(r) for r in history.weekly_reactivation_series(cur, acc_df, sched).collect()]
     assert got_flows == want_flows
     assert got_back == want_back
+
+
+# Made-up change feed: (change id, account, op, instant index, segment), instants over three days.
+INSTANTS = [dt.datetime(1998, 1, 1, 9), dt.datetime(1998, 1, 1, 9), dt.datetime(1998, 1, 1, 17),
+            dt.datetime(1998, 1, 2, 0), dt.datetime(1998, 1, 4, 12)]
+change = st.tuples(st.integers(1, 14), st.integers(1, 5), st.sampled_from(["I", "U", "D"]),
+                   st.integers(0, len(INSTANTS) - 1), st.sampled_from(["AUTOMOBILE", "HOUSEHOLD", None]))
+
+
+def brute_changes(snapshot, feed):
+    by_id = {}
+    for cid, key, op, t, seg in feed:
+        by_id.setdefault(cid, (cid, key, op, INSTANTS[t], seg))
+    versions, final = [], {k: (seg, None, None) for k, seg in snapshot}
+    for key in sorted({k for k, _ in snapshot} | {c[1] for c in by_id.values()}):
+        events = [("S", None, None, dict(snapshot)[key])] if key in dict(snapshot) else []
+        events += [(op, t, cid, seg) for cid, k, op, t, seg in sorted(by_id.values(), key=lambda c: (c[3], c[0]))
+                   if k == key]
+        n = 0
+        for i, (op, t, cid, seg) in enumerate(events):
+            nxt = events[i + 1][1] if i + 1 < len(events) else None
+            if op != "D":
+                n += 1
+                versions.append((key, n, seg, t, nxt, cid))
+            if op == "D":
+                final.pop(key, None)
+            elif op in ("I", "U"):
+                final[key] = (seg, cid, t)
+    return set(versions), {(k, *v) for k, v in final.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(feed=st.lists(change, max_size=20))
+def test_change_feed_matches_plain_python(spark, feed):
+    from lapsewatch.sources.changes import account_history_scd2, upsert_accounts
+    from lapsewatch.sources.schemas import ACCOUNT_CHANGES
+    snapshot = [(1, "BUILDING"), (2, "MACHINERY"), (3, None)]
+    # Re-sent changes are exact copies of the first delivery.
+    first = {}
+    rows = [first.setdefault(c[0], c) for c in feed]
+    acc = spark.createDataFrame([(k, "x", s, 1, Decimal("1.00"), None, None, None, T0) for k, s in snapshot], ACCOUNTS)
+    ch = spark.createDataFrame([(cid, key, op, INSTANTS[t], None if op == "D" else "x",
+                                 None if op == "D" else seg, None if op == "D" else 1,
+                                 None if op == "D" else Decimal("1.00"))
+                                for cid, key, op, t, seg in rows], ACCOUNT_CHANGES)
+    want_versions, want_final = brute_changes(snapshot, [(c, k, o, t, None if o == "D" else s)
+                                                         for c, k, o, t, s in rows])
+    got_versions = {(r["c_custkey"], r["version"], r["c_mktsegment"], r["valid_from"], r["valid_to"], r["change_id"])
+                    for r in account_history_scd2(acc, ch).collect()}
+    got_final = {(r["c_custkey"], r["c_mktsegment"], r["last_change_id"], r["last_changed_at"])
+                 for r in upsert_accounts(acc, ch).collect()}
+    assert got_versions == want_versions
+    assert got_final == want_final
