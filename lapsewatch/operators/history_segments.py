@@ -56,9 +56,9 @@ def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFra
 
     This is an as-of lookup done without pairing days with versions: day
     rows and version starts are merged in time order per account and the
-    latest version is carried forward.  The carry runs within (account, day)
+    latest version is carried forward.  The carry runs within (account, hour)
     buckets; a table with the last version of each bucket (one row per
-    account and day with changes) carries it across buckets, so an account
+    account and hour with days or changes) carries it across buckets, so an account
     with very many versions is still spread over many tasks.
     """
     far_past = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
@@ -71,12 +71,13 @@ def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFra
         F.coalesce(F.col("valid_from"), far_past).alias("_t"), F.lit(0).alias("_kind"),
         F.col("version").alias("_ver"),
         F.struct(normalize_segment("c_mktsegment").alias("seg"), F.col("valid_to").alias("valid_to")).alias("_v"))
-    rows = q.unionByName(v).withColumn("_bucket", F.to_date("_t"))
+    rows = q.unionByName(v).withColumn("_bucket", F.date_trunc("hour", F.col("_t").cast("timestamp"))
+                                       .cast("timestamp_ntz"))
     order = ["_t", "_kind", "_ver"]
     w_in = Window.partitionBy("c_custkey", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in))
-    # One row per account and day holding day rows or versions: the last
-    # version of that day, and the last version of any earlier day.
+    # One row per account and hour holding day rows or versions: the last
+    # version of that hour, and the last version of any earlier hour.
     buckets = rows.groupBy("c_custkey", "_bucket").agg(
         F.max_by(F.col("_v"), F.when(F.col("_kind") == 0, F.struct("_t", "_ver"))).alias("_last"))
     w_b = Window.partitionBy("c_custkey").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

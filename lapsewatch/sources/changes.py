@@ -9,8 +9,8 @@ gathering an account's changes in one place.
 
 The version history needs each change's successor within its account.
 Some accounts receive a large share of all changes, so the successor is
-found per (account, day) bucket and the bucket boundaries are stitched with
-a per-account table holding one row per day with changes.
+found per (account, hour) bucket and the bucket boundaries are stitched with
+a per-account table holding one row per hour with changes.
 """
 
 from __future__ import annotations
@@ -59,10 +59,11 @@ def sequence_within_key(df: DataFrame, key: str, time_col: str, id_col: str, cou
     ``_seq`` (running count of rows with ``counted`` = 1 within ``key``, up to
     and including this row), ordering rows by (time, id) with null time first.
 
-    Rows are ranked within (key, day of time) buckets; a table with one row
+    Rows are ranked within (key, hour of time) buckets; a table with one row
     per bucket carries counts and first rows across bucket boundaries.
     """
-    bucket = F.coalesce(F.to_date(F.col(time_col)), F.lit("0001-01-01").cast("date"))
+    bucket = F.coalesce(F.date_trunc("hour", F.col(time_col)),
+                        F.lit("0001-01-01 00:00:00").cast("timestamp")).cast("timestamp_ntz")
     df = df.withColumn("_bucket", bucket)
     order = [F.asc_nulls_first(time_col), F.asc(id_col)]
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
