@@ -10,7 +10,8 @@ SQL = all_sql()
 
 # Queries whose row order is part of the result.
 ORDERED = {"lapsed_customers", "silent_customers", "segment_churn_summary", "risk_tier_breakdown",
-           "segment_anomalies", "churn_by_nation", "tier_distribution", "churn_threshold_sweep"}
+           "segment_anomalies", "churn_by_nation", "tier_distribution", "churn_threshold_sweep",
+           "weekly_churn_flows", "late_order_report"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
