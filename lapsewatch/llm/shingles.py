@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from lapsewatch.llm.textblocks import mix, utf8, word_bounds, word_hashes
+from lapsewatch.llm.textblocks import hasher, mix, utf8, word_bounds
 
 #: Words in a shingle.
 WIDTH = 5
@@ -23,7 +23,7 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.nd
     """
     data, offsets = utf8(texts)
     starts, ends, first = word_bounds(data, offsets)
-    words = word_hashes(data, starts, ends)
+    words = hasher(data)(starts, ends)
     full = np.zeros(len(words), np.uint64)
     if len(words) >= width:
         part = full[:len(words) - width + 1]

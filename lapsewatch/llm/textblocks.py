@@ -6,7 +6,7 @@ Arrow batch as one numpy array instead of looping over Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +62,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each text's first word (one more than texts)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = ~SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each text's first word (one more than texts).
+
+    ``word_bytes`` tells for each of the 256 byte values whether words are made of it.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACES[data]
+    inside = word_bytes[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.empty(len(data), bool)
@@ -94,14 +97,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of every word's bytes, with A-Z read as a-z if ``lower``."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives 64-bit hashes of the bytes from each start to each end, with A-Z read as a-z."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
+    values = _LOWER[data].astype(np.uint64)
     values += np.uint64(1)
     values *= power[:len(data)]
     np.cumsum(values, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
