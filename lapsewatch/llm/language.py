@@ -9,13 +9,13 @@ most letters is the document's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.llm.samples import labelled_sample
 from lapsewatch.llm.textblocks import blocks, mix, utf8
@@ -29,8 +29,7 @@ SCRIPT_SHARE = 0.01
 #: No language could be found.
 UNKNOWN = "und"
 
-SCHEMA = ("doc_id bigint, lang_pred string, score double, "
-          "spans array<struct<start:int,end:int,lang:string>>")
+FOUND = "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"
 
 #: First code points of script ranges that hold letters, and the script's number; 0: no letters.
 SCRIPTS = (
@@ -75,17 +74,21 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(names, (scores - scores.mean(1, keepdims=True)).astype(np.float32), used)
 
 
-def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of every text, and its spans by language.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    one row per row: ``lang_pred``, ``score`` (the share of letters that lie in
-    spans of that language) and ``spans`` with their ``start`` and ``end`` in
-    characters.  A text that is null or has no letter is ``und`` with score 0
-    and no spans; equal scores go to the language first by name.
+    ``docs`` needs ``text`` and the columns to ``keep``; kept columns with the
+    name of a new one give way to it.  Returns one row per row: ``lang_pred``,
+    ``score`` (the share of letters that lie in spans of that language) and
+    ``spans`` with their ``start`` and ``end`` in characters.  A text that is
+    null or has no letter is ``und`` with score 0 and no spans; equal scores go
+    to the language first by name.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(lambda batches: (_label(b, model) for b in blocks(batches, "text")), SCHEMA)
+    found = StructType.fromDDL(FOUND)
+    kept = [c for c in keep if c not in found.names]
+    rows = docs.select(*dict.fromkeys([*kept, "text"]))
+    return rows.mapInArrow(lambda batches: (_label(b, model, kept) for b in blocks(batches, "text")),
+                           StructType([*docs.select(*kept).schema.fields, *found.fields]))
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -142,11 +145,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "scripts": [s.tobytes() for _, s in counts.values()]})
 
 
-def _label(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+def _label(batch: pa.RecordBatch, model: LanguageModel, keep: list[str]) -> pa.RecordBatch:
     data, offsets, script, triple, starts, ends, first = _words(batch.column("text"))
     n, k = batch.num_rows, len(model.languages)
     if not len(starts) or not k:
-        return _rows(batch, [UNKNOWN] * n, np.zeros(n), np.zeros(n + 1, np.int32), [], [], [])
+        return _rows(batch.select(keep), [UNKNOWN] * n, np.zeros(n), np.zeros(n + 1, np.int32), [], [], [])
     sums = np.zeros((len(data) + 1, k))
     np.cumsum(model.triples[triple], axis=0, dtype=np.float64, out=sums[1:])
     scores = (sums[ends] - sums[starts]).astype(np.float32)
@@ -168,7 +171,7 @@ def _label(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
     chars = np.zeros(len(data) + 1, np.int64)
     np.cumsum(data & 0xC0 != 0x80, out=chars[1:])
     begin = chars[offsets[doc[at]]]
-    return _rows(batch, names[np.where(total > 0, best, k)], share.max(1) / np.maximum(total, 1),
+    return _rows(batch.select(keep), names[np.where(total > 0, best, k)], share.max(1) / np.maximum(total, 1),
                  np.searchsorted(doc[at], np.arange(n + 1)).astype(np.int32),
                  chars[starts[at]] - begin, chars[ends[last]] - begin, names[state[at]])
 
@@ -176,7 +179,8 @@ def _label(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
 def _rows(batch: pa.RecordBatch, names, scores, first, start, end, lang) -> pa.RecordBatch:
     spans = pa.StructArray.from_arrays(
         [pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(lang, pa.string())], ["start", "end", "lang"])
-    return pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
+    kept = dict(zip(batch.schema.names, batch.columns))
+    return pa.record_batch({**kept, "lang_pred": pa.array(names, pa.string()),
                             "score": pa.array(scores, pa.float64()), "spans": pa.ListArray.from_arrays(first, spans)})
 
 
