@@ -65,6 +65,8 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                            docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(lang as string) label"), sample)
     parts = rows.select("text", "label").repartition(4).mapInArrow(_count, "label string, triples binary, scripts binary").collect()
     names = sorted({r.label for r in parts})
+    if not names:
+        return LanguageModel([], np.zeros((TRIPLES, 0), np.float32), np.zeros((_SCRIPT.max() + 1, 0), bool))
     triples, scripts = np.zeros((TRIPLES, len(names))), np.zeros((_SCRIPT.max() + 1, len(names)))
     for r in parts:
         triples[:, names.index(r.label)] += np.frombuffer(r.triples, np.int64)

@@ -53,7 +53,7 @@ class ToxicityModel:
     """Insults, where one that ends in ``*`` is a stem, and the weights of the clauses."""
 
     insults: list[str]
-    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 5.0, 6.0, 1.0, 2.0, 3.0, 5.0, 0.5, 1.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 6.0, 1.0, 1.0, 2.0, 3.0, 2.0, 0.5, 1.0]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -185,6 +185,9 @@ def read_clause(words: list[tuple[int, int]]) -> list[int]:
 
 
 def _strengths(counts: np.ndarray) -> np.ndarray:
+    """What the weights apply to: an aimed clause also counts as one that is not, so its weight is what aiming adds."""
+    counts = counts.copy()
+    counts[:, [0, 4]] += counts[:, [1, 5]]
     return np.log1p(counts)
 
 
