@@ -194,7 +194,8 @@ def weekly_tier_series(spark: SparkSession, base: str) -> DataFrame:
 def weekly_alert_history(spark: SparkSession, base: str) -> DataFrame:
     """The alerts every scheduled report date raises."""
     from lapsewatch.plans import history
-    return history.weekly_alert_history(weekly_churn_series(spark, base))
+    orders, accounts, sched = _history_inputs(spark, base)
+    return history.weekly_alert_history(history.weekly_churn_series(orders, accounts, sched), sched.dates)
 
 
 def weekly_churn_flows(spark: SparkSession, base: str) -> DataFrame:
@@ -436,9 +437,9 @@ def incremental_order_load(spark: SparkSession, base: str, out: str | None = Non
 # -- streaming ---------------------------------------------------------------------
 
 def _order_feed(spark: SparkSession, base: str, out: str | None, **kw):
-    from lapsewatch.streaming.common import read_feed
+    from lapsewatch.streaming.common import feed_path, read_feed
     from lapsewatch.streaming.orders import run_order_feed
-    stream = read_feed(spark, base, "order_headers", glob="order_headers.parquet")
+    stream = read_feed(spark, feed_path(base, "order_headers"), "order_headers")
     return run_order_feed(stream, out or new_job_dir(spark, "order_feed"), **kw)
 
 
@@ -462,8 +463,8 @@ def streaming_churn_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
 def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The account table kept current from the change feed stream."""
     from lapsewatch.streaming.accounts import streaming_account_upsert as run
-    from lapsewatch.streaming.common import read_feed
-    stream = read_feed(spark, base, "account_changes", glob="account_changes.parquet")
+    from lapsewatch.streaming.common import feed_path, read_feed
+    stream = read_feed(spark, feed_path(base, "account_changes"), "account_changes")
     return run(Tables(spark, base).accounts, stream, out or new_job_dir(spark, "account_feed"))
 
 

@@ -16,11 +16,17 @@ def _dated(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("o_orderdate").isNotNull() & F.col("o_custkey").isNotNull())
 
 
-def known_customer_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Dated current orders of customers present in the accounts table, with
-    the normalised segment."""
+def known_customer_months(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Orders and revenue per month of customers present in the accounts table,
+    with the normalised segment.
+
+    Orders are summed per customer and month before the join, so a customer
+    with very many orders brings no more rows to it than there are months.
+    """
+    months = (_dated(orders).groupBy("o_custkey", F.trunc("o_orderdate", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").cast(MONEY).alias("revenue")))
     acc = accounts.select(F.col("c_custkey").alias("o_custkey"), normalize_segment("c_mktsegment").alias("c_mktsegment"))
-    return _dated(orders).join(acc, "o_custkey")
+    return months.join(acc, "o_custkey")
 
 
 def daily_active_customers(orders: DataFrame) -> DataFrame:
@@ -45,10 +51,8 @@ def monthly_segment_revenue(orders: DataFrame, accounts: DataFrame) -> DataFrame
     The running total is a window over the already-aggregated
     (segment, month) rows, bounded by the number of months.
     """
-    g = (known_customer_orders(orders, accounts).withColumn("month", F.trunc("o_orderdate", "month"))
-         .groupBy("c_mktsegment", "month")
-         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
-              F.sum("o_totalprice").cast(MONEY).alias("revenue")))
+    g = (known_customer_months(orders, accounts).groupBy("c_mktsegment", "month")
+         .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")))
     w = Window.partitionBy("c_mktsegment").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return g.withColumn("cumulative_revenue",
                         F.sum(F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY))).over(w).cast(MONEY)) \
@@ -58,8 +62,7 @@ def monthly_segment_revenue(orders: DataFrame, accounts: DataFrame) -> DataFrame
 def monthly_cohort_retention(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Of the customers first buying in a month, how many buy in each later
     month up to the last month with orders (zero months included)."""
-    active = (known_customer_orders(orders, accounts)
-              .select("o_custkey", F.trunc("o_orderdate", "month").alias("month")).distinct())
+    active = known_customer_months(orders, accounts).select("o_custkey", "month")
     cohort_of = active.groupBy("o_custkey").agg(F.min("month").alias("cohort_month"))
     per_cell = (active.join(cohort_of, "o_custkey")
                 .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers")))

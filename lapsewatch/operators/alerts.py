@@ -28,13 +28,14 @@ def _threshold_text(value) -> str:
     return str(int(d)) if d == d.to_integral_value() else format(d.normalize(), "f")
 
 
-def segment_anomalies(summary: DataFrame, params: ChurnParams, partition_by=()) -> DataFrame:
+def segment_anomalies(summary: DataFrame, params: ChurnParams, partition_by=(), groups: DataFrame | None = None) -> DataFrame:
     """Alerts raised by a segment churn summary.
 
     ``summary`` has the columns of the segment churn summary.  With
     ``partition_by`` (for instance ``["as_of"]``) the rules run per group of
     rows and ``alert_no`` restarts in each group; every group with no alert
-    gets its own all-clear row.
+    gets its own all-clear row.  ``groups`` lists the groups where the summary
+    may lack some.
     """
     keys = list(partition_by)
     seg_text = F.coalesce(F.col("c_mktsegment"), F.lit("NULL"))
@@ -74,8 +75,8 @@ def segment_anomalies(summary: DataFrame, params: ChurnParams, partition_by=())
                   F.lit(ALL_CLEAR).alias("message")]
     if keys:
         fired = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        groups = summary.select(*keys).distinct()
-        quiet = groups.join(fired, keys, "left_anti").select(*keys, *clear_cols)
+        every = (summary if groups is None else groups).select(*keys).distinct()
+        quiet = every.join(fired, keys, "left_anti").select(*keys, *clear_cols)
     else:
         # A global aggregate always yields one row, so an empty summary still
         # gets its all-clear row.

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.params import as_date
+from lapsewatch.sources.locations import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -74,11 +75,15 @@ def churn_classifier(accounts: DataFrame, orders: DataFrame, cutoff="1998-01-01"
                 .withColumn("label", F.when(F.col("_active"), 0).otherwise(1).cast("int"))
                 .withColumn("holdout", (F.pmod(F.col("c_custkey"), F.lit(holdout_mod)) == 0))
                 .drop("_active"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    labelled = labelled.checkpoint()  # one row per account; both fits, the scores and the check read it
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep").transform(labelled)
     train = assembled.filter(~F.col("holdout"))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.001).fit(
         scaler.transform(train).withColumn("label", F.col("label").cast("double")))
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(f"the churn model has not converged after {model.getMaxIter()} iterations")
     scored = model.transform(scaler.transform(assembled))
     return scored.select("c_custkey", "label", "holdout",
                          vector_to_array("probability")[1].cast("double").alias("churn_probability"))
@@ -119,7 +124,7 @@ def _assign(points: DataFrame, centroids) -> DataFrame:
     return points.withColumn("cluster", F.least(*dists)["i"])
 
 
-def customer_clusters(profile: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def customer_clusters(profile: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Four behaviour clusters by Lloyd's algorithm run to a fixed point:
     every customer is in its nearest cluster and every centroid is the mean
     of its members."""
@@ -128,8 +133,13 @@ def customer_clusters(profile: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="v").transform(points)
     init = KMeans(k=k, seed=seed, featuresCol="v", maxIter=5).fit(vec).clusterCenters()
     centroids = [tuple(float(v) for v in c) for c in init]
+    before = None
     for _ in range(max_iter):
         assigned = _assign(points, centroids)
+        members = tuple(assigned.agg(F.count(F.lit(1)), F.sum(F.xxhash64("c_custkey", "cluster").cast("decimal(38,0)"))).first())
+        if members == before:
+            break  # no account changed its cluster, so the centroids are the means of their members
+        before = members
         means = {r["cluster"]: (r["x"], r["y"], r["z"]) for r in
                  assigned.groupBy("cluster").agg(F.avg("x").alias("x"), F.avg("y").alias("y"),
                                                  F.avg("z").alias("z")).collect()}
@@ -144,9 +154,9 @@ def customer_clusters(profile: DataFrame, k: int = 4, seed: int = 7, max_iter: i
                                                    + (F.col("z") - c) ** 2 for a, b, c in centroids]))
                        .orderBy(F.desc("_d"), "c_custkey").first())
                 new.append((far["x"], far["y"], far["z"]))
-        if new == centroids:
-            break
         centroids = new
+    else:
+        raise RuntimeError(f"accounts still change clusters after {max_iter} rounds")
     final = _assign(points, centroids)
     cents = final.sparkSession.createDataFrame(
         [(i, *c) for i, c in enumerate(centroids)], "cluster int, cx double, cy double, cz double")

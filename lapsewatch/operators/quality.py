@@ -15,9 +15,8 @@ LATE_SECONDS = 7 * 24 * 3600
 
 def is_late(max_seconds: int = LATE_SECONDS):
     """Row landed more than ``max_seconds`` after midnight of its order date."""
-    midnight = F.col("o_orderdate").cast("timestamp_ntz")
-    lag = F.unix_seconds(F.col("ingested_at").cast("timestamp")) - F.unix_seconds(midnight.cast("timestamp"))
-    return F.col("o_orderdate").isNotNull() & (lag > max_seconds)
+    due = F.col("o_orderdate").cast("timestamp_ntz") + F.expr(f"INTERVAL '{max_seconds}' SECOND")
+    return F.col("o_orderdate").isNotNull() & (F.col("ingested_at").cast("timestamp_ntz") > due)
 
 
 def segment_conformance(accounts: DataFrame, segment_ref: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def late_order_report(order_headers: DataFrame) -> DataFrame:
 
 def orphan_order_rows(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current orders whose customer key is set but names no account."""
-    keys = accounts.select(F.col("c_custkey").alias("o_custkey")).distinct()
+    keys = accounts.select(F.col("c_custkey").alias("o_custkey"))
     return orders.filter(F.col("o_custkey").isNotNull()).join(keys, "o_custkey", "left_anti")
 
 
@@ -127,24 +126,26 @@ def data_quality_report(accounts: DataFrame, order_headers: DataFrame, changes:
         F.first("o_custkey").alias("o_custkey"), F.first("o_orderdate").alias("o_orderdate"),
         F.first("o_totalprice").alias("o_totalprice"))
     keys = accounts.select(F.col("c_custkey").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    v = versions.join(keys, versions["o_custkey"] == keys["_k"], "left")
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(0))
-    per_key = v.groupBy("o_orderkey").agg(
+    per_key = versions.groupBy("o_orderkey").agg(
         F.count(F.lit(1)).alias("v"), F.sum("n").alias("n"),
         weighted(F.col("o_custkey").isNull()).alias("null_customer"),
-        weighted(F.col("o_custkey").isNotNull() & F.col("_k").isNull()).alias("unknown_customer"),
         weighted(F.col("o_orderdate").isNull()).alias("null_date"),
         weighted(F.col("o_totalprice").isNull()).alias("null_price"),
         weighted(is_late()).alias("late"))
-    checks = ["null_customer", "unknown_customer", "null_date", "null_price", "late"]
+    # A customer's rows are counted before they meet the accounts, so one with very many orders is a single row there.
+    by_customer = order_headers.filter(F.col("o_custkey").isNotNull()).groupBy("o_custkey").agg(F.count(F.lit(1)).alias("n"))
+    unknown = (by_customer.join(keys, F.col("o_custkey") == F.col("_k"), "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_customer")))
+    checks = ["null_customer", "null_date", "null_price", "late"]
     order_one = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("_total"),
         F.coalesce(F.sum(F.col("n") - F.col("v")), F.lit(0)).alias("exact_repeat"),
         F.coalesce(F.sum(F.col("v") - 1), F.lit(0)).alias("superseded"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in checks])
-    oh_rows = _stack("order_headers", order_one, ["exact_repeat", "superseded", *checks])
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in checks]).withColumn("unknown_customer", unknown.scalar())
+    oh_rows = _stack("order_headers", order_one, ["exact_repeat", "superseded", "null_customer", "unknown_customer", *checks[1:]])
 
     # account_changes
     first_insert = (changes.filter(F.col("op") == "I").groupBy("c_custkey")

@@ -263,10 +263,11 @@ def top_churned_per_segment(profile: DataFrame, params: ChurnParams, k: int = 5)
 def revenue_at_risk_by_status(profile: DataFrame, orders: DataFrame, params: ChurnParams) -> DataFrame:
     """Churned customers' orders split by segment and order status."""
     ch = churned(profile, params).select("c_custkey", "c_mktsegment")
-    rows = orders.filter(F.col("o_custkey").isNotNull()).join(ch, F.col("o_custkey") == F.col("c_custkey"))
-    return (rows.groupBy("c_mktsegment", "o_orderstatus")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
-                 F.sum("o_totalprice").cast(MONEY).alias("revenue"))
+    # One row per customer and status meets the churned accounts, however many orders a customer has.
+    by_status = (orders.filter(F.col("o_custkey").isNotNull()).groupBy("o_custkey", "o_orderstatus")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("o_totalprice").cast(MONEY).alias("rev")))
+    return (by_status.join(ch, F.col("o_custkey") == F.col("c_custkey")).groupBy("c_mktsegment", "o_orderstatus")
+            .agg(F.sum("n").cast("bigint").alias("orders"), F.sum("rev").cast(MONEY).alias("revenue"))
             .orderBy(F.asc_nulls_first("c_mktsegment"), F.asc_nulls_first("o_orderstatus")))
 
 

@@ -48,7 +48,7 @@ def schedule_tables(orders: DataFrame, accounts: DataFrame, schedule: history.Sc
     state = history.tier_state(orders, accounts, schedule, params).checkpoint()
     series = history.series_from_state(state)
     tiers = history.tiers_from_state(state)
-    alerts = history.weekly_alert_history(series, params)
+    alerts = history.weekly_alert_history(series, schedule.dates, params)
     execsum = summary_op.executive_summary(series, tiers, alerts, group_by=["as_of"])
     return {"segment_churn_summary": series, "risk_tier_breakdown": tiers,
             "segment_anomalies": alerts, "executive_summary": execsum}

@@ -51,10 +51,11 @@ class Schedule:
 
     def __init__(self, dates: DataFrame):
         spark = dates.sparkSession
+        ensure_checkpoint_dir(spark)
         distinct = dates.select(F.col("as_of").cast("date").alias("as_of")).filter(F.col("as_of").isNotNull()).distinct()
         # The schedule holds one row per report date; numbering it in one
         # partition touches only those rows.
-        self.dates = distinct.withColumn("pos", F.row_number().over(Window.orderBy("as_of")) - 1).cache()
+        self.dates = distinct.withColumn("pos", F.row_number().over(Window.orderBy("as_of")) - 1).checkpoint()
         stats = self.dates.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"),
                                F.count(F.lit(1)).alias("n")).first()
         self.first, self.last, self.size = stats["lo"], stats["hi"], int(stats["n"])
@@ -265,14 +266,17 @@ def weekly_churn_series(orders: DataFrame, accounts: DataFrame, schedule: Schedu
     return series_from_state(tier_state(orders, accounts, schedule, params, key, day_keys), key)
 
 
-def weekly_alert_history(series: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:
-    """The segment alerts each report date raises, numbered per date.
+def weekly_alert_history(series: DataFrame, dates: DataFrame, params: ChurnParams = ChurnParams()) -> DataFrame:
+    """The segment alerts each report date in ``dates`` raises, numbered per date.
+
+    A date without an alert has one all-clear row, also where no account is
+    churned and the series has no row.
 
     The series (one row per report date and segment) is saved once, as the
     alert rules and the all-clear rows both read it.
     """
     ensure_checkpoint_dir(series.sparkSession)
-    alerts = segment_anomalies(series.checkpoint(), params, partition_by=["as_of"])
+    alerts = segment_anomalies(series.checkpoint(), params, partition_by=["as_of"], groups=dates.select("as_of"))
     return alerts.select("as_of", "alert_no", "c_mktsegment", "rule", "observed", "threshold", "message")
 
 

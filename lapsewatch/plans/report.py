@@ -22,6 +22,7 @@ from lapsewatch.operators import segments as seg_op
 from lapsewatch.operators import summary as summary_op
 from lapsewatch.operators.profile import customer_profile
 from lapsewatch.params import ChurnParams
+from lapsewatch.sources.locations import ensure_checkpoint_dir
 from lapsewatch.sources.orders import PROFILE_COLUMNS, current_orders
 
 REPORT_TABLES = ("segment_churn_summary", "risk_tier_breakdown", "segment_anomalies", "executive_summary")
@@ -30,15 +31,17 @@ REPORT_TABLES = ("segment_churn_summary", "risk_tier_breakdown", "segment_anomal
 def report_tables(accounts: DataFrame, order_headers: DataFrame, params: ChurnParams) -> dict[str, DataFrame]:
     """The four report tables of one report date.
 
-    The returned frames are small and stay cached for the caller's writes.
+    All derive from one small table that is saved, so they agree with each
+    other and a later call reads its inputs afresh.
     """
     prof = customer_profile(accounts, current_orders(order_headers, columns=PROFILE_COLUMNS), params.as_of)
     # One pass over the profile yields the (segment, tier) cells; the four
-    # report tables are a few rows each and derive from the cached cells.
-    cells = seg_op.tier_cells(prof, params).cache()
-    summary = seg_op.summary_from_cells(cells).cache()
-    breakdown = seg_op.breakdown_from_cells(cells).cache()
-    alerts = alerts_op.segment_anomalies(summary, params).cache()
+    # report tables are a few rows each and derive from the saved cells.
+    ensure_checkpoint_dir(accounts.sparkSession)
+    cells = seg_op.tier_cells(prof, params).checkpoint()
+    summary = seg_op.summary_from_cells(cells)
+    breakdown = seg_op.breakdown_from_cells(cells)
+    alerts = alerts_op.segment_anomalies(summary, params)
     execsum = summary_op.executive_summary(summary, breakdown, alerts)
     return {"segment_churn_summary": summary, "risk_tier_breakdown": breakdown,
             "segment_anomalies": alerts, "executive_summary": execsum}

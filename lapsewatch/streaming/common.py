@@ -13,17 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources.schemas import SCHEMAS
+from lapsewatch.sources.tables import table_path
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None,
-              glob: str | None = None) -> DataFrame:
+def feed_path(base: str, table: str) -> str:
+    """A pattern for all files of a table, which may be one file or a folder of them."""
+    return f"{table_path(base, table)}*"
+
+
+def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files landing under ``path`` with the declared schema
     of ``table``, oldest files first."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
