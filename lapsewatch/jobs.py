@@ -45,14 +45,14 @@ def load_accounts(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """Check and standardise the account master; save clean and quarantined rows."""
     out = out or new_job_dir(spark, "load_accounts")
     t = Tables(spark, base)
-    return accounts_src.load_accounts(t.accounts, t.segment_ref, f"{out}/accounts_clean", f"{out}/accounts_quarantine")
+    return accounts_src.load_accounts(t.accounts, t.segment_ref, f"{out}/accounts")
 
 
 def load_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Deduplicate raw orders to current versions; save clean and quarantined rows."""
     out = out or new_job_dir(spark, "load_orders")
     t = Tables(spark, base)
-    return orders_src.load_orders(t.order_headers, t.accounts, f"{out}/orders_clean", f"{out}/orders_quarantine")
+    return orders_src.load_orders(t.order_headers, t.accounts, f"{out}/orders")
 
 
 # -- the churn report --------------------------------------------------------
@@ -222,8 +222,6 @@ def upsert_accounts(spark: SparkSession, base: str, out: str | None = None) -> D
     and return the table.  Rows carry the stamp of the change that set them,
     so applying the feed again changes nothing."""
     from lapsewatch.streaming.accounts import AccountTable
-    from lapsewatch.sources.locations import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, base)
     table = AccountTable(spark, out or new_job_dir(spark, "accounts_upsert"))
     table.initialise(t.accounts)
@@ -450,13 +448,13 @@ def streaming_order_dedup(spark: SparkSession, base: str, out: str | None = None
 
 def streaming_daily_order_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Daily order counts and revenue kept current from the raw order feed."""
-    return _order_feed(spark, base, out, daily=True).daily_totals()
+    return _order_feed(spark, base, out, totals=True).daily_totals()
 
 
 def streaming_churn_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The segment churn summary maintained from the order feed stream."""
     from lapsewatch.streaming.orders import streaming_churn_summary as summary
-    feed = _order_feed(spark, base, out, customers=True)
+    feed = _order_feed(spark, base, out, totals=True)
     return summary(feed, Tables(spark, base).accounts, _params(as_of))
 
 
@@ -492,8 +490,7 @@ def sampled_churn_rate(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, frac
     """Per-segment churn rate from a sample of accounts, with a confidence interval."""
     from lapsewatch.operators import approx
     t = Tables(spark, base)
-    return approx.sampled_churn_rate(t.accounts, _orders(t), _params(as_of),
-                                     fraction=fraction)
+    return approx.sampled_churn_rate(t.accounts, t.order_headers, _params(as_of), fraction=fraction)
 
 
 # -- models -------------------------------------------------------------------------
@@ -562,3 +559,79 @@ def weekly_churn_series_at_last_order(spark: SparkSession, base: str) -> DataFra
     versions = changes.account_history_scd2(accounts, Tables(spark, base).account_changes)
     return history.weekly_churn_series(
         orders, accounts, sched, day_keys=lambda days: segment_at_order_days(days, versions, accounts))
+
+
+def order_facts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Orders with the segment and nation their account had at the time, saved as a table."""
+    from lapsewatch.operators import history_segments
+    from lapsewatch.sources import changes
+    t = Tables(spark, base)
+    out = out or new_job_dir(spark, "order_facts")
+    history = changes.account_history_scd2(t.accounts, t.account_changes)
+    history_segments.order_facts(_orders(t, "o_orderstatus"), history).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def segment_migration_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that the change feed moved between segments, per quarter."""
+    from lapsewatch.operators import history_segments
+    t = Tables(spark, base)
+    return history_segments.segment_migration_matrix(t.accounts, t.account_changes)
+
+
+def buying_spells(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, churn_days: int = 300) -> DataFrame:
+    """Each account's order history split at churn-length silences."""
+    from lapsewatch.operators import lifecycle
+    t = Tables(spark, base)
+    return lifecycle.buying_spells(_orders(t), t.accounts, _params(as_of, churn_days=churn_days))
+
+
+def false_churn_accounts(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, churn_days: int = 300) -> DataFrame:
+    """Churned accounts whose company still buys through another account."""
+    from lapsewatch.operators import lifecycle
+    return lifecycle.false_churn_accounts(profile_frame(spark, base, as_of, extra=("c_nationkey",)),
+                                          _params(as_of, churn_days=churn_days))
+
+
+def retention_offer_targets(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churned and early-warning accounts by the revenue an offer could recover."""
+    from lapsewatch.operators import models
+    t = Tables(spark, base)
+    return models.retention_offer_targets(t.accounts, _orders(t), as_of)
+
+
+def customer_revenue_forecast(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What each buying account is expected to spend in the next 90 days."""
+    from lapsewatch.operators import models
+    t = Tables(spark, base)
+    return models.customer_revenue_forecast(t.accounts, _orders(t), as_of)
+
+
+def report_notifications(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The message announcing each scheduled report, saved per run."""
+    from lapsewatch.plans import notifications
+    messages = notifications.report_notifications(Tables(spark, base).report_schedule,
+                                                  weekly_alert_history(spark, base))
+    return notifications.save_notifications(messages, out or new_job_dir(spark, "notifications"))
+
+
+def compare_report_runs(spark: SparkSession, base: str, run_a: str | None = None, run_b: str | None = None,
+                        out: str | None = None) -> DataFrame:
+    """Two runs' saved reports figure by figure (default: the last two scheduled
+    runs); a run that is not saved under ``out`` yet is saved first."""
+    from pyspark.sql import functions as F
+
+    from lapsewatch.plans import backfill, compare
+    t = Tables(spark, base)
+    if run_a is None or run_b is None:
+        last = t.report_schedule.orderBy(F.desc("scheduled_at"), F.desc("run_id")).limit(2).collect()
+        if len(last) < 2:
+            raise ValueError("the schedule has fewer than two runs to compare")
+        run_a, run_b = run_a or last[1]["run_id"], run_b or last[0]["run_id"]
+    both = t.report_schedule.filter(F.col("run_id").isin(run_a, run_b))
+    unknown = {run_a, run_b} - {r["run_id"] for r in both.select("run_id").distinct().collect()}
+    if unknown:
+        raise ValueError(f"not in the report schedule: {', '.join(sorted(unknown))}")
+    out = out or new_job_dir(spark, "backfill")
+    backfill.backfill(_orders(t), t.accounts, both, out)
+    return compare.compare_runs(spark, out, run_a, run_b)

@@ -85,11 +85,11 @@ def segment_anomalies(summary: DataFrame, params: ChurnParams, partition_by=(),
     return out.orderBy(*keys, "alert_no")
 
 
-def alert_digest(alerts: DataFrame) -> DataFrame:
-    """One row: the number of real alerts and all messages joined by newlines
-    in alert order (the all-clear message alone when nothing fired)."""
+def alert_digest(alerts: DataFrame, *keys: str) -> DataFrame:
+    """One row (per ``keys``): the number of real alerts and all messages joined by
+    newlines in alert order (the all-clear message alone when nothing fired)."""
     ordered = F.array_sort(F.collect_list(F.struct("alert_no", "message")))
-    return alerts.agg(
+    return alerts.groupBy(*keys).agg(
         F.count(F.when(F.col("rule") != "none", F.lit(1))).cast("bigint").alias("alert_count"),
         F.array_join(F.transform(ordered, lambda x: x["message"]), "\n").alias("digest"),
     )

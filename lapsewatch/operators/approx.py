@@ -16,6 +16,7 @@ from lapsewatch.operators.profile import order_totals
 from lapsewatch.functions.dates import days_between
 from lapsewatch.functions.text import normalize_segment
 from lapsewatch.params import ChurnParams
+from lapsewatch.sources.orders import PROFILE_COLUMNS, current_orders
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -59,14 +60,16 @@ def heavy_hitter_customers(orders: DataFrame, min_share: float = 0.0095) -> Data
             .orderBy(F.desc("est_orders")))
 
 
-def sampled_churn_rate(accounts: DataFrame, orders: DataFrame, params: ChurnParams,
+def sampled_churn_rate(accounts: DataFrame, order_headers: DataFrame, params: ChurnParams,
                        fraction: float = 0.1, seed: int = 42, z: float = 1.96) -> DataFrame:
     """Per-segment churn rate estimated from a sample of customers, with a
     Wilson score interval.
 
-    Customers are sampled by a seeded hash of their key, so the orders of
-    sampled customers are selected by the same test without a join and only
-    those orders are aggregated.  ``fraction`` of 1.0 gives the exact rate.
+    Customers are sampled by a seeded hash of their key, so the raw order rows of
+    sampled customers are selected by the same test, without a join, before
+    repeats and corrections are resolved.  An order that a correction moved to a
+    customer outside the sample still counts for the one it was moved from; such
+    moves are rare.  ``fraction`` of 1.0 gives the exact rate.
     """
     buckets = 1_000_000
     cut = int(round(fraction * buckets))
@@ -75,7 +78,7 @@ def sampled_churn_rate(accounts: DataFrame, orders: DataFrame, params: ChurnPara
         return F.pmod(F.xxhash64(F.col(col), F.lit(seed)), F.lit(buckets)) < cut
     acc = accounts.filter(sampled("c_custkey")).select(
         "c_custkey", normalize_segment("c_mktsegment").alias("c_mktsegment"))
-    totals = order_totals(orders.filter(F.col("o_custkey").isNotNull() & sampled("o_custkey")))
+    totals = order_totals(current_orders(order_headers.filter(sampled("o_custkey")), columns=PROFILE_COLUMNS))
     prof = acc.join(totals, acc["c_custkey"] == totals["o_custkey"]).withColumn(
         "days", days_between(F.col("last_order_date"), F.lit(params.as_of)))
     g = prof.groupBy("c_mktsegment").agg(

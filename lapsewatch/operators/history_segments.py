@@ -49,10 +49,10 @@ def restatement(known: DataFrame, final: DataFrame) -> DataFrame:
                     .alias("revenue_change"))
 
 
-def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
-    """For each (c_custkey, o_orderdate) row of ``days``: the normalised
-    segment of the account's version in force at midnight after that day,
-    or the snapshot segment when no version covers that instant.
+def versions_at_order_days(days: DataFrame, history: DataFrame) -> DataFrame:
+    """For each (c_custkey, o_orderdate) row of ``days``: number, normalised
+    segment and nation of the account's version in force at midnight after
+    that day, all null when no version covers that instant.
 
     This is an as-of lookup done without pairing days with versions: day
     rows and version starts are merged in time order per account and the
@@ -65,12 +65,13 @@ def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFra
     q = days.select("c_custkey", "o_orderdate",
                     F.date_add("o_orderdate", 1).cast("timestamp_ntz").alias("_t"),
                     F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_ver"),
-                    F.lit(None).cast("struct<seg:string,valid_to:timestamp_ntz>").alias("_v"))
+                    F.lit(None).cast("struct<ver:int,seg:string,nation:int,valid_to:timestamp_ntz>").alias("_v"))
     v = history.select(
         "c_custkey", F.lit(None).cast("date").alias("o_orderdate"),
         F.coalesce(F.col("valid_from"), far_past).alias("_t"), F.lit(0).alias("_kind"),
         F.col("version").alias("_ver"),
-        F.struct(normalize_segment("c_mktsegment").alias("seg"), F.col("valid_to").alias("valid_to")).alias("_v"))
+        F.struct(F.col("version").alias("ver"), normalize_segment("c_mktsegment").alias("seg"),
+                 F.col("c_nationkey").alias("nation"), F.col("valid_to").alias("valid_to")).alias("_v"))
     rows = q.unionByName(v).withColumn("_bucket", F.date_trunc("hour", F.col("_t").cast("timestamp"))
                                        .cast("timestamp_ntz"))
     order = ["_t", "_kind", "_ver"]
@@ -84,8 +85,53 @@ def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFra
     carried = buckets.select("c_custkey", "_bucket", F.last("_last", ignorenulls=True).over(w_b).alias("_before"))
     found = rows.filter(F.col("_kind") == 1).join(carried, ["c_custkey", "_bucket"])
     ver = F.coalesce(F.col("_in"), F.col("_before"))
-    covers = ver.isNotNull() & (ver["valid_to"].isNull() | (ver["valid_to"] > F.col("_t")))
+    ver = F.when(ver["valid_to"].isNull() | (ver["valid_to"] > F.col("_t")), ver)
+    return found.select("c_custkey", "o_orderdate", ver["ver"].alias("account_version"),
+                        ver["seg"].alias("c_mktsegment"), ver["nation"].alias("c_nationkey"))
+
+
+def segment_at_order_days(days: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each (c_custkey, o_orderdate) row of ``days``: the account's segment
+    by ``versions_at_order_days``, else the one it has in the snapshot."""
     snap = accounts.select("c_custkey", normalize_segment("c_mktsegment").alias("_snap_seg"))
-    out = found.join(snap, "c_custkey", "left")
-    return out.select("c_custkey", "o_orderdate",
-                      F.when(covers, ver["seg"]).otherwise(F.col("_snap_seg")).alias("c_mktsegment"))
+    return versions_at_order_days(days, history).join(snap, "c_custkey", "left").select(
+        "c_custkey", "o_orderdate",
+        F.when(F.col("account_version").isNotNull(), F.col("c_mktsegment")).otherwise(F.col("_snap_seg"))
+        .alias("c_mktsegment"))
+
+
+def order_facts(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Every current order with the version, segment and nation its account had
+    at midnight after the order day.
+
+    Versions are looked up once per account and order day, so an account with
+    very many orders costs the lookup no more than the calendar has days.
+    """
+    days = orders.select(F.col("o_custkey").alias("c_custkey"), "o_orderdate").dropna().distinct()
+    then = versions_at_order_days(days, history).withColumnRenamed("c_custkey", "o_custkey")
+    return orders.join(then, ["o_custkey", "o_orderdate"], "left").select(
+        "o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_totalprice",
+        "account_version", "c_mktsegment", "c_nationkey")
+
+
+def segment_migration_matrix(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per calendar quarter, the accounts whose segment at its end differs from
+    that at its start, by both segments.
+
+    An account's last change in a quarter sets its state at the quarter's end,
+    and the one in its previous quarter with changes (else the snapshot) that
+    at the start.  Each account thus brings one row per quarter with changes.
+    """
+    state = F.struct((F.col("op") != "D").alias("live"), normalize_segment("c_mktsegment").alias("segment"))
+    last = (changes.groupBy("c_custkey", F.trunc("changed_at", "quarter").alias("quarter"))
+            .agg(F.max_by(state, F.struct("changed_at", "change_id")).alias("after")))
+    first = accounts.select("c_custkey", F.lit(None).cast("date").alias("quarter"),
+                            F.struct(F.lit(True).alias("live"), normalize_segment("c_mktsegment").alias("segment"))
+                            .alias("after"))
+    w = Window.partitionBy("c_custkey").orderBy(F.asc_nulls_first("quarter"))
+    moves = (first.unionByName(last).withColumn("before", F.lag("after").over(w))
+             .filter(F.col("quarter").isNotNull() & F.col("before.live") & F.col("after.live")
+                     & ~F.col("before.segment").eqNullSafe(F.col("after.segment"))))
+    return (moves.groupBy("quarter", F.col("before.segment").alias("from_segment"),
+                          F.col("after.segment").alias("to_segment"))
+            .agg(F.count(F.lit(1)).alias("accounts")))

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.text import normalize_segment
+from lapsewatch.functions.text import clean_name, normalize_segment
 from lapsewatch.functions.tiers import risk_tier
+from lapsewatch.operators.profile import churned
 from lapsewatch.params import ChurnParams, as_date
 
 MONEY = "decimal(38,2)"
@@ -100,3 +101,47 @@ def survival_curve(orders: DataFrame, accounts: DataFrame, params: ChurnParams =
         "c_mktsegment", "t_days", F.col("at_risk").cast("bigint"), F.col("events").cast("bigint"),
         F.when(zeros > 0, F.lit(0.0)).otherwise(F.exp(logs)).cast("double").alias("survival"),
     ).orderBy(F.asc_nulls_first("c_mktsegment"), "t_days")
+
+
+def buying_spells(orders: DataFrame, accounts: DataFrame, params: ChurnParams) -> DataFrame:
+    """Each account's order history up to the report date, split wherever it was
+    silent for more than ``churn_days``.
+
+    Orders are summed per account and day first, so an account's windows hold
+    at most one row per calendar day.
+    """
+    days = (orders.filter(F.col("o_custkey").isNotNull() & (F.col("o_orderdate") <= F.lit(params.as_of)))
+            .groupBy(F.col("o_custkey").alias("c_custkey"), "o_orderdate")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").alias("revenue"))
+            .join(accounts.select("c_custkey"), "c_custkey"))
+    by_day = Window.partitionBy("c_custkey").orderBy("o_orderdate")
+    gap = F.datediff("o_orderdate", F.lag("o_orderdate").over(by_day))
+    starts = F.when(gap <= params.churn_days, 0).otherwise(1)
+    spells = (days.withColumn("_starts", starts).withColumn("spell_no", F.sum("_starts").over(by_day).cast("int"))
+              .groupBy("c_custkey", "spell_no")
+              .agg(F.min("o_orderdate").alias("start_date"), F.max("o_orderdate").alias("end_date"),
+                   F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+    following = F.lead("start_date").over(Window.partitionBy("c_custkey").orderBy("spell_no"))
+    return (spells.withColumn("_next", following)
+            .withColumn("silent_days", F.datediff(F.coalesce("_next", F.lit(params.as_of)), "end_date").cast("bigint"))
+            .withColumn("outcome", F.when(F.col("_next").isNotNull(), "returned")
+                        .when(F.col("silent_days") > params.churn_days, "churned").otherwise("active"))
+            .drop("_next"))
+
+
+def false_churn_accounts(profile: DataFrame, params: ChurnParams) -> DataFrame:
+    """Churned accounts whose company still buys through another account.
+
+    Accounts of equal name (but for case and surrounding space) and nation are
+    one company; ``profile`` carries ``c_nationkey``.  The accounts still buying
+    are reduced to one row per company before the churned ones meet them.
+    """
+    named = profile.withColumn("_company", F.upper(clean_name("c_name"))).dropna(subset=["_company", "c_nationkey"])
+    company = ["_company", "c_nationkey"]
+    latest = F.struct("last_order_date", -F.col("c_custkey"))
+    buying = (named.filter(F.col("days_since_last_order") <= params.churn_days).groupBy(*company)
+              .agg(F.count(F.lit(1)).alias("active_accounts"), F.max_by("c_custkey", latest).alias("active_custkey"),
+                   F.max("last_order_date").alias("active_last_order_date")))
+    return churned(named, params).join(buying, company).select(
+        "c_custkey", "total_revenue", "days_since_last_order",
+        "active_accounts", "active_custkey", "active_last_order_date")

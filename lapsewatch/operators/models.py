@@ -12,13 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.text import normalize_segment
+from lapsewatch.operators.activity import order_gap_stats
+from lapsewatch.operators.profile import customer_profile
 from lapsewatch.params import as_date
 from lapsewatch.sources.locations import ensure_checkpoint_dir
 
@@ -26,6 +31,8 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("recency", "log_orders", "log_revenue", "tenure", "orders_90", "orders_180", "orders_365",
             "mean_gap", "log_last_year_revenue")
+# The periods, in days back from the forecast, whose revenue and orders it is based on.
+REVENUE_DAYS = (90, 180, 365, 730)
 
 
 def churn_features(accounts: DataFrame, orders: DataFrame, cutoff) -> DataFrame:
@@ -62,31 +69,119 @@ def churn_labels(orders: DataFrame, cutoff, horizon_days: int = 300) -> DataFram
             .select(F.col("o_custkey").alias("c_custkey")).distinct().withColumn("_active", F.lit(True)))
 
 
+def labelled_features(accounts: DataFrame, orders: DataFrame, cutoff, horizon_days: int) -> DataFrame:
+    """Features at the cutoff with ``label`` 1 for no order from then through the horizon."""
+    return (churn_features(accounts, orders, cutoff)
+            .join(churn_labels(orders, cutoff, horizon_days), "c_custkey", "left")
+            .withColumn("label", F.when(F.col("_active"), 0).otherwise(1).cast("int")).drop("_active"))
+
+
+def fit_churn_model(train: DataFrame) -> PipelineModel:
+    """Logistic regression on standardised features."""
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.001)]).fit(train)
+    fitted = model.stages[-1]
+    if fitted.summary.totalIterations >= fitted.getMaxIter():
+        raise RuntimeError(f"the churn model has not converged after {fitted.getMaxIter()} iterations")
+    return model
+
+
+def churn_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return model.transform(features).withColumn("churn_probability", vector_to_array("probability")[1].cast("double"))
+
+
 def churn_classifier(accounts: DataFrame, orders: DataFrame, cutoff="1998-01-01", horizon_days: int = 300,
                      holdout_mod: int = 5) -> DataFrame:
     """Probability that each buying account places no order in the horizon.
 
-    ``label`` is 1 for no order from the cutoff through the horizon.
     Accounts whose key is divisible by ``holdout_mod`` are held out: the
-    model (standardised features, logistic regression) learns from the others.
+    model learns from the others.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    labelled = (labelled_features(accounts, orders, cutoff, horizon_days)
+                .withColumn("holdout", F.pmod(F.col("c_custkey"), F.lit(holdout_mod)) == 0)
+                .checkpoint())  # one row per account; the fit, the scores and the check read it
+    model = fit_churn_model(labelled.filter(~F.col("holdout")))
+    return churn_probability(model, labelled).select("c_custkey", "label", "holdout", "churn_probability")
+
+
+def retention_offer_targets(accounts: DataFrame, orders: DataFrame, as_of, churn_days: int = 300,
+                            silence_ratio: float = 3.0, horizon_days: int = 300) -> DataFrame:
+    """Accounts to make an offer to, those with the most revenue to recover first.
+
+    Targets are churned, or silent for more than ``silence_ratio`` times their own
+    mean gap between order days.  The chance of no further order comes from a
+    model that learns how the last ``horizon_days`` up to the report date turned
+    out; nothing later is looked at.
+    """
+    as_of = as_date(as_of)
+    ensure_checkpoint_dir(orders.sparkSession)
+    seen = orders.filter(F.col("o_orderdate") <= F.lit(as_of))
+    model = fit_churn_model(labelled_features(
+        accounts, seen, as_of - dt.timedelta(days=horizon_days - 1), horizon_days).checkpoint())
+    scored = churn_probability(model, churn_features(accounts, seen, as_of + dt.timedelta(days=1)))
+    gaps = order_gap_stats(seen).select(F.col("o_custkey").alias("c_custkey"), "mean_gap_days")
+    silence = F.col("days_since_last_order")
+    reason = (F.when(silence > churn_days, "churned")
+              .when(silence > silence_ratio * F.col("mean_gap_days"), "early_warning"))
+    revenue = F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(38,2)")
+    targets = (customer_profile(accounts, seen, as_of).join(gaps, "c_custkey", "left").withColumn("reason", reason)
+               .filter("reason is not null").join(scored.select("c_custkey", "churn_probability"), "c_custkey")
+               .select("c_custkey", "reason", revenue.alias("lifetime_revenue"), "churn_probability",
+                       (F.col("churn_probability") * revenue.cast("double")).alias("expected_revenue")))
+    return numbered(targets, "target_rank", F.desc("expected_revenue"), F.asc("c_custkey")).select(
+        "target_rank", *targets.columns)
+
+
+def numbered(rows: DataFrame, name: str, *order) -> DataFrame:
+    """Number all rows from 1 in the given order, which must be total.
+
+    Rows are sorted into ranges, numbered within each, and moved on by the
+    number of rows in the ranges before, so no task sees all of them.
+    """
+    # Saved, as the bounds of the ranges are sampled and may differ from run to run.
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.groupBy("_range").count().select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(starts, "_range").withColumn(name, F.col("_before") + place).drop("_range", "_before")
+
+
+def revenue_features(accounts: DataFrame, orders: DataFrame, after) -> DataFrame:
+    """Per buying account, logarithms of its revenue and orders in periods up to ``after``."""
+    age = F.datediff(F.lit(after), F.col("o_orderdate"))
+    price = F.coalesce(F.col("o_totalprice"), F.lit(0)).cast("double")
+    columns = [F.log1p(F.greatest(F.sum(F.when(age < days, price).otherwise(0.0)), F.lit(0.0)) / 1000).alias(f"revenue_{days}")
+               for days in REVENUE_DAYS]
+    counts = [F.log1p(F.count(F.when(age < days, 1))).alias(f"orders_{days}") for days in REVENUE_DAYS]
+    return (orders.filter(F.col("o_custkey").isNotNull() & (age >= 0)).groupBy(F.col("o_custkey").alias("c_custkey"))
+            .agg(*columns, *counts, F.log1p(F.min(age)).alias("silence"))
+            .join(accounts.select("c_custkey", normalize_segment("c_mktsegment").alias("c_mktsegment")), "c_custkey"))
+
+
+def customer_revenue_forecast(accounts: DataFrame, orders: DataFrame, as_of, horizon_days: int = 90) -> DataFrame:
+    """What each buying account is expected to spend in the ``horizon_days`` after ``as_of``.
+
+    A Poisson regression, whose forecasts add up to the revenue it learned from,
+    learns from the last ``horizon_days`` up to ``as_of`` and the time before.
     """
-    feats = churn_features(accounts, orders, cutoff)
-    labelled = (feats.join(churn_labels(orders, cutoff, horizon_days), "c_custkey", "left")
-                .withColumn("label", F.when(F.col("_active"), 0).otherwise(1).cast("int"))
-                .withColumn("holdout", (F.pmod(F.col("c_custkey"), F.lit(holdout_mod)) == 0))
-                .drop("_active"))
+    as_of = as_date(as_of)
+    then = as_of - dt.timedelta(days=horizon_days)
     ensure_checkpoint_dir(orders.sparkSession)
-    labelled = labelled.checkpoint()  # one row per account; both fits, the scores and the check read it
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep").transform(labelled)
-    train = assembled.filter(~F.col("holdout"))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.001).fit(
-        scaler.transform(train).withColumn("label", F.col("label").cast("double")))
-    if model.summary.totalIterations >= model.getMaxIter():
-        raise RuntimeError(f"the churn model has not converged after {model.getMaxIter()} iterations")
-    scored = model.transform(scaler.transform(assembled))
-    return scored.select("c_custkey", "label", "holdout",
-                         vector_to_array("probability")[1].cast("double").alias("churn_probability"))
+    seen = orders.filter(F.col("o_orderdate") <= F.lit(as_of))
+    spent = (seen.filter(F.col("o_orderdate") > F.lit(then)).groupBy(F.col("o_custkey").alias("c_custkey"))
+             .agg((F.sum("o_totalprice").cast("double") / 1000).alias("_spent")))
+    train = (revenue_features(accounts, seen, then).join(spent, "c_custkey", "left")
+             .withColumn("label", F.greatest(F.coalesce("_spent", F.lit(0.0)), F.lit(0.0))).drop("_spent").checkpoint())
+    inputs = [c for c in train.columns if c not in ("c_custkey", "c_mktsegment", "label")]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        GeneralizedLinearRegression(family="poisson", link="log", labelCol="label", regParam=0.01, maxIter=100),
+    ]).fit(train)
+    return model.transform(revenue_features(accounts, seen, as_of)).select(
+        "c_custkey", "c_mktsegment", (F.col("prediction") * 1000).alias("expected_revenue"))
 
 
 def holdout_auc(scored: DataFrame) -> float:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import clean_name, normalize_segment
+from lapsewatch.sources.tables import save_by_validity
 
 ACCOUNT_COLUMNS = ("c_custkey", "c_name", "c_mktsegment", "c_nationkey", "c_acctbal", "c_created_at")
 
@@ -50,19 +51,7 @@ def classify_accounts(accounts: DataFrame, segment_ref: DataFrame) -> DataFrame:
                   .select(*ACCOUNT_COLUMNS, "valid", "reason"))
 
 
-def load_accounts(accounts: DataFrame, segment_ref: DataFrame, clean_path: str,
-                  quarantine_path: str) -> DataFrame:
-    """Write valid accounts to ``clean_path`` and the rest, with their reason,
-    to ``quarantine_path``; return both read back as one table."""
-    spark = accounts.sparkSession
-    classified = classify_accounts(accounts, segment_ref).persist()
-    try:
-        classified.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-        classified.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    clean = (spark.read.parquet(clean_path)
-             .withColumn("valid", F.lit(True))
-             .withColumn("reason", F.lit(None).cast("string")))
-    bad = spark.read.parquet(quarantine_path).withColumn("valid", F.lit(False))
-    return clean.unionByName(bad).select(*ACCOUNT_COLUMNS, "valid", "reason")
+def load_accounts(accounts: DataFrame, segment_ref: DataFrame, path: str) -> DataFrame:
+    """Save standardised accounts under ``path``, valid ones apart from the
+    quarantined ones with their reason, and return both read back."""
+    return save_by_validity(classify_accounts(accounts, segment_ref), path)

@@ -1,19 +1,11 @@
 """Load raw orders batch by batch into a current-order table.
 
-The target table lives under ``<root>/orders`` as Parquet partitioned by a
-hash bucket of ``o_orderkey``.  A merge step takes the next load batches in
-increasing ``batch_no``, keeps each key's latest version among them, reads
-only the target buckets those keys fall in, keeps the latest version per key
-again, and overwrites just those buckets (dynamic partition overwrite).
-Merging several consecutive batches in one step gives the same table as
-merging them one at a time, because "latest ``ingested_at`` wins" does not
-depend on grouping; ``batches_per_step`` trades step count for step size.  The bucket count is
-fixed when the table is created and recorded beside it.
-
-After a step's data is written, a record of its last batch is added under
-``<root>/_commits``; a restart resumes after the last recorded batch.  A step
-stopped between its data write and its record is replayed on restart, which
-leaves the table unchanged because replaying a merge is idempotent.
+A step takes the next load batches in increasing ``batch_no``, keeps each
+key's latest version among them and adds those rows to the table together with
+the number of its last batch.  The table shows the latest version of each key,
+whichever step brought it, so loading several batches in one step gives the
+same table as loading them one at a time; ``batches_per_step`` trades step
+count for step size.  A restart goes on after the last recorded batch.
 """
 
 from __future__ import annotations
@@ -21,113 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.locations import ensure_checkpoint_dir
 from lapsewatch.sources.orders import ORDER_COLUMNS, current_orders
+from lapsewatch.sources.stored import StoredTable
 
-# Bucket count used when the session's shuffle partition count is not a number.
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("o_orderkey"), F.lit(n)).cast("int")
-
-
-def read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def table_buckets(spark: SparkSession, root: str, requested: int | None = None) -> int:
-    """The bucket count of the bucketed tables under ``root``.
-
-    It is fixed when the tables are created (``requested``, else the
-    session's shuffle partition count, which is sized to the cluster's data)
-    and recorded under ``<root>/_layout``; later runs read it back, so keys
-    always hash to the same buckets.
-    """
-    path = f"{root.rstrip('/')}/_layout"
-    existing = read_or_none(spark, path)
-    if existing is not None:
-        return int(existing.first()["buckets"])
-    if requested is None:
-        conf = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-        requested = int(conf) if str(conf).isdigit() else DEFAULT_BUCKETS
-    spark.createDataFrame([(int(requested),)], "buckets int").coalesce(1).write.mode("overwrite").parquet(path)
-    return int(requested)
-
-
-def last_committed_batch(spark: SparkSession, root: str):
-    commits = read_or_none(spark, f"{root.rstrip('/')}/_commits")
-    if commits is None:
-        return None
-    return commits.agg(F.max("last_batch")).first()[0]
-
-
-def read_target(spark: SparkSession, root: str) -> DataFrame:
-    """The current-order table (without the bucket column)."""
-    df = read_or_none(spark, f"{root.rstrip('/')}/orders")
-    if df is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(ORDER_COLUMNS, ("bigint", "bigint", "string", "decimal(15,2)", "date",
-                                                        "timestamp_ntz", "int"))))
-    return df.select(*ORDER_COLUMNS)
+ORDER_SCHEMA = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(15,2), "
+                "o_orderdate date, ingested_at timestamp_ntz, batch_no int")
 
 
-def merge_latest(incoming: DataFrame, path: str, buckets: int) -> None:
-    """Merge current order rows into the bucketed table at ``path``, the row
-    with the later ``ingested_at`` winning per key.  Only the buckets the
-    incoming keys fall in are read and rewritten.  Merging the same rows again
-    changes nothing."""
-    spark = incoming.sparkSession
-    incoming = current_orders(incoming.select(*ORDER_COLUMNS)).withColumn("bucket", _bucket(buckets))
-    existing = read_or_none(spark, path)
-    if existing is None:
-        merged = incoming
-    else:
-        # At most ``buckets`` values: read only those partitions of the table.
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        stored = existing.filter(F.col("bucket").isin(touched))
-        merged = current_orders(stored.select(*ORDER_COLUMNS, "bucket").unionByName(incoming)
-                                .drop("bucket")).withColumn("bucket", _bucket(buckets))
-        # The merged rows are read from the table about to be overwritten, so
-        # they are materialised first (cutting the lineage to the old files).
-        merged = merged.checkpoint()
-    (merged.select(*ORDER_COLUMNS, "bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def order_table(spark: SparkSession, root: str, buckets: int | None = None) -> StoredTable:
+    """The current-order table under ``root``: per order key, the row with the latest ``ingested_at``."""
+    return StoredTable(spark, f"{root.rstrip('/')}/orders", ORDER_SCHEMA, "o_orderkey", current_orders, buckets)
 
 
-def merge_step(order_headers: DataFrame, root: str, first_batch: int, last_batch: int, buckets: int) -> None:
-    """Merge batches ``first_batch..last_batch`` into the target and record them."""
-    spark = order_headers.sparkSession
-    root = root.rstrip("/")
-    rows = order_headers.filter(F.col("batch_no").between(first_batch, last_batch))
-    merge_latest(rows, f"{root}/orders", buckets)
-    (spark.createDataFrame([(first_batch, last_batch)], "first_batch int, last_batch int")
-        .withColumn("committed_at", F.current_timestamp())
-        .write.mode("append").parquet(f"{root}/_commits"))
+def last_committed_batch(spark: SparkSession, root: str) -> int | None:
+    return order_table(spark, root).last_step
 
 
 def incremental_order_load(order_headers: DataFrame, root: str, batches_per_step: int = 128,
                            max_steps: int | None = None, buckets: int | None = None) -> DataFrame:
-    """Merge every batch after the last committed one into the target under
-    ``root`` and return the target.  ``max_steps`` stops early (a later call
+    """Load every batch after the last recorded one into the table under
+    ``root`` and return the table.  ``max_steps`` stops early (a later call
     resumes where this one stopped)."""
-    spark = order_headers.sparkSession
-    ensure_checkpoint_dir(spark)
-    buckets = table_buckets(spark, root, buckets)
-    done = last_committed_batch(spark, root)
+    table = order_table(order_headers.sparkSession, root, buckets)
+    done = table.last_step
     pending = order_headers.select("batch_no").distinct()
     if done is not None:
         pending = pending.filter(F.col("batch_no") > done)
     # Batch numbers are a short list of load runs; the driver only orders them.
     todo = sorted(r[0] for r in pending.collect() if r[0] is not None)
     steps = [todo[i:i + batches_per_step] for i in range(0, len(todo), batches_per_step)]
-    for n, step in enumerate(steps):
-        if max_steps is not None and n >= max_steps:
-            break
-        merge_step(order_headers, root, step[0], step[-1], buckets)
-    return read_target(spark, root)
+    for step in steps[:max_steps]:
+        rows = order_headers.filter(F.col("batch_no").between(step[0], step[-1]))
+        table.add(current_orders(rows.select(*ORDER_COLUMNS)), step[-1])
+    return table.read()

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.tables import save_by_validity
+
 ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice",
                  "o_orderdate", "ingested_at", "batch_no")
 # The order columns the customer profile and churn summaries use.
@@ -72,24 +74,7 @@ def classify_orders(order_headers: DataFrame, accounts: DataFrame) -> DataFrame:
                   .select(*ORDER_COLUMNS, "versions", "valid", "reason"))
 
 
-def load_orders(order_headers: DataFrame, accounts: DataFrame, clean_path: str,
-                quarantine_path: str) -> DataFrame:
-    """Write valid current orders to ``clean_path`` and the rest, with their
-    reason, to ``quarantine_path``; return both read back as one table.
-
-    The classified rows are computed once (persisted for the two writes) and
-    the result is read from storage, so later steps do not recompute the
-    deduplication.
-    """
-    spark = order_headers.sparkSession
-    classified = classify_orders(order_headers, accounts).persist()
-    try:
-        classified.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-        classified.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    clean = (spark.read.parquet(clean_path)
-             .withColumn("valid", F.lit(True))
-             .withColumn("reason", F.lit(None).cast("string")))
-    bad = spark.read.parquet(quarantine_path).withColumn("valid", F.lit(False))
-    return clean.unionByName(bad).select(*ORDER_COLUMNS, "versions", "valid", "reason")
+def load_orders(order_headers: DataFrame, accounts: DataFrame, path: str) -> DataFrame:
+    """Save the current orders under ``path``, valid ones apart from the
+    quarantined ones with their reason, and return both read back."""
+    return save_by_validity(classify_orders(order_headers, accounts), path)

@@ -1,0 +1,110 @@
+"""Tables that grow step by step and survive a stop at any point.
+
+The rows of a step are written to a folder of their own, a *part*.  A record
+then names all parts that make up the table and the step it has reached.
+Readers use the last record only, so a write that stops half way leaves at
+most a part that nobody reads, and the step is simply done again.  Nothing is
+ever overwritten or deleted; parts that the last record no longer names can be
+removed by the storage's own retention rules.
+
+A step costs what its own rows cost: it adds a part and leaves the others
+alone.  Once there are more than ``merge_after`` parts, they are combined into
+a single new one.  A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Bucket count used when the session's shuffle partition count is not a number.
+DEFAULT_BUCKETS = 64
+RECORD = "version bigint, step bigint, buckets int, parts array<string>"
+
+
+class StoredTable:
+    """A table under ``path`` with the columns of ``schema`` (DDL text).
+
+    ``combine`` reduces the rows of several parts to those the table stands
+    for.  Rows are bucketed by a hash of ``key``, so the stored rows of a few
+    keys are found without reading the whole table.  The bucket count is fixed
+    by the first step: ``buckets``, else the session's shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str,
+                 combine: Callable[[DataFrame], DataFrame], buckets: int | None = None, merge_after: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.combine = combine
+        self.merge_after = merge_after
+        last = self._last()
+        if last is None and buckets is None:
+            conf = str(spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = int(conf) if conf.isdigit() else DEFAULT_BUCKETS
+        self.buckets = last["buckets"] if last else buckets
+
+    def _last(self):
+        """The last record, or None for a table without any."""
+        try:
+            records = self.spark.read.schema(RECORD).parquet(f"{self.path}/records")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+        return records.orderBy(F.desc("version")).first()
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    @property
+    def last_step(self) -> int | None:
+        last = self._last()
+        return last["step"] if last else None
+
+    def save(self, rows: DataFrame) -> str:
+        """Write rows to a new part, which belongs to the table only once it is committed."""
+        part = uuid.uuid4().hex
+        (rows.withColumn("bucket", self._bucket()).repartition("bucket")
+            .write.partitionBy("bucket").parquet(f"{self.path}/parts/part={part}"))
+        return part
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], f"{self.schema}, bucket int")
+        return (self.spark.read.schema(f"{self.schema}, part string, bucket int")
+                .option("basePath", f"{self.path}/parts")
+                .parquet(*[f"{self.path}/parts/part={p}" for p in parts]).drop("part"))
+
+    def commit(self, part: str, step: int) -> None:
+        """Make a saved part belong to the table, which has then reached ``step``."""
+        last = self._last()
+        parts = [*(last["parts"] if last else []), part]
+        if len(parts) > self.merge_after:
+            parts = [self.save(self.combine(self.read_parts(parts).drop("bucket")))]
+        version = last["version"] + 1 if last else 0
+        (self.spark.createDataFrame([(version, step, self.buckets, parts)], RECORD).coalesce(1)
+            .write.mode("append").parquet(f"{self.path}/records"))
+
+    def add(self, rows: DataFrame, step: int) -> None:
+        """Add the rows of a step, unless the table has reached that step already."""
+        last = self.last_step
+        if last is None or step > last:
+            self.commit(self.save(rows), step)
+
+    def read(self) -> DataFrame:
+        """The table as of its last committed step."""
+        last = self._last()
+        return self.combine(self.read_parts(last["parts"] if last else []).drop("bucket"))
+
+    def read_like(self, part: str) -> DataFrame:
+        """The rows of the table in the buckets that a saved part has rows in."""
+        last = self._last()
+        # At most ``buckets`` numbers, which prune the folders to read.
+        touched = [r[0] for r in self.read_parts([part]).select("bucket").distinct().collect()]
+        stored = self.read_parts(last["parts"] if last else [])
+        return self.combine(stored.filter(F.col("bucket").isin(touched)).drop("bucket"))

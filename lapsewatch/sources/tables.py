@@ -50,6 +50,13 @@ def read_table(spark: SparkSession, base: str, name: str, required=None) -> Data
     return conform(spark.read.parquet(table_path(base, name)), name, required)
 
 
+def save_by_validity(checked: DataFrame, path: str) -> DataFrame:
+    """Save checked rows in one write, the valid ones under ``valid=true`` and the
+    quarantined ones under ``valid=false``, and return both read back."""
+    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
 class Tables:
     """The input tables of one data set, read lazily from a base path."""
 

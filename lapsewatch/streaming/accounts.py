@@ -1,13 +1,11 @@
 """Apply the account change feed to the account table as changes arrive.
 
-The account table is stored bucketed by ``c_custkey`` with the stamp
-(``last_changed_at``, ``last_change_id``) of the change that set each row
-and a ``deleted`` flag: a delete leaves a tombstone, so a change that arrives
-late with an older stamp cannot bring the account back.  Each micro-batch
-keeps the latest change per key, then for the touched buckets the row with
-the later stamp wins (snapshot rows carry no stamp, so any change beats
-them).  A re-sent or replayed change never wins against itself, so replays
-change nothing.
+Each row of the account table carries the stamp (``last_changed_at``,
+``last_change_id``) of the change that set it and a ``deleted`` flag: a delete
+leaves a tombstone, so a change that arrives late with an older stamp cannot
+bring the account back.  Each micro-batch adds the latest change per key, and
+the table shows the row with the latest stamp (snapshot rows carry no stamp, so
+any change beats them).  Changes sent again therefore change nothing.
 """
 
 from __future__ import annotations
@@ -16,63 +14,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.changes import UPSERT_COLUMNS, VALUE_COLUMNS, last_changes
-from lapsewatch.sources.incremental import read_or_none, table_buckets
-from lapsewatch.sources.locations import ensure_checkpoint_dir
+from lapsewatch.sources.stored import StoredTable
 from lapsewatch.streaming.common import run_to_end
 
+SCHEMA = ("c_custkey bigint, c_name string, c_mktsegment string, c_nationkey int, c_acctbal decimal(12,2), "
+          "last_change_id bigint, last_changed_at timestamp_ntz, deleted boolean")
 
-def _bucket(n):
-    return F.pmod(F.xxhash64("c_custkey"), F.lit(n)).cast("int")
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per account, the row with the latest stamp; rows without one come first."""
+    stamp = F.struct(F.coalesce(F.col("last_changed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+                     F.coalesce(F.col("last_change_id"), F.lit(-(2 ** 62))))
+    cols = [c for c in rows.columns if c != "c_custkey"]
+    return (rows.groupBy("c_custkey").agg(F.max_by(F.struct(*cols), stamp).alias("v"))
+            .select("c_custkey", "v.*"))
 
 
 class AccountTable:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/accounts"
-        self.buckets = table_buckets(spark, root, buckets)
+        self.table = StoredTable(spark, f"{root.rstrip('/')}/accounts", SCHEMA, "c_custkey", latest_rows, buckets)
 
     def initialise(self, accounts: DataFrame) -> None:
         """Seed the table with the snapshot unless it already exists."""
-        if read_or_none(self.spark, self.path) is not None:
-            return
-        (accounts.select("c_custkey", *VALUE_COLUMNS,
-                         F.lit(None).cast("bigint").alias("last_change_id"),
-                         F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-                         F.lit(False).alias("deleted"))
-            .withColumn("bucket", _bucket(self.buckets))
-            .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
-
-    def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        self.merge(batch)
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a set of changes: per key the change with the later stamp wins."""
-        incoming = (last_changes(changes)
-                    .withColumn("deleted", F.col("op") == "D").drop("op")
-                    .withColumn("bucket", _bucket(self.buckets)))
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        stored = self.spark.read.parquet(self.path).filter(F.col("bucket").isin(touched))
-        both = stored.unionByName(incoming.select(*stored.columns))
-        stamp = F.struct(F.coalesce(F.col("last_changed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
-                         F.coalesce(F.col("last_change_id"), F.lit(-(2 ** 62))))
-        cols = [c for c in stored.columns if c not in ("c_custkey", "bucket")]
-        merged = (both.groupBy("c_custkey", "bucket")
-                  .agg(F.max_by(F.struct(*cols), stamp).alias("v"))
-                  .select("c_custkey", *[F.col(f"v.{c}").alias(c) for c in cols], "bucket"))
-        (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.path))
+        self.table.add(accounts.select(
+            "c_custkey", *VALUE_COLUMNS,
+            F.lit(None).cast("bigint").alias("last_change_id"),
+            F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+            F.lit(False).alias("deleted")), step=-1)
+
+    def merge(self, changes: DataFrame, step: int | None = None) -> None:
+        """Apply a set of changes as ``step`` (else as the next one)."""
+        if step is None:
+            step = self.table.last_step + 1
+        self.table.add(last_changes(changes).withColumn("deleted", F.col("op") == "D").drop("op"), step)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).filter(~F.col("deleted")).select(*UPSERT_COLUMNS)
+        return self.table.read().filter(~F.col("deleted")).select(*UPSERT_COLUMNS)
 
 
 def streaming_account_upsert(accounts: DataFrame, changes_stream: DataFrame, root: str,
                              stop_after_batches: int | None = None, buckets: int | None = None) -> DataFrame:
     """Run the change feed stream to the end of the available input and return
     the account table."""
-    spark = accounts.sparkSession
-    ensure_checkpoint_dir(spark)
-    table = AccountTable(spark, root, buckets)
+    table = AccountTable(accounts.sparkSession, root, buckets)
     table.initialise(accounts)
-    run_to_end(changes_stream, table.handle, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
+    run_to_end(changes_stream, table.merge, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
     return table.current()

@@ -2,10 +2,8 @@
 
 Each job reads its feed with ``readStream`` and handles every micro-batch in
 ``foreachBatch``.  Spark's checkpoint records which input files are done;
-the handlers make replays of a micro-batch (after a stop between writing and
-checkpointing) harmless: merges keep the latest version per key, derived
-changes are saved once per micro-batch id and state rows carry the id of the
-micro-batch that last changed them.
+the tables that the handlers write record the last micro-batch they hold, so a
+micro-batch repeated after a stop is not added twice.
 """
 
 from __future__ import annotations
@@ -30,14 +28,6 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Spark write (its ``_SUCCESS`` marker) exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
-
-
 def run_to_end(stream: DataFrame, handler, checkpoint: str, stop_after_batches: int | None = None) -> None:
     """Process everything available now through ``handler`` and stop.
 

@@ -1,20 +1,17 @@
 """Streaming jobs over the raw order feed.
 
-Every micro-batch is reduced to the latest version of each order key it
-holds.  Against the stored current-order table this gives the micro-batch's
-*changes of contribution*: for an order that is new, ``+1`` of its values;
-for an order replaced by a later version, ``-1`` of the stored version and
-``+1`` of the new one; a repeat or an older version gives nothing.  These
-deltas are saved once per micro-batch id (before the order table is
-merged), so a replayed micro-batch reuses them instead of recomputing them
-against an already merged table.  Deltas then update small state tables:
-
-- daily totals (one row per order day), and
-- per-customer state (order count, exact revenue and a map of order days
-  to order counts, so the last order day stays known when an order moves),
-
-whose rows carry the id of the micro-batch that last changed them, so a
-replayed micro-batch is applied at most once.
+Every micro-batch is reduced to the latest version of each order key it holds
+and added to the current-order table.  Where totals are kept, the micro-batch
+is first compared with the stored versions of the same orders: a new order
+counts ``+1`` with its values; an order replaced by a later version counts
+``-1`` with the old values and ``+1`` with the new ones; a repeat or an older
+version counts nothing.  Summed per customer and order day, these changes are
+added to a table of totals from which the daily totals and the customers'
+profiles are read.
+
+Both tables record the micro-batch they have reached, the totals before the
+orders.  A micro-batch repeated after a stop is thus counted once, wherever the
+stop fell.
 """
 
 from __future__ import annotations
@@ -22,191 +19,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.profile import churned
-from lapsewatch.operators.segments import segment_churn_summary
 from lapsewatch.functions.dates import days_between
 from lapsewatch.functions.text import normalize_segment
+from lapsewatch.operators.profile import churned
+from lapsewatch.operators.segments import segment_churn_summary
 from lapsewatch.params import ChurnParams
-from lapsewatch.sources.incremental import merge_latest, read_or_none, table_buckets
-from lapsewatch.sources.orders import ORDER_COLUMNS, current_orders
-from lapsewatch.sources.locations import ensure_checkpoint_dir
-from lapsewatch.streaming.common import path_exists, run_to_end
+from lapsewatch.sources.incremental import order_table
+from lapsewatch.sources.orders import current_orders
+from lapsewatch.sources.stored import StoredTable
+from lapsewatch.streaming.common import run_to_end
 
 MONEY = "decimal(38,2)"
+TOTALS_SCHEMA = "o_custkey bigint, o_orderdate date, orders bigint, priced bigint, revenue decimal(38,2)"
 
 
-def contribution_deltas(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """+1 / -1 contributions of the latest versions in ``incoming`` against
-    the stored current orders."""
-    new = incoming.select(*ORDER_COLUMNS)
-    if stored is None:
-        return new.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", F.lit(1).alias("sign"))
-    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in ORDER_COLUMNS])
-    j = new.join(old, new["o_orderkey"] == old["_old_o_orderkey"], "left")
-    newer = F.col("_old_o_orderkey").isNull() | (F.col("ingested_at") > F.col("_old_ingested_at"))
-    changed = j.filter(newer)
-    plus = F.struct(F.col("o_orderkey"), F.col("o_custkey"), F.col("o_orderdate"), F.col("o_totalprice"),
-                    F.lit(1).alias("sign"))
-    minus = F.when(F.col("_old_o_orderkey").isNotNull(), F.struct(
-        F.col("_old_o_orderkey").alias("o_orderkey"), F.col("_old_o_custkey").alias("o_custkey"),
-        F.col("_old_o_orderdate").alias("o_orderdate"), F.col("_old_o_totalprice").alias("o_totalprice"),
-        F.lit(-1).alias("sign")))
-    return changed.select(F.explode(F.array_compact(F.array(plus, minus))).alias("d")).select("d.*")
+def _sums() -> list:
+    return [F.sum("orders").cast("bigint").alias("orders"), F.sum("priced").cast("bigint").alias("priced"),
+            F.sum("revenue").cast(MONEY).alias("revenue")]
 
 
-class OrderFeed:
-    """State of the order feed under ``root``: current orders and the
-    optional daily totals and per-customer state."""
+def customer_days(rows: DataFrame) -> DataFrame:
+    """Orders, priced orders and revenue per customer and order day."""
+    return rows.groupBy("o_custkey", "o_orderdate").agg(*_sums()).filter("orders <> 0 or priced <> 0 or revenue <> 0")
+
 
-    def __init__(self, spark: SparkSession, root: str, daily: bool = False, customers: bool = False,
-                 buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.daily = daily
-        self.customers = customers
-        self.buckets = table_buckets(spark, self.root, buckets)
+def order_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``incoming`` versions change in the totals, given the ``stored`` current orders."""
+    def counted(prefix, sign):
+        price = F.col(f"{prefix}.o_totalprice")
+        return F.struct(F.col(f"{prefix}.o_custkey").alias("o_custkey"),
+                        F.col(f"{prefix}.o_orderdate").alias("o_orderdate"),
+                        F.lit(sign).cast("bigint").alias("orders"),
+                        F.when(price.isNull(), 0).otherwise(sign).cast("bigint").alias("priced"),
+                        (F.coalesce(price, F.lit(0)) * sign).cast(MONEY).alias("revenue"))
+    known = F.col("old.o_orderkey").isNotNull()
+    return (incoming.alias("new").join(stored.alias("old"), F.col("new.o_orderkey") == F.col("old.o_orderkey"), "left")
+            .filter(~known | (F.col("new.ingested_at") > F.col("old.ingested_at")))
+            .select(F.explode(F.array_compact(F.array(counted("new", 1), F.when(known, counted("old", -1))))).alias("c"))
+            .select("c.*"))
 
-    @property
-    def orders_path(self):
-        return f"{self.root}/orders"
+
+class OrderFeed:
+    """The tables of the order feed under ``root``: current orders and, with ``totals``, the totals."""
+
+    def __init__(self, spark: SparkSession, root: str, totals: bool = False, buckets: int | None = None):
+        root = root.rstrip("/")
+        self.orders = order_table(spark, root, buckets)
+        self.totals = StoredTable(spark, f"{root}/totals", TOTALS_SCHEMA, "o_custkey", customer_days,
+                                  buckets) if totals else None
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        incoming = current_orders(batch).persist()
-        try:
-            delta_path = f"{self.root}/deltas/epoch={epoch_id}"
-            if not path_exists(spark, delta_path):
-                stored = read_or_none(spark, self.orders_path)
-                if stored is not None:
-                    keys = incoming.select("o_orderkey")
-                    stored = stored.join(keys, "o_orderkey", "left_semi")
-                contribution_deltas(incoming, stored).write.mode("overwrite").parquet(delta_path)
-            deltas = spark.read.parquet(delta_path)
-            merge_latest(incoming, self.orders_path, self.buckets)
-            if self.daily:
-                self._apply_daily(deltas, epoch_id)
-            if self.customers:
-                self._apply_customers(deltas, epoch_id)
-        finally:
-            incoming.unpersist()
-
-    # -- daily totals ------------------------------------------------------------
-    def _apply_daily(self, deltas: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        price = F.col("o_totalprice")
-        d = (deltas.filter(F.col("o_orderdate").isNotNull()).groupBy("o_orderdate")
-             .agg(F.sum("sign").alias("d_orders"),
-                  F.sum(F.when(price.isNotNull(), price * F.col("sign"))).cast(MONEY).alias("d_rev"),
-                  F.sum(F.when(price.isNotNull(), F.col("sign"))).alias("d_priced")))
-        path = f"{self.root}/daily"
-        stored = read_or_none(spark, path)
-        if stored is None:
-            stored = spark.createDataFrame([], "o_orderdate date, orders bigint, rev decimal(38,2), priced bigint, epoch bigint")
-        j = stored.join(d, "o_orderdate", "full")
-        fresh = F.col("d_orders").isNotNull() & (F.coalesce(F.col("epoch"), F.lit(-1)) != epoch_id)
-        zero = F.lit(0).cast(MONEY)
-
-        def add(a, b, z):
-            return F.when(fresh, F.coalesce(F.col(a), z) + F.coalesce(F.col(b), z)).otherwise(F.col(a))
-        out = j.select(
-            "o_orderdate",
-            add("orders", "d_orders", F.lit(0)).cast("bigint").alias("orders"),
-            add("rev", "d_rev", zero).cast(MONEY).alias("rev"),
-            add("priced", "d_priced", F.lit(0)).cast("bigint").alias("priced"),
-            F.when(fresh, F.lit(epoch_id)).otherwise(F.col("epoch")).cast("bigint").alias("epoch"))
-        out.checkpoint().write.mode("overwrite").parquet(path)
+        last = self.orders.last_step
+        if last is not None and last >= epoch_id:
+            return
+        part = self.orders.save(current_orders(batch))
+        if self.totals:
+            changes = order_changes(self.orders.read_parts([part]), self.orders.read_like(part))
+            self.totals.add(customer_days(changes), epoch_id)
+        self.orders.commit(part, epoch_id)
+
+    def current_orders(self) -> DataFrame:
+        return self.orders.read()
 
     def daily_totals(self) -> DataFrame:
         """Orders and revenue per order day over the current orders."""
-        df = read_or_none(self.spark, f"{self.root}/daily")
-        if df is None:
-            return self.spark.createDataFrame([], "o_orderdate date, orders bigint, revenue decimal(38,2)")
-        return df.filter(F.col("orders") > 0).select(
-            "o_orderdate", "orders", F.when(F.col("priced") > 0, F.col("rev")).cast(MONEY).alias("revenue"))
-
-    # -- per-customer state ---------------------------------------------------------
-    def _apply_customers(self, deltas: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        price = F.col("o_totalprice")
-        rows = deltas.filter(F.col("o_custkey").isNotNull())
-        per_day = (rows.filter(F.col("o_orderdate").isNotNull()).groupBy("o_custkey", "o_orderdate")
-                   .agg(F.sum("sign").alias("n")).filter(F.col("n") != 0))
-        day_maps = per_day.groupBy("o_custkey").agg(
-            F.map_from_entries(F.collect_list(F.struct("o_orderdate", "n"))).alias("d_days"))
-        d = (rows.groupBy("o_custkey")
-             .agg(F.sum("sign").alias("d_n"),
-                  F.sum(F.when(price.isNotNull(), price * F.col("sign"))).cast(MONEY).alias("d_rev"),
-                  F.sum(F.when(price.isNotNull(), F.col("sign"))).alias("d_priced"))
-             .join(day_maps, "o_custkey", "left")
-             .withColumn("bucket", F.pmod(F.xxhash64("o_custkey"), F.lit(self.buckets)).cast("int")))
-        path = f"{self.root}/customers"
-        stored = read_or_none(spark, path)
-        touched = [r[0] for r in d.select("bucket").distinct().collect()]
-        if stored is None:
-            stored = spark.createDataFrame(
-                [], "o_custkey bigint, n bigint, rev decimal(38,2), priced bigint, days map<date,bigint>, "
-                    "epoch bigint, bucket int")
-        else:
-            stored = stored.filter(F.col("bucket").isin(touched))
-        j = stored.join(d.drop("bucket"), "o_custkey", "full").withColumn(
-            "bucket", F.pmod(F.xxhash64("o_custkey"), F.lit(self.buckets)).cast("int"))
-        fresh = F.col("d_n").isNotNull() & (F.coalesce(F.col("epoch"), F.lit(-1)) != epoch_id)
-        zero = F.lit(0).cast(MONEY)
-        empty_map = F.create_map().cast("map<date,bigint>")
-        merged_days = F.map_filter(
-            F.map_zip_with(F.coalesce(F.col("days"), empty_map), F.coalesce(F.col("d_days"), empty_map),
-                           lambda k, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
-            lambda k, v: v != 0)
-        out = j.select(
-            "o_custkey",
-            F.when(fresh, F.coalesce(F.col("n"), F.lit(0)) + F.col("d_n")).otherwise(F.col("n")).cast("bigint").alias("n"),
-            F.when(fresh, F.coalesce(F.col("rev"), zero) + F.coalesce(F.col("d_rev"), zero)).otherwise(F.col("rev"))
-            .cast(MONEY).alias("rev"),
-            F.when(fresh, F.coalesce(F.col("priced"), F.lit(0)) + F.coalesce(F.col("d_priced"), F.lit(0)))
-            .otherwise(F.col("priced")).cast("bigint").alias("priced"),
-            F.when(fresh, merged_days).otherwise(F.col("days")).alias("days"),
-            F.when(fresh, F.lit(epoch_id)).otherwise(F.col("epoch")).cast("bigint").alias("epoch"),
-            "bucket")
-        (out.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(path))
+        return (self.totals.read().filter("o_orderdate is not null").groupBy("o_orderdate").agg(*_sums())
+                .filter("orders > 0")
+                .select("o_orderdate", "orders", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")))
 
     def customer_profile(self, accounts: DataFrame, as_of) -> DataFrame:
-        """The customer profile from the per-customer state."""
-        state = read_or_none(self.spark, f"{self.root}/customers")
+        """The customer profile from the totals."""
+        live = (self.totals.read().filter("o_custkey is not null").groupBy("o_custkey")
+                .agg(*_sums(), F.min("o_orderdate").alias("first_order_date"),
+                     F.max("o_orderdate").alias("last_order_date")))
         acc = accounts.select("c_custkey", "c_name", normalize_segment("c_mktsegment").alias("c_mktsegment"))
-        if state is None:
-            state = self.spark.createDataFrame([], "o_custkey bigint, n bigint, rev decimal(38,2), priced bigint, "
-                                                   "days map<date,bigint>")
-        live = state.filter(F.col("n") > 0).select(
-            "o_custkey", "n", F.when(F.col("priced") > 0, F.col("rev")).cast(MONEY).alias("rev"),
-            F.array_min(F.map_keys("days")).alias("first_order_date"),
-            F.array_max(F.map_keys("days")).alias("last_order_date"))
-        j = acc.join(live, acc["c_custkey"] == live["o_custkey"], "left")
-        return j.select(
+        return acc.join(live, acc["c_custkey"] == live["o_custkey"], "left").select(
             "c_custkey", "c_name", "c_mktsegment",
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("total_orders"),
-            F.col("rev").alias("total_revenue"), "first_order_date", "last_order_date",
+            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+            F.when(F.col("priced") > 0, F.col("revenue")).alias("total_revenue"),
+            "first_order_date", "last_order_date",
             days_between(F.col("last_order_date"), F.lit(as_of)).alias("days_since_last_order"))
 
-    def current_orders(self) -> DataFrame:
-        df = read_or_none(self.spark, self.orders_path)
-        if df is None:
-            return self.spark.createDataFrame([], "o_orderkey bigint, o_custkey bigint, o_orderstatus string, "
-                                                  "o_totalprice decimal(15,2), o_orderdate date, "
-                                                  "ingested_at timestamp_ntz, batch_no int")
-        return df.select(*ORDER_COLUMNS)
-
 
-def run_order_feed(stream: DataFrame, root: str, daily: bool = False, customers: bool = False,
-                   stop_after_batches: int | None = None, buckets: int | None = None) -> OrderFeed:
+def run_order_feed(stream: DataFrame, root: str, totals: bool = False, stop_after_batches: int | None = None,
+                   buckets: int | None = None) -> OrderFeed:
     """Run the order feed stream to the end of the available input."""
-    spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    feed = OrderFeed(spark, root, daily=daily, customers=customers, buckets=buckets)
-    run_to_end(stream, feed.handle, f"{feed.root}/_checkpoint", stop_after_batches)
+    feed = OrderFeed(stream.sparkSession, root, totals=totals, buckets=buckets)
+    run_to_end(stream, feed.handle, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
     return feed
 
 
 def streaming_churn_summary(feed: OrderFeed, accounts: DataFrame, params: ChurnParams) -> DataFrame:
-    """The segment churn summary from the per-customer state of the feed."""
+    """The segment churn summary from the totals of the feed."""
     return segment_churn_summary(churned(feed.customer_profile(accounts, params.as_of), params), params)

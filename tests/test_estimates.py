@@ -46,7 +46,7 @@ def test_heavy_hitters_match_exact_shares(spark, sf001):
 
 def test_full_sample_gives_exact_rates(spark, sf001):
     t = Tables(spark, sf001)
-    full = approx.sampled_churn_rate(t.accounts, jobs._current(spark, sf001), jobs._params(), fraction=1.0)
+    full = approx.sampled_churn_rate(t.accounts, t.order_headers, jobs._params(), fraction=1.0)
     exact = {r["c_mktsegment"]: r for r in jobs.churn_rate_by_segment(spark, sf001).collect()}
     for r in full.collect():
         e = exact[r["c_mktsegment"]]

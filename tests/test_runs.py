@@ -101,3 +101,41 @@ def test_account_merge_applies_each_change_once(spark, sf0001):
     table.merge(t.account_changes)
     assert same_rows(rows_of_spark(table.current()), once)
     assert same_rows(once, rows_of_spark(upsert_accounts(t.accounts, t.account_changes)))
+
+
+def files_of(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(root) for f in fs
+            if f.endswith(".parquet")}
+
+
+def test_stop_in_the_middle_of_a_write_loses_nothing(spark, sf0001, monkeypatch):
+    from lapsewatch.sources.stored import StoredTable
+    headers = Tables(spark, sf0001).order_headers
+    root = fresh_dir()
+    incremental.incremental_order_load(headers, root, batches_per_step=50, max_steps=2, buckets=4)
+    before = files_of(root)
+    shown = rows_of_spark(incremental.order_table(spark, root).read())
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "commit", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_order_load(headers, root, batches_per_step=50)
+    assert same_rows(rows_of_spark(incremental.order_table(spark, root).read()), shown)
+    got = incremental.incremental_order_load(headers, root, batches_per_step=50)
+    assert same_rows(rows_of_spark(got), rows_of_spark(current_orders(headers)))
+    # Steps add files and leave those of earlier steps as they were.
+    after = files_of(root)
+    assert all(after[f] == t for f, t in before.items())
+
+
+def test_many_small_steps_are_combined(spark):
+    from lapsewatch.sources.stored import StoredTable
+    table = StoredTable(spark, fresh_dir(), "k bigint, n bigint", "k",
+                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), buckets=2, merge_after=3)
+    for step in range(6):
+        table.add(spark.createDataFrame([(1, 1), (step, 10)], "k bigint, n bigint"), step)
+        table.add(spark.createDataFrame([(1, 99)], "k bigint, n bigint"), step)  # the same step again
+    assert {tuple(r) for r in table.read().collect()} == {(0, 10), (1, 16), (2, 10), (3, 10), (4, 10), (5, 10)}
+    assert len(table._last()["parts"]) <= 3

@@ -31,8 +31,8 @@ def test_order_feed_restart_matches_batch(spark, sf0001):
     folder = landing(spark, headers, "ingested_at", 6)
     stream = lambda: read_feed(spark, f"{folder}/*", "order_headers", files_per_trigger=1)
     root = tempfile.mkdtemp(prefix="lapsewatch-feed-")
-    run_order_feed(stream(), root, daily=True, customers=True, stop_after_batches=2)
-    feed = run_order_feed(stream(), root, daily=True, customers=True)
+    run_order_feed(stream(), root, totals=True, stop_after_batches=2)
+    feed = run_order_feed(stream(), root, totals=True)
     want = rows_of_spark(current_orders(headers))
     assert same_rows(rows_of_spark(feed.current_orders()), want)
     dated = current_orders(headers).filter(F.col("o_orderdate").isNotNull())
