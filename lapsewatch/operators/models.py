@@ -17,7 +17,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +30,8 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("recency", "log_orders", "log_revenue", "tenure", "orders_90", "orders_180", "orders_365",
             "mean_gap", "log_last_year_revenue")
-# The periods, in days back from the forecast, whose revenue and orders it is based on.
-REVENUE_DAYS = (90, 180, 365, 730)
+# The days back from a forecast that count as recent.
+RECENT_DAYS = 730
 
 
 def churn_features(accounts: DataFrame, orders: DataFrame, cutoff) -> DataFrame:
@@ -149,39 +148,37 @@ def numbered(rows: DataFrame, name: str, *order) -> DataFrame:
     return ranges.join(starts, "_range").withColumn(name, F.col("_before") + place).drop("_range", "_before")
 
 
-def revenue_features(accounts: DataFrame, orders: DataFrame, after) -> DataFrame:
-    """Per buying account, logarithms of its revenue and orders in periods up to ``after``."""
-    age = F.datediff(F.lit(after), F.col("o_orderdate"))
+def recent_revenue(orders: DataFrame, until) -> DataFrame:
+    """Per customer with an order up to ``until``: its recent revenue, and the
+    group of customers of like silence and activity that it belongs to."""
+    age = F.datediff(F.lit(until), F.col("o_orderdate"))
     price = F.coalesce(F.col("o_totalprice"), F.lit(0)).cast("double")
-    columns = [F.log1p(F.greatest(F.sum(F.when(age < days, price).otherwise(0.0)), F.lit(0.0)) / 1000).alias(f"revenue_{days}")
-               for days in REVENUE_DAYS]
-    counts = [F.log1p(F.count(F.when(age < days, 1))).alias(f"orders_{days}") for days in REVENUE_DAYS]
+    silence = F.least(F.floor(F.min(age) / 30), F.lit(24))
+    activity = F.least(F.floor(F.log2(F.count(F.when(age < RECENT_DAYS, 1)) + 1)), F.lit(4))
     return (orders.filter(F.col("o_custkey").isNotNull() & (age >= 0)).groupBy(F.col("o_custkey").alias("c_custkey"))
-            .agg(*columns, *counts, F.log1p(F.min(age)).alias("silence"))
-            .join(accounts.select("c_custkey", normalize_segment("c_mktsegment").alias("c_mktsegment")), "c_custkey"))
+            .agg(F.greatest(F.sum(F.when(age < RECENT_DAYS, price)), F.lit(0.0)).alias("recent"),
+                 F.struct(silence.alias("silence"), activity.alias("activity")).alias("like")))
 
 
 def customer_revenue_forecast(accounts: DataFrame, orders: DataFrame, as_of, horizon_days: int = 90) -> DataFrame:
     """What each buying account is expected to spend in the ``horizon_days`` after ``as_of``.
 
-    A Poisson regression, whose forecasts add up to the revenue it learned from,
-    learns from the last ``horizon_days`` up to ``as_of`` and the time before.
+    An account's recent revenue is multiplied by what customers of like silence
+    and activity went on to spend, per unit of theirs, in the last
+    ``horizon_days`` up to ``as_of``.  Without recent revenue the forecast is 0.
     """
     as_of = as_date(as_of)
     then = as_of - dt.timedelta(days=horizon_days)
-    ensure_checkpoint_dir(orders.sparkSession)
     seen = orders.filter(F.col("o_orderdate") <= F.lit(as_of))
     spent = (seen.filter(F.col("o_orderdate") > F.lit(then)).groupBy(F.col("o_custkey").alias("c_custkey"))
-             .agg((F.sum("o_totalprice").cast("double") / 1000).alias("_spent")))
-    train = (revenue_features(accounts, seen, then).join(spent, "c_custkey", "left")
-             .withColumn("label", F.greatest(F.coalesce("_spent", F.lit(0.0)), F.lit(0.0))).drop("_spent").checkpoint())
-    inputs = [c for c in train.columns if c not in ("c_custkey", "c_mktsegment", "label")]
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        GeneralizedLinearRegression(family="poisson", link="log", labelCol="label", regParam=0.01, maxIter=100),
-    ]).fit(train)
-    return model.transform(revenue_features(accounts, seen, as_of)).select(
-        "c_custkey", "c_mktsegment", (F.col("prediction") * 1000).alias("expected_revenue"))
+             .agg(F.sum("o_totalprice").cast("double").alias("spent")))
+    known = accounts.select("c_custkey", normalize_segment("c_mktsegment").alias("c_mktsegment"))
+    ratios = (recent_revenue(seen, then).join(known, "c_custkey", "left_semi").join(spent, "c_custkey", "left")
+              .groupBy("like").agg(F.try_divide(F.sum("spent"), F.sum("recent")).alias("ratio")))
+    # At most 25 groups of silence by 5 of activity.
+    expected = F.coalesce(F.greatest(F.col("recent") * F.col("ratio"), F.lit(0.0)), F.lit(0.0))
+    return (recent_revenue(seen, as_of).join(known, "c_custkey").join(F.broadcast(ratios), "like", "left")
+            .select("c_custkey", "c_mktsegment", expected.alias("expected_revenue")))
 
 
 def holdout_auc(scored: DataFrame) -> float:
