@@ -118,8 +118,11 @@ def retention_offer_targets(accounts: DataFrame, orders: DataFrame, as_of, churn
     as_of = as_date(as_of)
     ensure_checkpoint_dir(orders.sparkSession)
     seen = orders.filter(F.col("o_orderdate") <= F.lit(as_of))
-    model = fit_churn_model(labelled_features(
-        accounts, seen, as_of - dt.timedelta(days=horizon_days - 1), horizon_days).checkpoint())
+    cutoff = as_of - dt.timedelta(days=horizon_days - 1)
+    history = labelled_features(accounts, seen, cutoff, horizon_days).checkpoint()
+    if history.isEmpty():
+        raise ValueError(f"no account ordered before {cutoff}, so there is nothing to learn from")
+    model = fit_churn_model(history)
     scored = churn_probability(model, churn_features(accounts, seen, as_of + dt.timedelta(days=1)))
     gaps = order_gap_stats(seen).select(F.col("o_custkey").alias("c_custkey"), "mean_gap_days")
     silence = F.col("days_since_last_order")
