@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Five stages follow each other.  Each reads the table that the one before it
-wrote, so a stopped run goes on from the last whole table, and each stage can
-be looked into on its own.
+wrote, so a lost executor never costs more than the stage at hand, and each
+stage can be looked into on its own.  Every run starts from the documents.
 """
 
 from __future__ import annotations
