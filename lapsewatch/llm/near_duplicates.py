@@ -7,8 +7,9 @@ the documents that share a selected minwise shingle, so linked documents meet
 with a chance of at least the similarity, in every tree anew.  A node that is
 small enough has its documents compared exhaustively on their full sets.  A
 larger one branches by further minwise shingles, and its documents are also
-compared in slices that all hold the same few leaders, which keeps groups of
-thousands of copies together however alike they are.
+compared in slices that all hold the same few leaders, which connects most of a
+group of thousands of copies however alike they are.  Documents that stay apart
+from the rest of a node too alike to branch are compared with all of it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import components
@@ -59,9 +60,12 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, recall: float
     same = ["n_shingles", "set_a", "set_b"]
     sets = (sketch.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
             .agg(F.min("doc_id").alias("id"), F.first("minima").alias("minima")).checkpoint())
-    members = _nodes(sets, trees, node_docs, node_shingles)
-    links = _links(docs, members, similarity)
-    groups = components(links)
+    members, alike = _nodes(sets, trees, node_docs, node_shingles)
+    groups = components(_links(docs, members, similarity))
+    if alike is not None:
+        apart = _apart(alike, groups, node_docs, node_shingles)
+        if not apart.isEmpty():
+            groups = components(_links(docs, apart, similarity).union(groups))
     found = sets.join(groups, sets.id == groups.vertex, "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
     return sketch.join(found, same, "left").select(
@@ -86,11 +90,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.Recor
             "minima": pa.ListArray.from_arrays(np.arange(len(minima) + 1, dtype=np.int32) * places, minima.ravel())})
 
 
-def _nodes(sets: DataFrame, trees: int, node_docs: int, node_shingles: int) -> DataFrame:
-    """Which documents are compared together: rows of ``node`` and ``id``."""
+def _nodes(sets: DataFrame, trees: int, node_docs: int, node_shingles: int) -> tuple[DataFrame, DataFrame | None]:
+    """Which documents are compared together: rows of ``node`` and ``id``.
+
+    Beside them, if there are any, the documents of nodes that are still large
+    after the last branching, with their ``n_shingles``.
+    """
     at = (sets.select("id", "n_shingles", F.posexplode(F.slice("minima", 1, trees)).alias("tree", "least"))
           .select("id", "n_shingles", "tree", F.xxhash64("tree", "least").alias("node")))
-    parts = []
+    parts, alike = [], None
     for level in range(LEVELS + 1):
         sizes = (at.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"),
                                         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"),
@@ -104,10 +112,11 @@ def _nodes(sets: DataFrame, trees: int, node_docs: int, node_shingles: int) -> D
         if large.isEmpty():
             break
         inside = at.join(large, "node")
-        slices = F.ceil(F.greatest(F.col("docs") / (node_docs / 2), F.col("shingles") / (node_shingles / 2)))
+        slices = _slices("docs", "shingles", node_docs, node_shingles)
         parts.append(inside.select(F.xxhash64("node", F.lit("slice"), F.pmod(F.xxhash64("id", "tree"), slices)).alias("node"), "id"))
         parts.append(_leaders(large, slices))
         if level == LEVELS:
+            alike = inside.select("node", "id", "n_shingles")
             break
         chosen = [F.element_at("minima", (trees + F.col("tree") * (LEVELS * BRANCHES) + level * BRANCHES + k + 1).cast("int"))
                   for k in range(BRANCHES)]
@@ -117,10 +126,40 @@ def _nodes(sets: DataFrame, trees: int, node_docs: int, node_shingles: int) -> D
     members = parts[0]
     for part in parts[1:]:
         members = members.union(part)
-    return members
+    return members, alike
+
 
+def _slices(docs: str, shingles: str, node_docs: int, node_shingles: int) -> Column:
+    """Into how many parts documents are cut so that two of them fit a node."""
+    return F.ceil(F.greatest(F.col(docs) / (node_docs / 2), F.col(shingles) / (node_shingles / 2)))
 
-def _leaders(large: DataFrame, slices) -> DataFrame:
+
+def _apart(alike: DataFrame, groups: DataFrame, node_docs: int, node_shingles: int) -> DataFrame:
+    """Nodes in which each document not yet connected with most of a large node meets every other one of it.
+
+    Nodes of which most belongs to the same group are taken as one.
+    """
+    of = (alike.join(groups, alike.id == groups.vertex, "left")
+          .select("node", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+    most = (of.groupBy("node", "component").agg(F.count("*").alias("docs"))
+            .groupBy("node").agg(F.max_by("component", F.struct("docs", "component")).alias("main")))
+    company = (of.join(most, "node").select("main", "id", "n_shingles", (F.col("component") != F.col("main")).alias("apart"))
+               .distinct().checkpoint())
+    sizes = (company.groupBy("main").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"),
+        F.count_if("apart").alias("few"), F.sum(F.when(F.col("apart"), F.col("n_shingles"))).alias("few_shingles"))
+        .filter("few > 0").select("main", _slices("docs", "shingles", node_docs, node_shingles).alias("slices"),
+                                  _slices("few", "few_shingles", node_docs, node_shingles).alias("few_slices")))
+    # Every slice of the node meets every slice of the few in a node of its own.
+    rows = company.join(sizes, "main").withColumns({
+        "slice": F.pmod(F.xxhash64("id"), "slices"), "few_slice": F.pmod(F.xxhash64("id", F.lit("few")), "few_slices")})
+    each = lambda slices: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(slices) - 1))
+    met = (rows.select("main", "id", "slice", each("few_slices").alias("few_slice"))
+           .union(rows.filter("apart").select("main", "id", each("slices").alias("slice"), "few_slice")))
+    return met.select(F.xxhash64("main", "slice", "few_slice", F.lit("apart")).alias("node"), "id").distinct()
+
+
+def _leaders(large: DataFrame, slices: Column) -> DataFrame:
     """The leaders of each large node, in every one of its slices."""
     each = large.select("node", "leaders", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)).alias("slice"))
     return each.select(F.xxhash64("node", F.lit("slice"), "slice").alias("node"), F.explode("leaders").alias("id"))

@@ -147,6 +147,21 @@ def test_near_copies_like_all_pairs(spark, node_docs):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_one_link_into_a_large_group(spark):
+    # 1500 copies of one text, each with a change of its own, and texts that are just like enough to only one of them.
+    rng = random.Random(8)
+    base = [f"{rng.choice('abcdefgh')}{i}" for i in range(600)]
+    changed = lambda words, places: [f"new{rng.random()}" if i in places else w for i, w in enumerate(words)]
+    group = [changed(base, {10 + i % 40}) for i in range(1500)]
+    single = [changed(group[k], range(100, 440, 20)) for k in range(0, 1500, 50)]
+    texts = [" ".join(words) for words in group + single]
+    sets = [shingles(t) for t in texts]
+    for k, one in enumerate(sets[1500:]):
+        assert [i for i in range(1500) if 100 * len(one & sets[i]) >= 75 * len(one | sets[i])] == [50 * k]
+    found = near_duplicates.near_duplicates(documents(spark, texts), node_docs=40).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_toxicity_learns_stems(spark):
     # Made-up insults with endings, in made-up prose.
     rng = random.Random(5)
