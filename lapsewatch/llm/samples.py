@@ -14,7 +14,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     every run finds the same.  The texts are found by a broadcast of the chosen
     numbers, whose count ``rows`` and the labels bound.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.filter("doc_id is not null and label is not null").select("doc_id", "label")
-              .withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= rows).drop("nth"))
+    chosen = (labels.filter("doc_id is not null and label is not null")
+              .select("doc_id", "label", F.xxhash64("doc_id").alias("number"))
+              .withColumn("share", F.pmod("number", F.lit(int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))))))
+    # First within shares of each label, so that no task ranks all documents of a common one.
+    for keys in (["label", "share"], ["label"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("number", "doc_id"))
+        chosen = chosen.withColumn("nth", nth).filter(F.col("nth") <= rows).drop("nth")
+    chosen = chosen.select("doc_id", "label")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
