@@ -2,44 +2,27 @@
 
 Every detected value is exchanged for another of its kind: digits for digits,
 letters for letters of the same script and case, a card number for one with a
-check digit as right as before, a man's name for a man's.  The exchange is a
-keyed permutation of all values of that form, so a value gets the same
-surrogate wherever it occurs, two values never share one, and none stands for
-itself.  Names come from a finite stock; their surrogates are checked for
-collisions over the whole corpus and drawn anew until there are none.
+check digit as right as before.  The exchange is a keyed permutation of all
+values of that form, so a value gets the same surrogate wherever it occurs, two
+values never share one, and none stands for itself.  In names, vowels stand for
+vowels and consonants for consonants, and a last "a" stays, which marks women's
+names in many languages; so no title is needed to tell whose name it is.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.llm.textblocks import blocks
 
-#: Titles that tell a name and its bearer's gender, for names in Latin and in Cyrillic letters.
-TITLES = {
-    "Mr": "m", "Sir": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "господин": "m",
-    "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "госпожа": "f",
-    "Dr": "n", "Prof": "n"}
-#: First names by script and gender.
-FIRST = {
-    ("latin", "m"): "Adam Bruno Carl David Emil Felix Hugo Jonas Leon Marco Noel Oscar Paul Robin Simon Victor".split(),
-    ("latin", "f"): "Alice Bianca Clara Diana Emma Flora Greta Helena Ines Julia Laura Maria Nora Olivia Rosa Sofia".split(),
-    ("latin", "n"): "Alex Andrea Charlie Dominique Eden Gabriel Jo Kim Lou Maxime Nicola Robin Sam Sascha Sky Toni".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Степан Юрий".split(),
-    ("cyrillic", "f"): "Алина Белла Вера Галина Дарья Елена Жанна Зоя Ирина Ксения Лидия Мария Нина Ольга Полина Юлия".split(),
-    ("cyrillic", "n"): "Саша Женя Валя Слава Шура Паша".split()}
-#: Syllables of made-up family names.
-SYLLABLES = {
-    "latin": [c + v for c in "b d f g k l m n p r s t v w".split() for v in "a e i o u".split()],
-    "cyrillic": [c + v for c in "б в г д к л м н п р с т".split() for v in "а е и о у".split()]}
+#: Titles that names follow, in Latin and in Cyrillic letters.
+TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr господин Mrs Ms Miss Frau Madame Mme Señora Sra госпожа Dr Prof".split()
 
 _NAME = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]+"
 #: What is detected, in this order where two begin at the same place.
@@ -63,16 +46,19 @@ _HINT = _TITLED + r"|\d[ .-]?\d|@|(?:ASIA|AKIA)|(?i:password|passwd|pwd|secret|t
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя",
               "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
 _PLACE = {c: (alphabet, i) for alphabet in _ALPHABETS for i, c in enumerate(alphabet)}
+#: Letters of names that are exchanged within their own kind, so that the new name can be spoken.
+_SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœ", "çðñþßćčďğłńňřśşšťźżž", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь")
+_SOUND = {c: (alphabet, i) for alphabet in _SOUNDS for i, c in enumerate(alphabet)}
 _HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
 
-def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Start, end, kind and gender (names only) of every value to replace, from left to right."""
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of every value to replace, from left to right."""
     found = []
     for m in _DETECT.finditer(text):
         kind = next(k for k in PATTERNS if m[k + "_"] is not None)
         part = kind if kind in _DETECT.groupindex and m[kind] is not None else kind + "_"
-        found.append((*m.span(part), kind, TITLES[m["title"]] if kind == "name" else ""))
+        found.append((*m.span(part), kind))
     return found
 
 
@@ -113,7 +99,7 @@ def permute(key: bytes, value: int, size: int, form: str) -> int:
 
 def _exchange(key: bytes, text: str, kind: str) -> str:
     """Another text of the same form: its letters and digits are one number in a mixed base."""
-    places = _HEX if kind == "secret" and _HEX.keys() >= set(text) else _PLACE
+    places = _HEX if kind == "secret" and _HEX.keys() >= set(text) else _SOUND if kind == "name" else _PLACE
     value, size, form = 0, 1, []
     for c in text:
         alphabet, i = places.get(c, (c, 0))
@@ -132,8 +118,8 @@ def _check_digit(digits: str) -> int:
     return -sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
-def surrogate(key: bytes, kind: str, value: str, gender: str = "", draw: int = 0) -> str:
-    """What stands for ``value``; ``draw`` picks another set of names."""
+def surrogate(key: bytes, kind: str, value: str) -> str:
+    """What stands for ``value``."""
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         new = digits[0] + _exchange(key, digits[1:-1], kind)
@@ -148,21 +134,20 @@ def surrogate(key: bytes, kind: str, value: str, gender: str = "", draw: int = 0
         name, _, end = value.rpartition(".")
         return f"{_exchange(key, name, kind)}.{end}"
     if kind == "name":
-        return _name(key, value, gender, draw)
+        return re.sub(r"[\w'’-]+", lambda part: _name(key, part[0]), value)
     return _exchange(key, value, kind)
 
 
-def _name(key: bytes, value: str, gender: str, draw: int) -> str:
-    """A name with as many parts, whose family name grows longer with every draw."""
-    *first, family = value.split(" ")
-    script = "cyrillic" if "А" <= value[0] <= "я" else "latin"
-    number, syllables = _number(key, "name", family.casefold(), draw), SYLLABLES[script]
-    new = ""
-    for _ in range(4 + draw):
-        number, i = divmod(number, len(syllables))
-        new += syllables[i]
-    names = FIRST[script, gender]
-    return " ".join([*(names[_number(key, "first", f, gender) % len(names)] for f in first), new.upper() if family.isupper() else new.capitalize()])
+def _name(key: bytes, part: str) -> str:
+    """Another name for one part of a name, the same for every way to write it in small and capital letters."""
+    small = "".join(c.lower() if len(c.lower()) == 1 else c for c in part)
+    if len(small) > 2 and small[-1] in "aа":
+        new = _exchange(key, small[:-1], "name") + small[-1]
+    else:
+        new = _exchange(key, small, "name")
+        while len(new) > 2 and new[-1] in "aа":  # these stand for names that end so themselves
+            new = _exchange(key, new, "name")
+    return "".join(n.upper() if c.isupper() and len(n.upper()) == 1 else n for c, n in zip(part, new))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -176,40 +161,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
     docs = docs.drop("entities")
-    draw = _draw_without_collisions(docs, secret)
     entities = StructType.fromDDL("entities array<struct<start:int,end:int,kind:string>>")
-    return docs.mapInArrow(lambda batches: (_replace(b, secret, draw) for b in blocks(batches, "text")),
+    return docs.mapInArrow(lambda batches: (_replace(b, secret) for b in blocks(batches, "text")),
                            StructType([*docs.schema.fields, *entities.fields]))
 
 
-def _draw_without_collisions(docs: DataFrame, key: bytes) -> int:
-    """The first draw in which no two family names of the corpus share a surrogate."""
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").filter(pc.match_substring_regex(batch.column("text"), _TITLED)).to_pylist()
-            found = {(t[a:b].split(" ")[-1].casefold(), t[a:b]) for t in texts for a, b, kind, _ in find_entities(t) if kind == "name"}
-            yield pa.record_batch({"family": pa.array([f for f, _ in found], pa.string()), "name": pa.array([n for _, n in found], pa.string())})
-
-    families = docs.select("text").mapInArrow(names, "family string, name string").groupBy("family").agg(F.min("name").alias("name"))
-    draw = 0
-    while True:
-        def drawn(batches: Iterator[pa.RecordBatch], draw: int = draw) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"new": pa.array([_name(key, n, "n", draw).split(" ")[-1].casefold() for n in batch.column("name").to_pylist()], pa.string())})
-
-        if families.mapInArrow(drawn, "new string").groupBy("new").count().filter("count > 1").isEmpty():
-            return draw
-        draw += 1
-
-
-def _replace(batch: pa.RecordBatch, key: bytes, draw: int) -> pa.RecordBatch:
+def _replace(batch: pa.RecordBatch, key: bytes) -> pa.RecordBatch:
     column = batch.column("text")
     some = pc.fill_null(pc.match_substring_regex(column, _HINT), False)
     texts, entities = column.filter(some).to_pylist(), []
     for i, text in enumerate(texts):
         parts, at, size, here = [], 0, 0, []
-        for start, end, kind, gender in find_entities(text):
-            new = surrogate(key, kind, text[start:end], gender, draw)
+        for start, end, kind in find_entities(text):
+            new = surrogate(key, kind, text[start:end])
             size += start - at
             here.append({"start": size, "end": size + len(new), "kind": kind})
             parts += [text[at:start], new]

@@ -207,6 +207,23 @@ def test_surrogates(spark):
     assert sorted(surrogates.permute(b"k", i, 1000, "f") for i in range(1000)) == list(range(1000))
 
 
+def test_full_names_have_surrogates_of_their_own():
+    # Made-up people who share a family name.
+    rng = random.Random(9)
+    names = {"".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(2)).capitalize() for _ in range(3000)}
+    new = {surrogates.surrogate(b"k", "name", f"{n} Weber") for n in names}
+    assert len(new) == len(names) and len({n.split()[1] for n in new}) == 1
+    assert not new & {f"{n} Weber" for n in names}
+    assert surrogates.surrogate(b"k", "name", "ANNA WEBER") == surrogates.surrogate(b"k", "name", "Anna Weber").upper()
+
+
+def test_titles_do_not_change_a_name(spark):
+    # A made-up person.
+    texts = ["Dr Anna Weber", "Frau Anna Weber"]
+    one, two = (r.text.split(" ", 1)[1] for r in surrogates.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect())
+    assert one == two != "Anna Weber"
+
+
 def test_likely_words_score_higher(spark):
     rng = random.Random(6)
     cycle = "red green blue black white".split()
