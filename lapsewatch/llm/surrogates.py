@@ -24,7 +24,15 @@ from lapsewatch.llm.textblocks import blocks
 #: Titles that names follow, in Latin and in Cyrillic letters.
 TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr господин Mrs Ms Miss Frau Madame Mme Señora Sra госпожа Dr Prof".split()
 
-_NAME = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]+"
+#: Words in small letters within names, and words that begin a sentence rather than go on with a name.
+PARTICLES = "van von der den de del della di da dos das du la le ten ter zu zur bin ibn al".split()
+OPENINGS = "The This That These Those In On At To Of For From With By As If It Is Was He She They We You And But Or Not When Then There An A I".split()
+
+_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-Я]"
+_NAME = _CAPITAL + r"(?:\w|['’](?!s\b)(?=\w)|-(?=\w))+"
+#: What may stand before a name that belongs to the same person: initials and particles.
+_BEFORE = rf"(?:{_CAPITAL}(?:\. ?| )|(?:{'|'.join(PARTICLES)}) )*"
+_NEXT = rf" (?!(?:{'|'.join(OPENINGS)}) (?!{_CAPITAL}))(?!(?:{'|'.join(OPENINGS[:-2])})\b){_BEFORE}"
 #: What is detected, in this order where two begin at the same place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}\b",
@@ -35,11 +43,11 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+.])(?:\+\d{1,3}[ .-]?(?P<phone>(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4})|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?![\w]|-\d)",
-    "name": r"\b(?P<title>" + "|".join(TITLES) + r")\b\.? (?P<name>" + _NAME + "(?: " + _NAME + ")?)",
+    "name": r"\b(?P<title>" + "|".join(TITLES) + r")\b\.? (?P<name>" + f"{_BEFORE}{_NAME}(?:{_NEXT}{_NAME})*|{_CAPITAL}\\b\\.?)",
 }
 _DETECT = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without a title and a capital holds no name; one without any of the others holds nothing else to detect.
-_TITLED = "(?:" + "|".join(TITLES) + r")\.? \p{Lu}"
+_TITLED = "(?:" + "|".join(TITLES) + r")\.? (?:(?:" + "|".join(PARTICLES) + r") )*\p{Lu}"
 _HINT = _TITLED + r"|\d[ .-]?\d|@|(?:ASIA|AKIA)|(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]"
 
 #: Characters that are exchanged within their own kind; all others stay.
@@ -53,13 +61,25 @@ _HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of every value to replace, from left to right."""
+    """Start, end and kind of every value to replace, from left to right.
+
+    A name is found behind a title; the same text's other mentions of it, whole
+    or in part, are found too.
+    """
     found = []
     for m in _DETECT.finditer(text):
         kind = next(k for k in PATTERNS if m[k + "_"] is not None)
         part = kind if kind in _DETECT.groupindex and m[kind] is not None else kind + "_"
         found.append((*m.span(part), kind))
-    return found
+    names = {n for start, end, kind in found if kind == "name" for n in re.findall(_NAME, text[start:end])}
+    if not names:
+        return found
+    known = "(?:" + "|".join(sorted({re.escape(w) for n in names for w in (n, n.upper())}, key=len, reverse=True)) + r")(?!\w)"
+    mention, at, more = re.compile(rf"(?<!\w){known}(?: {_BEFORE}{known})*"), 0, []
+    for start, end, _ in [*found, (len(text), len(text), "")]:
+        more += [(*m.span(), "name") for m in mention.finditer(text, at, start)]
+        at = end
+    return sorted(found + more)
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -134,7 +154,7 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         name, _, end = value.rpartition(".")
         return f"{_exchange(key, name, kind)}.{end}"
     if kind == "name":
-        return re.sub(r"[\w'’-]+", lambda part: _name(key, part[0]), value)
+        return re.sub(r"[\w'’-]+", lambda part: part[0] if part[0] in PARTICLES else _name(key, part[0]), value)
     return _exchange(key, value, kind)
 
 

@@ -217,6 +217,19 @@ def test_full_names_have_surrogates_of_their_own():
     assert surrogates.surrogate(b"k", "name", "ANNA WEBER") == surrogates.surrogate(b"k", "name", "Anna Weber").upper()
 
 
+def test_later_mentions_of_a_name():
+    # Made-up people.
+    new = lambda name: surrogates.surrogate(b"k", "name", name)
+    for text, names in [
+            ("Mr John Smith called. John Smith paid, and Smith's wife too. The SMITH case.", ["John Smith", "John Smith", "Smith", "SMITH"]),
+            ("Mr John Paul Jones came. In May Jones left.", ["John Paul Jones", "Jones"]),
+            ("Mr J. Smith and Dr J.R. van der Berg met. Mr John A Smithson did not.", ["J. Smith", "J.R. van der Berg", "John A Smithson"]),
+            ("Then Mr Smith I think. Before, Mr Smith The company", ["Smith", "Smith"]),
+            ("Smith wrote to Mr Smith.", ["Smith", "Smith"])]:
+        assert [text[a:b] for a, b, _ in surrogates.find_entities(text)] == names
+    assert new("John Smith").split() == [new("John"), new("Smith")] and " van der " in new("J.R. van der Berg")
+
+
 def test_titles_do_not_change_a_name(spark):
     # A made-up person.
     texts = ["Dr Anna Weber", "Frau Anna Weber"]
