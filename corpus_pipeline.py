@@ -18,16 +18,16 @@ from lapsewatch.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are mostly in one of the languages that labelled documents teach.
+    """Keep documents in which a language can be told, however many languages they mix.
 
-    Texts without a letter go, and so do those of which no language has half.
-    If no document is labelled, nothing can be told and all stay.
+    Texts without a letter go.  If no document is labelled, nothing can be told
+    and all stay.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs
     found = language.label_languages(docs.select(*[F.col(c).alias(f"_{c}") for c in docs.columns], "text"), model, [f"_{c}" for c in docs.columns])
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
