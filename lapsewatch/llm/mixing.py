@@ -4,12 +4,14 @@ Every source gets a target number of words.  Documents are first taken in
 whole copies as often as the target asks of all of them.  What is left is
 filled with a sample: each document draws a random number, its odds are
 divided by the odds of being included, and the documents with the smallest
-quotients are taken until the words are reached.
+quotients are taken until the words are reached.  Those that no longer fit are
+passed over for smaller ones.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,19 +51,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, copies: i
     rows = rows.withColumns({"whole": whole, "part": F.greatest(ratio - whole, F.lit(0.0))})
     quotient = _odds(drawn) / _odds(F.greatest("part", F.lit(1e-12)))
     rows = rows.withColumn("rank", quotient / (1 + quotient))
-    # Sum words by slices of the ranking; only the slice in which the words are reached is ranked document by document.
-    rows = rows.withColumn("slice", F.floor(F.col("rank") * F.ceil(F.col("docs") / BORDER)))
-    upto = Window.partitionBy("source").orderBy("slice")
-    slices = (rows.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first(F.col("part") * F.col("source_size")).alias("wanted"))
-              .withColumn("before", F.sum("words").over(upto) - F.col("words")))
-    border = (slices.filter("before < wanted").groupBy("source").agg(F.max("slice").alias("border"), F.max_by(F.col("wanted") - F.col("before"), "slice").alias("gap")))
-    rows = _with_source(rows, border)
-    chosen = (rows.filter("slice = border").select("source", "doc_id", "rank", "size", "gap")
-              .groupBy("source").applyInPandas(_fill, "doc_id bigint, taken int"))
-    chosen = chosen.groupBy("doc_id").agg(F.max("taken").alias("taken"))
-    return (rows.join(chosen.withColumnRenamed("doc_id", "id"), F.expr("slice = border and doc_id <=> id"), "left")
+    rows = rows.withColumn("slice", F.floor(F.col("rank") * F.ceil(F.col("docs") / BORDER))).checkpoint()
+    steps = _sample(rows)
+    taken = F.expr("""exists(steps, s -> size > 0 and size <= s.most and slice > s.after
+                             and (slice < s.border or slice = s.border and array_contains(s.ranks, rank)))""")
+    rows = _with_source(rows, steps).withColumn("taken", F.coalesce(taken, F.lit(False)))
+    # One more document where that comes nearer to the target; repeated rows share a rank and go together.
+    more = (rows.filter("not taken and size > 0 and size < 2 * gap").groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("gap").alias("gap"))
+            .filter("size < 2 * gap").groupBy("source").agg(F.min_by("rank", F.struct("size", "rank")).alias("more")))
+    return (_with_source(rows, more)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("whole") + F.coalesce("taken", (F.col("slice") < F.col("border")).cast("int"), F.lit(0))).cast("int").alias("copies")))
+                    (F.col("whole") + (F.col("taken") | F.coalesce(F.expr("size > 0 and rank = more"), F.lit(False))).cast("int")).cast("int").alias("copies")))
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """Which documents fill the part of each source's target that whole copies leave, and the ``gap`` that stays.
+
+    Words are summed by slices of the ranking, and only the slice in which they
+    are reached is gone through document by document.  Documents that do not
+    fit what is left there are set aside, and the slices behind it are filled
+    in the same way, until nothing left is small enough.
+    """
+    steps = []
+    state = rows.groupBy("source").agg(F.first(F.col("part") * F.col("source_size")).alias("gap")).withColumn("border", F.lit(-1).cast("bigint"))
+    while True:
+        left = _with_source(rows.select("source", "rank", "size", "slice"), state.select("source", "gap", F.col("border").alias("after"))).filter("slice > after and size > 0 and size <= gap")
+        upto = Window.partitionBy("source").orderBy("slice")
+        slices = (left.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+                  .withColumn("before", F.sum("words").over(upto) - F.col("words")))
+        border = (slices.filter("before < gap").groupBy("source").agg(F.max("slice").alias("border"), F.max_by(F.col("gap") - F.col("before"), "slice").alias("room")))
+        step = (_with_source(left, border).filter("slice = border").groupBy("source")
+                .applyInPandas(_fill, "source string, after bigint, most double, border bigint, ranks array<double>, gap double").checkpoint())
+        if step.isEmpty():
+            break
+        steps.append(step)
+        state = step
+    if not steps:
+        return state.selectExpr("source", "gap", "cast(array() as array<struct<after:bigint,most:double,border:bigint,ranks:array<double>>>) steps")
+    return reduce(DataFrame.union, steps).groupBy("source").agg(
+        F.min_by("gap", F.struct("gap", "border")).alias("gap"), F.collect_list(F.struct("after", "most", "border", "ranks")).alias("steps"))
 
 
 def targets(sources: DataFrame, weights: tuple[float, ...], copies: int) -> DataFrame:
@@ -75,7 +103,7 @@ def targets(sources: DataFrame, weights: tuple[float, ...], copies: int) -> Data
     level = ((F.sum("source_size").over(every) - (F.sum("limit").over(order) - F.col("limit")))
              / (F.sum("weight").over(every) - (F.sum("weight").over(order) - F.col("weight"))))
     return (ranked.withColumn("level", level)
-            .withColumn("level", F.min_by(F.col("level"), F.when(F.col("level") <= F.col("full_at"), F.col("full_at"))).over(every))
+            .withColumn("level", F.min_by(F.col("level"), F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source"))).over(every))
             .withColumn("target", F.least("limit", F.col("level") * F.col("weight"))).drop("weight", "limit", "full_at", "level"))
 
 
@@ -89,13 +117,10 @@ def _odds(p: Column) -> Column:
 
 
 def _fill(border: pd.DataFrame) -> pd.DataFrame:
-    """Take documents in rank order wherever they fit the gap, then one more if that comes nearer."""
-    border = border.sort_values(["rank", "doc_id", "size"])
-    sizes, gap, taken = border["size"].to_numpy(), float(border["gap"].iloc[0]), np.zeros(len(border), np.int32)
-    for i, size in enumerate(sizes):
-        if 0 < size <= gap:
-            taken[i], gap = 1, gap - size
-    rest = np.flatnonzero((taken == 0) & (sizes > 0))
-    if len(rest) and sizes[i := rest[sizes[rest].argmin()]] < 2 * gap:
-        taken[i] = 1
-    return pd.DataFrame({"doc_id": border["doc_id"], "taken": taken})
+    """Take documents in rank order wherever they fit the room; repeated rows share a rank and go together."""
+    first, room, ranks = border.iloc[0], float(border["room"].iloc[0]), []
+    for rank, size in border.groupby("rank")["size"].sum().items():
+        if size <= room:
+            ranks.append(rank)
+            room -= size
+    return pd.DataFrame({"source": [first["source"]], "after": [first["after"]], "most": [first["gap"]], "border": [first["border"]], "ranks": [ranks], "gap": [room]})

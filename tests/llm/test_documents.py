@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.llm import jobs, language, mixing, near_duplicates, packing, pseudo_likelihood, surrogates, toxicity
 
@@ -97,6 +98,13 @@ def test_mix_reaches_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sources(docs.repartition(7)).collect()))
 
 
+def test_mix_passes_over_a_document_too_long(spark):
+    rows = [(2000 * k + i, "w " * (4000 if i == 0 else 3), "en", f"s{k}", 0, 9.0, 9) for k in range(10) for i in range(2000)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(0.45, 1.55))
+    sums = found.groupBy("source").agg(F.max("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+    assert len(sums) == 10 and all(abs(r.taken - r.target) <= 3 for r in sums)
+
+
 def test_languages_of_mixed_texts(spark):
     # Invented languages, told apart by their syllables.
     rng = random.Random(3)
