@@ -5,7 +5,7 @@ document's score is the sum of the logarithms of these probabilities.  A small
 network of numpy arrays predicts the word's class, and word counts over the
 whole corpus share a class's probability among its words.  The network is
 trained by all tasks at once: each starts from the same weights, learns from
-its own documents, and the results are averaged.
+every word of its own documents, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from lapsewatch.llm.textblocks import blocks, hasher, utf8, word_bounds
 WORDS, CLASSES = 1 << 18, 256
 #: Places in the window before and behind the missing word, and the width of the hidden layer.
 WINDOW, HIDDEN = (-2, -1, 1, 2), 24
-#: Of how many positions one is learned from, in every document.
-STRIDE = 4
 #: Times the corpus is gone through, positions in a step, and the step's length.
 ROUNDS, STEP, RATE = 2, 2048, 0.5
 
@@ -136,9 +134,9 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, weights: np.n
     network, tokens, random = Network(weights.copy()), 0, np.random.default_rng(2)
     for batch in blocks(batches, "text"):
         own, window = _windows(*_words(batch.column("text")), classes)
-        chosen = random.permutation(np.arange(random.integers(STRIDE), len(own), STRIDE))
-        for k in range(0, len(chosen), STEP):
-            at = chosen[k:k + STEP]
+        order = random.permutation(len(own))
+        for k in range(0, len(order), STEP):
+            at = order[k:k + STEP]
             network.learn(window[at], own[at])
         tokens += len(own)
     if tokens:

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,6 +257,17 @@ def test_likely_words_score_higher(spark):
     assert (rows[301].tokens, rows[301].log_probability, rows[301].per_token) == (0, 0, None)
 
 
+def test_every_word_is_learned_from(monkeypatch):
+    learned = []
+    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, window, words: learned.extend(words))
+    batch = pa.record_batch({"text": [" ".join(f"w{i}" for i in range(n)) for n in (5000, 1, 0, 333)]})
+    classes, _ = pseudo_likelihood.word_classes(np.zeros(pseudo_likelihood.WORDS))
+    weights = pseudo_likelihood.Network.start(np.ones(pseudo_likelihood.CLASSES))
+    list(pseudo_likelihood._train(iter([batch]), classes, weights))
+    own = classes[pseudo_likelihood._words(batch.column("text"))[0]]
+    assert sorted(learned) == sorted(own) and len(own) == 5334
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert packing.pack_documents(none, jobs.default_tokenizer()).isEmpty()
