@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import archives, language, mixing, near_duplicates, near_vectors, packing, pseudo_likelihood, surrogates, top_products, toxicity
+from lapsewatch.llm import archives, collocations, language, licences, mixing, near_duplicates, near_vectors, packing, pseudo_likelihood, surrogates, top_products, toxicity
 from lapsewatch.sources.locations import new_job_dir
 from lapsewatch.sources.tables import table_path
 
@@ -92,3 +92,27 @@ def archived_pages(spark: SparkSession, base: str, out: str | None = None) -> Da
     """Archive all pages under ``out``, or a new shared folder, and tell what the archives hold."""
     index = archives.write_archives(_read(spark, base, "pages"), out or new_job_dir(spark, "archives"))
     return archives.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document names a licence, and which.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of plain
+    phrases alone, ``labels`` of all notices; ``score`` is the best match.
+    """
+    found = licences.scan_licences(_read(spark, base, "documents").select("doc_id", "text")).drop("text")
+    plain = [notice.label for notice in licences.PHRASES]
+    found = found.withColumn("_plain", F.filter("notices", lambda x: x["label"].isin(plain)))
+
+    def labels(of: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(of)["label"])), ",")
+
+    return found.select("doc_id", "n_words", F.size("_plain").cast("bigint").alias("n_base"),
+                        F.array_min(F.col("_plain")["start"]).alias("first_word"), F.array_max(F.col("_plain")["start"]).alias("last_word"),
+                        labels("_plain").alias("base_labels"), labels("notices").alias("labels"),
+                        F.coalesce(F.array_max(F.col("notices")["share"]), F.lit(0.0)).alias("score"), "notices")
+
+
+def language_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.find_collocations(_read(spark, base, "documents"))
