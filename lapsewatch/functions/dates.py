@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 # Labels of a report run's start time: the run id (to the minute), the
 # "generated" line of a report and the date used in a notification subject.
-RUN_ID_FORMAT = "yyyy-MM-dd_HH-mm"
 RUN_ID_PY_FORMAT = "%Y-%m-%d_%H-%M"
-RUN_TITLE_FORMAT = "MMMM dd, yyyy 'at' HH:mm"
 RUN_DATE_FORMAT = "MMMM dd, yyyy"
 
 
@@ -34,17 +32,18 @@ def run_label(ts) -> str:
     return ts.strftime(RUN_ID_PY_FORMAT)
 
 
-def run_label_col(c) -> Column:
-    """The run label of a timestamp column."""
-    return F.date_format(_col(c), RUN_ID_FORMAT)
-
-
 def run_labels(c) -> Column:
-    """Run id, title and date label of a start-time column, as a struct."""
-    ts = _col(c)
-    return F.struct(F.date_format(ts, RUN_ID_FORMAT).alias("run_id"),
-                    F.date_format(ts, RUN_TITLE_FORMAT).alias("generated"),
-                    F.date_format(ts, RUN_DATE_FORMAT).alias("date_label"))
+    """Run id, title and date label of a start-time column, as a struct.
+
+    The labels show the time as it is stored.  Formatting it as an instant would
+    move a start within the hour that daylight saving skips.
+    """
+    text = _col(c).cast("string")
+    day, hour, minute = F.substring(text, 1, 10), F.substring(text, 12, 2), F.substring(text, 15, 2)
+    date_label = F.date_format(_col(c).cast("date"), RUN_DATE_FORMAT)
+    return F.struct(F.concat(day, F.lit("_"), hour, F.lit("-"), minute).alias("run_id"),
+                    F.concat(date_label, F.lit(" at "), hour, F.lit(":"), minute).alias("generated"),
+                    date_label.alias("date_label"))
 
 
 def date_lit(d) -> Column:

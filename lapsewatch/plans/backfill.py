@@ -7,6 +7,8 @@ chunks: each chunk writes its runs' partitions of the four report tables and
 only then records the runs as complete.  A restart reads the completion
 records, skips completed runs and recomputes the rest, overwriting any
 partitions a stopped chunk left half written.  No run is recorded twice.
+A table without rows for a run, such as the summary of a date on which no
+account is churned, gets an empty partition.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import summary as summary_op
 from lapsewatch.params import ChurnParams
 from lapsewatch.plans import history
-from lapsewatch.plans.report import REPORT_TABLES
+from lapsewatch.plans.report import REPORT_TABLES, partition_path
 from lapsewatch.sources.locations import ensure_checkpoint_dir
 
 DONE = "_completed_runs"
@@ -34,10 +36,16 @@ def completed_runs(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def _write_runs(df: DataFrame, path: str) -> None:
+def _write_runs(df: DataFrame, root: str, table: str, runs: list[str]) -> None:
+    """Save the rows of ``runs`` and nothing else under their partitions."""
     # A run's report rows are few, so each run's partition is one file.
     (df.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_id").parquet(path))
+       .partitionBy("run_id").parquet(f"{root}/{table}"))
+    # The write above leaves partitions without new rows as they were.
+    filled = {r["run_id"] for r in df.select("run_id").distinct().collect()}
+    for run_id in runs:
+        if run_id not in filled:
+            df.drop("run_id").limit(0).coalesce(1).write.mode("overwrite").parquet(partition_path(root, table, run_id))
 
 
 def schedule_tables(orders: DataFrame, accounts: DataFrame, schedule: history.Schedule,
@@ -79,7 +87,7 @@ def backfill(orders: DataFrame, accounts: DataFrame, report_schedule: DataFrame,
                 break
             ids = spark.createDataFrame([(rid, d) for d, rid in chunk], "run_id string, as_of date")
             for name in REPORT_TABLES:
-                _write_runs(tables[name].join(F.broadcast(ids), "as_of").drop("as_of"), f"{root}/{name}")
+                _write_runs(tables[name].join(F.broadcast(ids), "as_of").drop("as_of"), root, name, [rid for _, rid in chunk])
             (ids.withColumn("completed_at", F.current_timestamp())
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_id").parquet(f"{root}/{DONE}"))

@@ -48,11 +48,11 @@ def current_orders(order_headers: DataFrame, with_versions: bool = False, column
 
 
 def known_at(order_headers: DataFrame, known_at_ts) -> DataFrame:
-    """Only the rows that had landed by ``known_at_ts`` (inclusive).
+    """Only the rows that had landed by ``known_at_ts`` (inclusive), whatever the session's time zone.
 
     The filter is on a scan column, so it reaches the Parquet reader.
     """
-    return order_headers.filter(F.col("ingested_at") <= F.lit(known_at_ts))
+    return order_headers.filter(F.col("ingested_at") <= F.lit(str(known_at_ts)).cast("timestamp_ntz"))
 
 
 def classify_orders(order_headers: DataFrame, accounts: DataFrame) -> DataFrame:
