@@ -466,6 +466,14 @@ def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = N
     return run(Tables(spark, base).accounts, stream, out or new_job_dir(spark, "account_feed"))
 
 
+def streaming_silence_alarms(spark: SparkSession, base: str, churn_days: int = 300, out: str | None = None) -> DataFrame:
+    """Alarms raised as accounts fall silent, and cancelled by newer orders, from the order feed stream."""
+    from lapsewatch.streaming.common import feed_path, read_feed
+    from lapsewatch.streaming.silence import run_silence_alarms
+    stream = read_feed(spark, feed_path(base, "order_headers"), "order_headers")
+    return run_silence_alarms(stream, out or new_job_dir(spark, "silence_alarms"), churn_days)
+
+
 # -- approximate views ---------------------------------------------------------------
 
 def approx_active_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -635,3 +643,33 @@ def compare_report_runs(spark: SparkSession, base: str, run_a: str | None = None
     out = out or new_job_dir(spark, "backfill")
     backfill.backfill(_orders(t), t.accounts, both, out)
     return compare.compare_runs(spark, out, run_a, run_b)
+
+
+def churn_change_points(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The weeks in which a segment's inflow of churned accounts moved to a new level."""
+    from lapsewatch.operators import change_points
+    t = Tables(spark, base)
+    return change_points.churn_change_points(_orders(t), t.accounts, _params(as_of))
+
+
+def seasonal_segment_anomalies(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, limit: float = 3.5) -> DataFrame:
+    """Months in which a segment's revenue departs from its own trend and yearly pattern."""
+    from lapsewatch.operators import seasonal
+    t = Tables(spark, base)
+    return seasonal.seasonal_segment_anomalies(seasonal.monthly_revenue(_orders(t), t.accounts, as_of), limit)
+
+
+def active_accounts_any_window(spark: SparkSession, base: str, windows=None, out: str | None = None) -> DataFrame:
+    """Accounts buying within each window of dates, from daily summaries saved first.
+
+    ``windows`` lists pairs of a first and a last date; by default they are the
+    7, 30, 90 and 300 days that end with each report date.
+    """
+    from lapsewatch.operators import any_window
+    from lapsewatch.params import as_date
+    t = Tables(spark, base)
+    out = out or new_job_dir(spark, "daily_summaries")
+    any_window.save_daily_summaries(_orders(t), out)
+    asked = (any_window.report_windows(t.report_schedule) if windows is None else
+             spark.createDataFrame([(as_date(a), as_date(b)) for a, b in windows], "from_date date, to_date date"))
+    return any_window.active_accounts(spark.read.parquet(out), asked)
