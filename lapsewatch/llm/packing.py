@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -37,7 +37,8 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts beyond Latin letters and common punctuation, or with very long runs, go to the slower encoder.
-_UNUSUAL = re.compile(r"[^\x00-\x1b\x20-\x84\x86-ɏ‐-‧‰-⁞€]|\S{300}|\s{300}")
+_SPACE = r"\t-\r \x{a0}"
+_UNUSUAL = rf"[^\x00-\x1b\x20-\x{{84}}\x{{86}}-ɏ‐-‧‰-⁞€]|[^{_SPACE}]{{300}}|[{_SPACE}]{{300}}"
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
@@ -58,7 +59,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Dat
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
+def encoder(path: str) -> Callable[[pa.Array], list[np.ndarray]]:
     """The token ids of texts, and under ``ends`` whether each token can end a sentence.
 
     The ids are those of the tokenizers library.  Ordinary texts are encoded by
@@ -80,9 +81,10 @@ def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(slow.encode(t, add_special_tokens=False).ids, np.uint32) if _UNUSUAL.search(t)
-                else fast.encode_to_numpy(t, disallowed_special=()) for t in texts]
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        return [np.array(slow.encode(t, add_special_tokens=False).ids, np.uint32) if unusual else fast.encode_to_numpy(t, disallowed_special=())
+                for t, unusual in zip(texts.to_pylist(), pc.match_substring_regex(texts, _UNUSUAL).to_pylist())]
 
     encode.ends = np.zeros(max(ranks.values()) + len(special) + 1, bool)
     for token, i in ranks.items():
@@ -93,7 +95,7 @@ def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
 def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
     encode, sequence, held, size = encoder(path), TaskContext.get().partitionId() << 33, [], 0
     for batch in blocks(batches, "text"):
-        for doc, tokens in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
+        for doc, tokens in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
             held.append((doc, np.append(tokens, np.uint32(END))))
             size += len(tokens) + 1
         if size >= TOGETHER:
