@@ -1,8 +1,10 @@
 """Corpus steps over documents, against plain-Python versions on rows built here."""
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -259,13 +261,64 @@ def test_likely_words_score_higher(spark):
 
 def test_every_word_is_learned_from(monkeypatch):
     learned = []
-    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, window, words: learned.extend(words))
-    batch = pa.record_batch({"text": [" ".join(f"w{i}" for i in range(n)) for n in (5000, 1, 0, 333)]})
-    classes, _ = pseudo_likelihood.word_classes(np.zeros(pseudo_likelihood.WORDS))
-    weights = pseudo_likelihood.Network.start(np.ones(pseudo_likelihood.CLASSES))
-    list(pseudo_likelihood._train(iter([batch]), classes, weights))
-    own = classes[pseudo_likelihood._words(batch.column("text"))[0]]
-    assert sorted(learned) == sorted(own) and len(own) == 5334
+    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, classes, doc, begin, end: learned.extend(classes[begin:end]))
+    ranks = np.arange(5334, dtype=np.uint16)
+    batch = pa.record_batch({"ranks": [part.tobytes() for part in np.split(ranks, [5000, 5001, 5001])]})
+    weights = pseudo_likelihood.Network.start(np.full(pseudo_likelihood.CLASSES, 1 / pseudo_likelihood.CLASSES))
+    list(pseudo_likelihood._train(iter([batch]), np.arange(5334) % 256, weights))
+    assert learned == (ranks % 256).tolist()
+
+
+def plain_prediction(weights, classes, at):
+    """The logarithm of the probability of one word's class, by one sum after another."""
+    network = pseudo_likelihood.Network(weights.astype(float))
+    hidden = network.shift[:, 0].copy()
+    for k, step in enumerate((-2, -1, 1, 2)):
+        near = classes[at + step] if 0 <= at + step < len(classes) else 256
+        hidden += network.inputs[:, near] * network.places[k, :, 0]
+    hidden, (group, member) = np.tanh(hidden), divmod(classes[at], 16)
+    groups, members = network.groups @ hidden + network.group_bias[:, 0], network.members[group] @ hidden + network.member_bias[group, :, 0]
+    return groups[group] - math.log(np.exp(groups).sum()) + members[member] - math.log(np.exp(members).sum())
+
+
+def test_scores_like_word_by_word(spark, monkeypatch):
+    """All but ten words are rare, so that their counts come from the whole corpus."""
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN", 10)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz"[:rng.randint(1, 26)]) for _ in range(rng.randint(0, 30))) for _ in range(60)] + [None, "A b", "a"]
+    rows = spark.createDataFrame([(i % 50, t) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    counts = rows.select("text").mapInArrow(pseudo_likelihood._count, "word bigint, count bigint").groupBy("word").agg({"count": "sum"}).toDF("word", "count")
+    known = pseudo_likelihood.known_words(counts)
+    ranked = rows.mapInArrow(lambda batches: pseudo_likelihood._rank(batches, known), "row bigint, doc_id bigint, ranks binary, rare binary")
+    words, frequencies = pseudo_likelihood.learn_classes(ranked, counts, known)
+    weights = pseudo_likelihood.train(ranked, words, frequencies)
+    sizes = Counter(w for t in texts for w in (t or "").lower().split())
+    ranks = {w: int(words.look_up(pseudo_likelihood._words(pa.array([w]))[0])[0]) for w in sizes}
+    totals = Counter()
+    for word, n in sizes.items():
+        totals[words.classes[ranks[word]]] += n
+    want = []
+    for i, text in enumerate(texts):
+        own = (text or "").lower().split()
+        classes = [int(words.classes[ranks[w]]) for w in own]
+        score = sum(plain_prediction(weights, classes, k) + math.log(sizes[w] / totals[classes[k]]) for k, w in enumerate(own))
+        want.append((i % 50, len(own), pytest.approx(score, abs=1e-3)))
+    got = [(r.doc_id, r.tokens, r.log_probability) for r in pseudo_likelihood.score_with(ranked, counts, words, weights).collect()]
+    assert sorted(got) == sorted(want, key=lambda w: (w[0], w[1], w[2].expected))
+    assert sorted(ranks.values())[-1] == 10 and len({c for c in words.classes}) > 5
+
+
+def test_slope_is_that_of_the_mean_loss():
+    rng = np.random.default_rng(5)
+    classes, doc = rng.integers(0, 256, 40), np.arange(40) // 9
+    weights = pseudo_likelihood.Network.start(np.full(256, 1 / 256))
+    weights += rng.normal(0, 0.2, weights.size).astype(np.float32)
+    network = pseudo_likelihood.Network(weights)
+    network.predict(classes, doc, 3, 35, learn=True)
+    slope = network.slope.weights.astype(float)
+    for way in (slope, rng.normal(size=weights.size) * 0.01):
+        up, down = (pseudo_likelihood.Network((weights + sign * way).astype(np.float32)).predict(classes, doc, 3, 35).mean() for sign in (0.1, -0.1))
+        assert (down - up) / 0.2 == pytest.approx(slope @ way, rel=0.02, abs=1e-4)
 
 
 def test_empty_tables(spark):
