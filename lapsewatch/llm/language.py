@@ -9,8 +9,10 @@ most letters is the document's.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapsewatch.llm.samples import labelled_sample
-from lapsewatch.llm.textblocks import blocks, mix, utf8
+from lapsewatch.llm.textblocks import BLOCK_BYTES, blocks, utf8
 
 #: Documents of each language that a model is fitted on at most.
 SAMPLE = 2000
@@ -31,17 +33,28 @@ UNKNOWN = "und"
 
 FOUND = "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"
 
-#: First code points of script ranges that hold letters, and the script's number; 0: no letters.
+#: First code points of the ranges of scripts, each with the script's number; 9 stands for all others.
 SCRIPTS = (
-    (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00AA, 1), (0x00AB, 0), (0x00B5, 1), (0x00B6, 0),
-    (0x00BA, 1), (0x00BB, 0), (0x00C0, 1), (0x00D7, 0), (0x00D8, 1), (0x00F7, 0), (0x00F8, 1), (0x02B0, 0),  # Latin
-    (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0600, 6), (0x0700, 0),  # Greek, Cyrillic, Armenian, Hebrew, Arabic
-    (0x0900, 7), (0x0E00, 8), (0x0E80, 9), (0x10A0, 10), (0x1100, 11), (0x1200, 9),  # Indic, Thai, others, Georgian, Hangul, others
-    (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 12), (0x3100, 9), (0x3200, 0),  # Latin, Greek, signs, kana, others, signs
-    (0x3400, 13), (0xA000, 9), (0xAC00, 11), (0xD7B0, 0), (0xF900, 13), (0xFB00, 9), (0xFE00, 0),  # Han, others, Hangul, Han, others
-    (0xFE70, 6), (0xFEFF, 0), (0xFF21, 1), (0xFF3B, 0), (0xFF41, 1), (0xFF5B, 0), (0xFF66, 12), (0xFFA0, 11), (0xFFE0, 0),
-    (0x10000, 9), (0x1F000, 0), (0x20000, 13), (0x40000, 0))
-_FROM, _SCRIPT = np.array([a for a, _ in SCRIPTS]), np.array([s for _, s in SCRIPTS], np.int8)
+    (0x0000, 1), (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0600, 6), (0x0700, 9),  # Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic
+    (0x0750, 6), (0x0780, 9), (0x08A0, 6), (0x0900, 7), (0x0E00, 8), (0x0E80, 9), (0x10A0, 10), (0x1100, 11), (0x1200, 9),  # Indic, Thai, Georgian, Hangul
+    (0x1C80, 3), (0x1C90, 10), (0x1CC0, 9), (0x1D00, 1), (0x1F00, 2), (0x2000, 1), (0x2C00, 9), (0x2C60, 1), (0x2C80, 9), (0x2DE0, 3),
+    (0x2E80, 13), (0x3040, 12), (0x3100, 9), (0x3130, 11), (0x3190, 9), (0x31F0, 12), (0x3200, 9), (0x3400, 13), (0xA000, 9),  # kana, Han
+    (0xA640, 3), (0xA6A0, 9), (0xA720, 1), (0xA800, 9), (0xA960, 11), (0xA980, 9), (0xAB30, 1), (0xAB70, 9), (0xAC00, 11), (0xD800, 9), (0xF900, 13),
+    (0xFB00, 1), (0xFB13, 4), (0xFB1D, 5), (0xFB50, 6), (0xFE00, 9), (0xFE70, 6), (0xFF00, 1), (0xFF66, 12), (0xFFA0, 11), (0x10000, 9), (0x20000, 13))
+#: A mark that belongs to the letter before it, such as a vowel sign.
+MARK = -1
+
+
+@lru_cache(maxsize=1)
+def scripts() -> np.ndarray:
+    """The script of every code point that Unicode calls a letter, ``MARK`` for marks, and 0 for all else."""
+    starts, numbers = (np.array(column) for column in zip(*SCRIPTS))
+    kinds = np.array([unicodedata.category(chr(c))[0] for c in range(0x110000)])
+    script = numbers[np.searchsorted(starts, np.arange(len(kinds)), "right") - 1]
+    return np.where(kinds == "L", script, np.where(kinds == "M", MARK, 0)).astype(np.int8)
+
+
+SCRIPT_COUNT = max(number for _, number in SCRIPTS) + 1
 
 TRIPLES = 1 << 16
 
@@ -51,7 +64,7 @@ class LanguageModel:
     """Log-likelihoods of hashed byte triples, and the scripts each language uses."""
 
     languages: list[str]
-    triples: np.ndarray  # triples x languages
+    triples: np.ndarray  # languages x triples
     scripts: np.ndarray  # scripts x languages
 
 
@@ -66,14 +79,14 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     parts = rows.select("text", "label").repartition(4).mapInArrow(_count, "label string, triples binary, scripts binary").collect()
     names = sorted({r.label for r in parts})
     if not names:
-        return LanguageModel([], np.zeros((TRIPLES, 0), np.float32), np.zeros((_SCRIPT.max() + 1, 0), bool))
-    triples, scripts = np.zeros((TRIPLES, len(names))), np.zeros((_SCRIPT.max() + 1, len(names)))
+        return LanguageModel([], np.zeros((0, TRIPLES), np.float32), np.zeros((SCRIPT_COUNT, 0), bool))
+    triples, scripts = np.zeros((TRIPLES, len(names))), np.zeros((SCRIPT_COUNT, len(names)))
     for r in parts:
         triples[:, names.index(r.label)] += np.frombuffer(r.triples, np.int64)
         scripts[:, names.index(r.label)] += np.frombuffer(r.scripts, np.int64)
     scores = np.log((triples + 0.5) / (triples.sum(0) + 0.5 * TRIPLES))
     used = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(0), 1)
-    return LanguageModel(names, (scores - scores.mean(1, keepdims=True)).astype(np.float32), used)
+    return LanguageModel(names, np.ascontiguousarray((scores - scores.mean(1, keepdims=True)).T, np.float32), used)
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -82,22 +95,23 @@ def label_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] =
     ``docs`` needs ``text`` and the columns to ``keep``; kept columns with the
     name of a new one give way to it.  Returns one row per row: ``lang_pred``,
     ``score`` (the share of letters that lie in spans of that language) and
-    ``spans`` with their ``start`` and ``end`` in characters.  A text that is
+    ``spans`` with their ``start`` and ``end`` in characters.  Repeated rows get
+    equal results, and a very long text is labelled as a whole.  A text that is
     null or has no letter is ``und`` with score 0 and no spans; equal scores go
     to the language first by name.
     """
     found = StructType.fromDDL(FOUND)
     kept = [c for c in keep if c not in found.names]
     rows = docs.select(*dict.fromkeys([*kept, "text"]))
-    return rows.mapInArrow(lambda batches: (_label(b, model, kept) for b in blocks(batches, "text")),
+    return rows.mapInArrow(lambda batches: (_label(b, model, kept) for b in blocks(batches, "text", BLOCK_BYTES * 8 // max(8, len(model.languages)))),
                            StructType([*docs.select(*kept).schema.fields, *found.fields]))
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
-    """The script of the character that begins at each byte; 0 for other bytes and for no letter."""
-    script = np.zeros(len(data), np.int8)
+    """The script of the letter that begins at each byte, or ``MARK``; 0 for other bytes and characters."""
+    script, table = np.zeros(len(data), np.int8), scripts()
     plain = data < 0x80
-    script[plain] = _ASCII[data[plain]]
+    script[plain] = table[data[plain]]
     lead = np.flatnonzero(data >= 0xC0)
     if len(lead):
         kind = data[lead].astype(np.int64)
@@ -105,18 +119,18 @@ def _letters(data: np.ndarray) -> np.ndarray:
         for k in (1, 2, 3):
             more = kind >= (0xC0, 0xE0, 0xF0)[k - 1]
             code = np.where(more, code << 6 | data[np.minimum(lead + k, len(data) - 1)] & 0x3F, code)
-        script[lead] = _SCRIPT[np.searchsorted(_FROM, code, "right") - 1]
+        script[lead] = table[code]
     return script
 
 
-_ASCII = _SCRIPT[np.searchsorted(_FROM, np.arange(128), "right") - 1]
-
-
 def _words(texts: pa.Array):
-    """Bytes, letters by script, hashed byte triples, and bounds of the words of letters."""
+    """Bytes, letters by script, hashed byte triples, and bounds of the words of letters.
+
+    Marks belong to words but are no letters, and no word is made of them alone.
+    """
     data, offsets = utf8(texts)
     script = _letters(data)
-    inside = script > 0
+    inside = script != 0
     follow = data & 0xC0 == 0x80
     for _ in range(3):  # bytes that continue a letter belong to it
         inside[1:] |= follow[1:] & inside[:-1]
@@ -125,6 +139,10 @@ def _words(texts: pa.Array):
     edge = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
     starts = np.flatnonzero((edge[:-1] == 1) | (cut[:-1] & inside))
     ends = np.flatnonzero(np.concatenate([[False], inside]) & ((edge == -1) | cut))
+    if len(starts):
+        some = np.maximum.reduceat(script, starts) > 0
+        starts, ends = starts[some], ends[some]
+    script = np.maximum(script, 0)
     plain = np.where(inside, data, 32).astype(np.uint32)
     plain[(plain >= 65) & (plain <= 90)] += 32
     padded = np.concatenate([[32], plain, [32]]).astype(np.uint32)
@@ -139,7 +157,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, offsets, script, triple, *_ = _words(batch.column("text"))
         for i, label in enumerate(batch.column("label").to_pylist()):
             a, b = offsets[i], offsets[i + 1]
-            of = counts.setdefault(label, (np.zeros(TRIPLES, np.int64), np.zeros(_SCRIPT.max() + 1, np.int64)))
+            of = counts.setdefault(label, (np.zeros(TRIPLES, np.int64), np.zeros(SCRIPT_COUNT, np.int64)))
             of[0][:] += np.bincount(triple[a:b], minlength=TRIPLES)
             of[1][:] += np.bincount(script[a:b], minlength=len(of[1])) * (np.arange(len(of[1])) > 0)
     if counts:
@@ -152,9 +170,10 @@ def _label(batch: pa.RecordBatch, model: LanguageModel, keep: list[str]) -> pa.R
     n, k = batch.num_rows, len(model.languages)
     if not len(starts) or not k:
         return _rows(batch.select(keep), [UNKNOWN] * n, np.zeros(n), np.zeros(n + 1, np.int32), [], [], [])
-    sums = np.zeros((len(data) + 1, k))
-    np.cumsum(model.triples[triple], axis=0, dtype=np.float64, out=sums[1:])
-    scores = (sums[ends] - sums[starts]).astype(np.float32)
+    scores, sums = np.empty((len(starts), k), np.float32), np.zeros(len(data) + 1)
+    for language, own in enumerate(model.triples):
+        np.cumsum(own[triple], dtype=np.float64, out=sums[1:])
+        scores[:, language] = sums[ends] - sums[starts]
     allowed = model.scripts[np.maximum.reduceat(script, starts)]
     narrowed = allowed.any(1) & ~allowed.all(1)
     scores[narrowed] = np.where(allowed[narrowed], scores[narrowed], -1e4)
@@ -195,9 +214,9 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     sizes, begins = sizes[order], first[:-1][order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
-    back = np.empty(scores.shape, np.int8)
+    back = np.empty(scores.shape, np.int16)
     best = np.zeros((len(order), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(active):
         now = best[:n]
         top = now.argmax(1)
@@ -205,7 +224,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
         word = begins[:n] + t
         back[word] = np.where(now >= other, own, top[:, None])
         best[:n] = np.maximum(now, other) + scores[word]
-    state, out = best.argmax(1).astype(np.int8), np.empty(len(scores), np.int64)
+    state, out = best.argmax(1).astype(np.int16), np.empty(len(scores), np.int64)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         word = begins[:n] + t

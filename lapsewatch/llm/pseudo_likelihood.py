@@ -37,7 +37,7 @@ CONTEXT = 8
 #: Places in the window before and behind the missing word, and the width of the hidden layer.
 WINDOW, HIDDEN = (-2, -1, 1, 2), 24
 #: Times the corpus is gone through, positions in a step, the step's length, and what keeps the first steps from being too long.
-ROUNDS, STEP, RATE, FIRM = 2, 4096, 0.1, np.float32(1e-5)
+ROUNDS, STEP, RATE, FIRM = 2, 8192, 0.15, np.float32(1e-5)
 
 
 class Words(NamedTuple):
