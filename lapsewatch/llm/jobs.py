@@ -7,6 +7,7 @@ would check or store: identifiers, counts, checksums and decisions.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,17 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return top_products.top_products(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
-def documents_without_personal_data(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
-    """All documents with surrogates for personal data, and where these stand.
+def surrogate_key() -> str:
+    """The key in ``SURROGATE_KEY``, or a new secret one that nobody can use to undo the exchange.
 
-    The key comes from ``SURROGATE_KEY`` unless it is given; without either the
-    surrogates follow a public key and hide nothing from those who know it.
+    With a key of its own, every run gives the same value another surrogate.
     """
-    return surrogates.replace_personal_data(_read(spark, base, "documents"), key or os.environ.get("SURROGATE_KEY", "public"))
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
+    """All documents with surrogates for personal data, and where these stand."""
+    return surrogates.replace_personal_data(_read(spark, base, "documents"), key or surrogate_key())
 
 
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,14 @@ from lapsewatch.llm.textblocks import blocks
 #: Titles that names follow, in Latin and in Cyrillic letters.
 TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr господин Mrs Ms Miss Frau Madame Mme Señora Sra госпожа Dr Prof".split()
 
+#: Common first names; with a family name behind them they need no title.
+FIRST_NAMES = """Adam Alexander Alice Andrea Andrew Anna Anthony Barbara Benjamin Brian Carlos Carmen Catherine Charles Charlotte Christian Christine Claire
+Claudia Daniel David Diego Dmitri Edward Elena Elizabeth Emily Emma Eric Fernando Francisco François Frank Franz George Hannah Hans Heinrich Helen Henry Isabel
+Ivan Jack Jacques James Jane Jean Jennifer Jessica Joan John José Joseph Juan Julia Karen Karl Katherine Kevin Klaus Laura Linda Louis Lucas Lucía Luis Manuel
+Marco Margaret María Marie Mark Martin Mary Matthew Michael Miguel Monika Nancy Natalia Nicolas Nikolai Olga Olivia Oliver Otto Pablo Patricia Paul Pedro Peter
+Philippe Pierre Rachel Rebecca Richard Robert Sabine Samuel Sandra Sarah Sergei Sofia Stefan Stephen Susan Tatiana Thomas Tom Ursula Victor Walter William
+Wolfgang Анна Борис Владимир Дмитрий Елена Иван Мария Михаил Наталья Николай Ольга Пётр Сергей Татьяна Юрий""".split()
+
 #: Words in small letters within names, and words that begin a sentence rather than go on with a name.
 PARTICLES = "van von der den de del della di da dos das du la le ten ter zu zur bin ibn al".split()
 OPENINGS = "The This That These Those In On At To Of For From With By As If It Is Was He She They We You And But Or Not When Then There An A I".split()
@@ -43,12 +51,13 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+.])(?:\+\d{1,3}[ .-]?(?P<phone>(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4})|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?![\w]|-\d)",
+    "person": rf"\b(?P<person>(?:{'|'.join(FIRST_NAMES)})(?:{_NEXT}{_NAME})+)",
     "name": r"\b(?P<title>" + "|".join(TITLES) + r")\b\.? (?P<name>" + f"{_BEFORE}{_NAME}(?:{_NEXT}{_NAME})*|{_CAPITAL}\\b\\.?)",
 }
 _DETECT = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without a title and a capital holds no name; one without any of the others holds nothing else to detect.
 _TITLED = "(?:" + "|".join(TITLES) + r")\.? (?:(?:" + "|".join(PARTICLES) + r") )*\p{Lu}"
-_HINT = _TITLED + r"|\d[ .-]?\d|@|(?:ASIA|AKIA)|(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]"
+_HINT = _TITLED + rf"|\b(?:{'|'.join(FIRST_NAMES)}) " + r"|\d[ .-]?\d|@|(?:ASIA|AKIA)|(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]"
 
 #: Characters that are exchanged within their own kind; all others stay.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя",
@@ -57,20 +66,25 @@ _PLACE = {c: (alphabet, i) for alphabet in _ALPHABETS for i, c in enumerate(alph
 #: Letters of names that are exchanged within their own kind, so that the new name can be spoken.
 _SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœ", "çðñþßćčďğłńňřśşšťźżž", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь")
 _SOUND = {c: (alphabet, i) for alphabet in _SOUNDS for i, c in enumerate(alphabet)}
+#: Characters that are exchanged as one number.
+TOGETHER = 64
 _HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every value to replace, from left to right.
 
-    A name is found behind a title; the same text's other mentions of it, whole
-    or in part, are found too.
+    A name is found behind a title, or where a common first name begins it; the
+    same text's other mentions of it, whole or in part, are found too.  A long
+    number is a card's only if its check digit is right.
     """
     found = []
     for m in _DETECT.finditer(text):
         kind = next(k for k in PATTERNS if m[k + "_"] is not None)
         part = kind if kind in _DETECT.groupindex and m[kind] is not None else kind + "_"
-        found.append((*m.span(part), kind))
+        if kind == "card" and not _is_card(m["card_"]):
+            continue
+        found.append((*m.span(part), "name" if kind == "person" else kind))
     names = {n for start, end, kind in found if kind == "name" for n in re.findall(_NAME, text[start:end])}
     if not names:
         return found
@@ -82,8 +96,11 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found + more)
 
 
-def _number(key: bytes, *parts: object) -> int:
-    return int.from_bytes(hashlib.blake2b(repr(parts).encode(), key=key, digest_size=16).digest(), "little")
+def _number(key: bytes, form: str, turn: int, half: int, side: int) -> int:
+    """A keyed number below ``side``, a power of two, from all bits of ``half``."""
+    bits = side.bit_length() - 1
+    text = b"%d %d %s" % (turn, len(form), form.encode()) + half.to_bytes(half.bit_length() // 8 + 1, "little")
+    return int.from_bytes(hashlib.blake2b(text, key=key, digest_size=bits // 8 + 1).digest(), "little") % side
 
 
 def permute(key: bytes, value: int, size: int, form: str) -> int:
@@ -102,7 +119,7 @@ def permute(key: bytes, value: int, size: int, form: str) -> int:
         while True:
             a, b = divmod(x, side)
             for r in range(4):
-                a, b = b, a ^ _number(key, form, r, b) % side
+                a, b = b, a ^ _number(key, form, r, b, side)
             if (x := a * side + b) < size:
                 return x
 
@@ -110,7 +127,7 @@ def permute(key: bytes, value: int, size: int, form: str) -> int:
         while True:
             a, b = divmod(x, side)
             for r in reversed(range(4)):
-                a, b = b ^ _number(key, form, r, a) % side, a
+                a, b = b ^ _number(key, form, r, a, side), a
             if (x := a * side + b) < size:
                 return x
 
@@ -118,8 +135,22 @@ def permute(key: bytes, value: int, size: int, form: str) -> int:
 
 
 def _exchange(key: bytes, text: str, kind: str) -> str:
-    """Another text of the same form: its letters and digits are one number in a mixed base."""
+    """Another text of the same form.
+
+    The letters and digits of up to ``TOGETHER`` characters are one number in a
+    mixed base.  The parts of a longer text follow each other, and how one is
+    exchanged depends on all before it.
+    """
     places = _HEX if kind == "secret" and _HEX.keys() >= set(text) else _SOUND if kind == "name" else _PLACE
+    out, before = [], b""
+    for at in range(0, len(text), TOGETHER):
+        part = text[at:at + TOGETHER]
+        out.append(_exchange_part(key, part, kind + before.hex(), places))
+        before = hashlib.blake2b(before + out[-1].encode(), digest_size=16).digest()
+    return "".join(out)
+
+
+def _exchange_part(key: bytes, text: str, kind: str, places: dict[str, tuple[str, int]]) -> str:
     value, size, form = 0, 1, []
     for c in text:
         alphabet, i = places.get(c, (c, 0))
@@ -138,6 +169,11 @@ def _check_digit(digits: str) -> int:
     return -sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
+def _is_card(number: str) -> bool:
+    digits = re.sub(r"\D", "", number)
+    return int(digits[-1]) == _check_digit(digits[:-1])
+
+
 def surrogate(key: bytes, kind: str, value: str) -> str:
     """What stands for ``value``."""
     if kind == "card":

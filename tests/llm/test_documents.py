@@ -218,6 +218,33 @@ def test_surrogates(spark):
     assert sorted(surrogates.permute(b"k", i, 1000, "f") for i in range(1000)) == list(range(1000))
 
 
+def test_long_secrets_are_exchanged_throughout():
+    """Secrets made up for the test."""
+    rng = random.Random(3)
+    for size in (20, 63, 64, 65, 120, 300, 8000, 100_000):
+        value = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(size))
+        new, other = surrogates.surrogate(b"k", "secret", value), surrogates.surrogate(b"k", "secret", value[:-1] + ("a" if value[-1] != "a" else "b"))
+        assert len(new) == size and new != other
+        same = [a == b for a, b in zip(value, new)]
+        assert sum(same) < size * 0.15 + 5 and not any(all(same[i:i + 12]) for i in range(0, size - 12, 3))
+    url = surrogates.find_entities("see http://a.example/?token=" + "x1" * 50_000)
+    assert [(b - a, kind) for a, b, kind in url] == [(100_000, "secret")]
+
+
+def test_numbers_that_are_no_cards_stay():
+    """ISBNs, times and ids; the last number has a right check digit."""
+    texts = ["ISBN 9783161484101", "at 1700000000123", "id 9807915762804490", "card 4539 1488 0343 6467"]
+    assert [[kind for *_, kind in surrogates.find_entities(text)] for text in texts] == [[], [], [], ["card"]]
+
+
+def test_names_without_titles():
+    """People made up for the test."""
+    found = lambda text: [text[a:b] for a, b, _ in surrogates.find_entities(text)]
+    assert found("Anna Weber called John A. Smith. Weber paid.") == ["Anna Weber", "John A. Smith", "Weber"]
+    assert found("Anna called. Mark The day. Public License, The The") == []
+    assert surrogates.surrogate(b"k", "name", "Anna Weber") != surrogates.surrogate(b"k", "name", "Anna Meyer")
+
+
 def test_full_names_have_surrogates_of_their_own():
     # Made-up people who share a family name.
     rng = random.Random(9)
