@@ -7,8 +7,6 @@ stage can be looked into on its own.  Every run starts from the documents.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +35,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, under the key in ``SURROGATE_KEY``."""
-    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "public")).select(*docs.columns)
+    """Put surrogates in the place of personal data, under the key in ``SURROGATE_KEY`` or one made for this run."""
+    return surrogates.replace_personal_data(docs, jobs.surrogate_key()).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
