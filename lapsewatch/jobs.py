@@ -673,3 +673,9 @@ def active_accounts_any_window(spark: SparkSession, base: str, windows=None, out
     asked = (any_window.report_windows(t.report_schedule) if windows is None else
              spark.createDataFrame([(as_date(a), as_date(b)) for a, b in windows], "from_date date, to_date date"))
     return any_window.active_accounts(spark.read.parquet(out), asked)
+
+
+def company_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts of one company, whose name may be spelled differently."""
+    from lapsewatch.operators import companies
+    return companies.company_groups(Tables(spark, base).accounts)
