@@ -679,3 +679,10 @@ def company_groups(spark: SparkSession, base: str) -> DataFrame:
     """Accounts of one company, whose name may be spelled differently."""
     from lapsewatch.operators import companies
     return companies.company_groups(Tables(spark, base).accounts)
+
+
+def churn_hazard_factors(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, churn_days: int = 300) -> DataFrame:
+    """How segment, first order value and joining date raise or lower the risk of churning at any age."""
+    from lapsewatch.operators import hazard
+    t = Tables(spark, base)
+    return hazard.churn_hazard_factors(_orders(t), t.accounts, _params(as_of, churn_days=churn_days))
