@@ -686,3 +686,10 @@ def churn_hazard_factors(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ch
     from lapsewatch.operators import hazard
     t = Tables(spark, base)
     return hazard.churn_hazard_factors(_orders(t), t.accounts, _params(as_of, churn_days=churn_days))
+
+
+def customer_lifetime_model(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each account is still a customer, and how often it will buy next year."""
+    from lapsewatch.operators import lifetime
+    t = Tables(spark, base)
+    return lifetime.customer_lifetime_model(lifetime.buying_histories(_orders(t), t.accounts, as_of))
