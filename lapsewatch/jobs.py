@@ -693,3 +693,18 @@ def customer_lifetime_model(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
     from lapsewatch.operators import lifetime
     t = Tables(spark, base)
     return lifetime.customer_lifetime_model(lifetime.buying_histories(_orders(t), t.accounts, as_of))
+
+
+def risk_change_drivers(spark: SparkSession, base: str, date_a="1998-06-29", date_b="1998-12-28", churn_days: int = 300) -> DataFrame:
+    """The few segments, nations, tiers and order statuses that explain most of a change in revenue at risk."""
+    from lapsewatch.operators import drivers
+    t = Tables(spark, base)
+    params = _params(date_b, churn_days=churn_days)
+    return drivers.risk_change_drivers(drivers.revenue_cells(_orders(t, "o_orderstatus"), t.accounts, date_a, date_b, params))
+
+
+def revenue_bridge(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each year's revenue change per segment by new, returned, growing, shrinking and lost accounts."""
+    from lapsewatch.operators import drivers
+    t = Tables(spark, base)
+    return drivers.revenue_bridge(_orders(t), t.accounts, as_of)
