@@ -708,3 +708,11 @@ def revenue_bridge(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
     from lapsewatch.operators import drivers
     t = Tables(spark, base)
     return drivers.revenue_bridge(_orders(t), t.accounts, as_of)
+
+
+def streaming_order_resolution(spark: SparkSession, base: str, wait_days: int = 7, out: str | None = None) -> DataFrame:
+    """Hold orders of unknown accounts until the change feed brings the account, and release each once."""
+    from lapsewatch.streaming.common import feed_path, read_feed
+    from lapsewatch.streaming.resolution import run_order_resolution
+    orders, changes = (read_feed(spark, feed_path(base, table), table) for table in ("order_headers", "account_changes"))
+    return run_order_resolution(orders, changes, Tables(spark, base).accounts, out or new_job_dir(spark, "order_resolution"), wait_days)

@@ -28,8 +28,8 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str, stop_after_batches: int | None = None) -> None:
-    """Process everything available now through ``handler`` and stop.
+def run_to_end(stream: DataFrame, handler, checkpoint: str, stop_after_batches: int | None = None, output_mode: str = "append") -> bool:
+    """Process everything available now through ``handler``; tell whether the end was reached.
 
     ``stop_after_batches`` stops the query after that many micro-batches, as
     an interruption would; a later run with the same checkpoint resumes.
@@ -42,7 +42,7 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, stop_after_batches:
         handler(df, epoch_id)
         seen["n"] += 1
 
-    query = (stream.writeStream.foreachBatch(guarded)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(guarded)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     try:
@@ -50,6 +50,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, stop_after_batches:
     except Exception as err:
         if stop_after_batches is None or "_Stop" not in str(err):
             raise
+        return False
+    return True
 
 
 class _Stop(RuntimeError):
