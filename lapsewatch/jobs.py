@@ -434,28 +434,28 @@ def incremental_order_load(spark: SparkSession, base: str, out: str | None = Non
 
 # -- streaming ---------------------------------------------------------------------
 
-def _order_feed(spark: SparkSession, base: str, out: str | None, **kw):
+def _order_feed(spark: SparkSession, base: str) -> DataFrame:
     from lapsewatch.streaming.common import feed_path, read_feed
-    from lapsewatch.streaming.orders import run_order_feed
-    stream = read_feed(spark, feed_path(base, "order_headers"), "order_headers")
-    return run_order_feed(stream, out or new_job_dir(spark, "order_feed"), **kw)
+    return read_feed(spark, feed_path(base, "order_headers"), "order_headers")
 
 
 def streaming_order_dedup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Current orders kept up to date from the raw order feed as a stream."""
-    return _order_feed(spark, base, out).current_orders()
+    from lapsewatch.streaming.orders import run_order_feed
+    return run_order_feed(_order_feed(spark, base), out or new_job_dir(spark, "order_feed"))
 
 
 def streaming_daily_order_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Daily order counts and revenue kept current from the raw order feed."""
-    return _order_feed(spark, base, out, totals=True).daily_totals()
+    from lapsewatch.streaming.orders import daily_totals, run_order_totals
+    return daily_totals(run_order_totals(_order_feed(spark, base), out or new_job_dir(spark, "order_totals")))
 
 
 def streaming_churn_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The segment churn summary maintained from the order feed stream."""
-    from lapsewatch.streaming.orders import streaming_churn_summary as summary
-    feed = _order_feed(spark, base, out, totals=True)
-    return summary(feed, Tables(spark, base).accounts, _params(as_of))
+    from lapsewatch.streaming.orders import churn_summary, run_order_totals
+    totals = run_order_totals(_order_feed(spark, base), out or new_job_dir(spark, "order_totals"))
+    return churn_summary(totals, Tables(spark, base).accounts, _params(as_of))
 
 
 def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -468,10 +468,8 @@ def streaming_account_upsert(spark: SparkSession, base: str, out: str | None = N
 
 def streaming_silence_alarms(spark: SparkSession, base: str, churn_days: int = 300, out: str | None = None) -> DataFrame:
     """Alarms raised as accounts fall silent, and cancelled by newer orders, from the order feed stream."""
-    from lapsewatch.streaming.common import feed_path, read_feed
     from lapsewatch.streaming.silence import run_silence_alarms
-    stream = read_feed(spark, feed_path(base, "order_headers"), "order_headers")
-    return run_silence_alarms(stream, out or new_job_dir(spark, "silence_alarms"), churn_days)
+    return run_silence_alarms(_order_feed(spark, base), out or new_job_dir(spark, "silence_alarms"), churn_days)
 
 
 # -- approximate views ---------------------------------------------------------------

@@ -14,28 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.orders import ORDER_COLUMNS, current_orders
-from lapsewatch.sources.stored import StoredTable
+from lapsewatch.sources.steps import last_step, read_steps, save_step
 
 ORDER_SCHEMA = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(15,2), "
                 "o_orderdate date, ingested_at timestamp_ntz, batch_no int")
 
 
-def order_table(spark: SparkSession, root: str, buckets: int | None = None) -> StoredTable:
-    """The current-order table under ``root``: per order key, the row with the latest ``ingested_at``."""
-    return StoredTable(spark, f"{root.rstrip('/')}/orders", ORDER_SCHEMA, "o_orderkey", current_orders, buckets)
+def order_path(root: str) -> str:
+    return f"{root.rstrip('/')}/orders"
+
+
+def loaded_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The current orders loaded under ``root``: per order key, the row with the latest ``ingested_at``."""
+    return current_orders(read_steps(spark, order_path(root), ORDER_SCHEMA))
 
 
 def last_committed_batch(spark: SparkSession, root: str) -> int | None:
-    return order_table(spark, root).last_step
+    return last_step(spark, order_path(root))
 
 
 def incremental_order_load(order_headers: DataFrame, root: str, batches_per_step: int = 128,
-                           max_steps: int | None = None, buckets: int | None = None) -> DataFrame:
+                           max_steps: int | None = None) -> DataFrame:
     """Load every batch after the last recorded one into the table under
     ``root`` and return the table.  ``max_steps`` stops early (a later call
     resumes where this one stopped)."""
-    table = order_table(order_headers.sparkSession, root, buckets)
-    done = table.last_step
+    done = last_committed_batch(order_headers.sparkSession, root)
     pending = order_headers.select("batch_no").distinct()
     if done is not None:
         pending = pending.filter(F.col("batch_no") > done)
@@ -44,5 +47,5 @@ def incremental_order_load(order_headers: DataFrame, root: str, batches_per_step
     steps = [todo[i:i + batches_per_step] for i in range(0, len(todo), batches_per_step)]
     for step in steps[:max_steps]:
         rows = order_headers.filter(F.col("batch_no").between(step[0], step[-1]))
-        table.add(current_orders(rows.select(*ORDER_COLUMNS)), step[-1])
-    return table.read()
+        save_step(current_orders(rows.select(*ORDER_COLUMNS)), order_path(root), step[-1])
+    return loaded_orders(order_headers.sparkSession, root)

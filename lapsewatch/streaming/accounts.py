@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.changes import UPSERT_COLUMNS, VALUE_COLUMNS, last_changes
-from lapsewatch.sources.stored import StoredTable
+from lapsewatch.sources.steps import last_step, read_steps, save_step
 from lapsewatch.streaming.common import run_to_end
 
 SCHEMA = ("c_custkey bigint, c_name string, c_mktsegment string, c_nationkey int, c_acctbal decimal(12,2), "
@@ -31,32 +31,35 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 
 class AccountTable:
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.table = StoredTable(spark, f"{root.rstrip('/')}/accounts", SCHEMA, "c_custkey", latest_rows, buckets)
+    """The account table under ``root``, one step for the snapshot and one for each set of changes."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/accounts"
 
     def initialise(self, accounts: DataFrame) -> None:
         """Seed the table with the snapshot unless it already exists."""
-        self.table.add(accounts.select(
+        save_step(accounts.select(
             "c_custkey", *VALUE_COLUMNS,
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-            F.lit(False).alias("deleted")), step=-1)
+            F.lit(False).alias("deleted")), self.path, -1)
 
     def merge(self, changes: DataFrame, step: int | None = None) -> None:
         """Apply a set of changes as ``step`` (else as the next one)."""
         if step is None:
-            step = self.table.last_step + 1
-        self.table.add(last_changes(changes).withColumn("deleted", F.col("op") == "D").drop("op"), step)
+            step = last_step(self.spark, self.path) + 1
+        save_step(last_changes(changes).withColumn("deleted", F.col("op") == "D").drop("op"), self.path, step)
 
     def current(self) -> DataFrame:
-        return self.table.read().filter(~F.col("deleted")).select(*UPSERT_COLUMNS)
+        return latest_rows(read_steps(self.spark, self.path, SCHEMA)).filter(~F.col("deleted")).select(*UPSERT_COLUMNS)
 
 
 def streaming_account_upsert(accounts: DataFrame, changes_stream: DataFrame, root: str,
-                             stop_after_batches: int | None = None, buckets: int | None = None) -> DataFrame:
+                             stop_after_batches: int | None = None) -> DataFrame:
     """Run the change feed stream to the end of the available input and return
     the account table."""
-    table = AccountTable(accounts.sparkSession, root, buckets)
+    table = AccountTable(accounts.sparkSession, root)
     table.initialise(accounts)
     run_to_end(changes_stream, table.merge, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
     return table.current()

@@ -1,22 +1,19 @@
 """Streaming jobs over the raw order feed.
 
-Every micro-batch is reduced to the latest version of each order key it holds
-and added to the current-order table.  Where totals are kept, the micro-batch
-is first compared with the stored versions of the same orders: a new order
-counts ``+1`` with its values; an order replaced by a later version counts
-``-1`` with the old values and ``+1`` with the new ones; a repeat or an older
-version counts nothing.  Summed per customer and order day, these changes are
-added to a table of totals from which the daily totals and the customers'
-profiles are read.
-
-Both tables record the micro-batch they have reached, the totals before the
-orders.  A micro-batch repeated after a stop is thus counted once, wherever the
-stop fell.
+Current orders: every micro-batch is reduced to the latest version of each
+order key it holds and saved as a step; reading keeps the latest of all steps.
+
+Totals: Spark's state store keeps the versions of each order.  An order that a
+micro-batch touches counts ``+1`` with the values of its latest version and, if
+it was there before, ``-1`` with those of the version that was the latest until
+then; a repeat or an older version thus changes nothing.  Summed per customer
+and order day, these changes are saved as a step, and the totals are the sums
+over all steps.  No stored order is ever read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import days_between
@@ -24,9 +21,9 @@ from lapsewatch.functions.text import normalize_segment
 from lapsewatch.operators.profile import churned
 from lapsewatch.operators.segments import segment_churn_summary
 from lapsewatch.params import ChurnParams
-from lapsewatch.sources.incremental import order_table
+from lapsewatch.sources.incremental import loaded_orders, order_path
 from lapsewatch.sources.orders import current_orders
-from lapsewatch.sources.stored import StoredTable
+from lapsewatch.sources.steps import read_steps, save_step
 from lapsewatch.streaming.common import run_to_end
 
 MONEY = "decimal(38,2)"
@@ -43,72 +40,65 @@ def customer_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("o_custkey", "o_orderdate").agg(*_sums()).filter("orders <> 0 or priced <> 0 or revenue <> 0")
 
 
-def order_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """What ``incoming`` versions change in the totals, given the ``stored`` current orders."""
-    def counted(prefix, sign):
-        price = F.col(f"{prefix}.o_totalprice")
-        return F.struct(F.col(f"{prefix}.o_custkey").alias("o_custkey"),
-                        F.col(f"{prefix}.o_orderdate").alias("o_orderdate"),
-                        F.lit(sign).cast("bigint").alias("orders"),
-                        F.when(price.isNull(), 0).otherwise(sign).cast("bigint").alias("priced"),
+def order_versions(stream: DataFrame) -> DataFrame:
+    """The versions of each order, a handful at most, with the time of the micro-batch that brought them."""
+    version = F.struct("ingested_at", "arrived", "o_custkey", "o_orderdate", "o_totalprice")
+    return stream.withColumn("arrived", F.current_timestamp()).groupBy("o_orderkey").agg(F.collect_set(version).alias("versions"))
+
+
+def order_changes(touched: DataFrame) -> DataFrame:
+    """What the last micro-batch changed in the totals, given all ``versions`` of the orders it touched."""
+    def counted(version: str, sign: int):
+        price = F.col(f"{version}.o_totalprice")
+        return F.struct(F.col(f"{version}.o_custkey").alias("o_custkey"), F.col(f"{version}.o_orderdate").alias("o_orderdate"),
+                        F.lit(sign).cast("bigint").alias("orders"), F.when(price.isNull(), 0).otherwise(sign).cast("bigint").alias("priced"),
                         (F.coalesce(price, F.lit(0)) * sign).cast(MONEY).alias("revenue"))
-    known = F.col("old.o_orderkey").isNotNull()
-    return (incoming.alias("new").join(stored.alias("old"), F.col("new.o_orderkey") == F.col("old.o_orderkey"), "left")
-            .filter(~known | (F.col("new.ingested_at") > F.col("old.ingested_at")))
-            .select(F.explode(F.array_compact(F.array(counted("new", 1), F.when(known, counted("old", -1))))).alias("c"))
-            .select("c.*"))
-
-
-class OrderFeed:
-    """The tables of the order feed under ``root``: current orders and, with ``totals``, the totals."""
-
-    def __init__(self, spark: SparkSession, root: str, totals: bool = False, buckets: int | None = None):
-        root = root.rstrip("/")
-        self.orders = order_table(spark, root, buckets)
-        self.totals = StoredTable(spark, f"{root}/totals", TOTALS_SCHEMA, "o_custkey", customer_days,
-                                  buckets) if totals else None
-
-    def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        last = self.orders.last_step
-        if last is not None and last >= epoch_id:
-            return
-        part = self.orders.save(current_orders(batch))
-        if self.totals:
-            changes = order_changes(self.orders.read_parts([part]), self.orders.read_like(part))
-            self.totals.add(customer_days(changes), epoch_id)
-        self.orders.commit(part, epoch_id)
-
-    def current_orders(self) -> DataFrame:
-        return self.orders.read()
-
-    def daily_totals(self) -> DataFrame:
-        """Orders and revenue per order day over the current orders."""
-        return (self.totals.read().filter("o_orderdate is not null").groupBy("o_orderdate").agg(*_sums())
-                .filter("orders > 0")
-                .select("o_orderdate", "orders", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")))
-
-    def customer_profile(self, accounts: DataFrame, as_of) -> DataFrame:
-        """The customer profile from the totals."""
-        live = (self.totals.read().filter("o_custkey is not null").groupBy("o_custkey")
-                .agg(*_sums(), F.min("o_orderdate").alias("first_order_date"),
-                     F.max("o_orderdate").alias("last_order_date")))
-        acc = accounts.select("c_custkey", "c_name", normalize_segment("c_mktsegment").alias("c_mktsegment"))
-        return acc.join(live, acc["c_custkey"] == live["o_custkey"], "left").select(
-            "c_custkey", "c_name", "c_mktsegment",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-            F.when(F.col("priced") > 0, F.col("revenue")).alias("total_revenue"),
-            "first_order_date", "last_order_date",
-            days_between(F.col("last_order_date"), F.lit(as_of)).alias("days_since_last_order"))
-
-
-def run_order_feed(stream: DataFrame, root: str, totals: bool = False, stop_after_batches: int | None = None,
-                   buckets: int | None = None) -> OrderFeed:
-    """Run the order feed stream to the end of the available input."""
-    feed = OrderFeed(stream.sparkSession, root, totals=totals, buckets=buckets)
-    run_to_end(stream, feed.handle, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
-    return feed
-
-
-def streaming_churn_summary(feed: OrderFeed, accounts: DataFrame, params: ChurnParams) -> DataFrame:
+
+    arrived = F.array_max(F.col("versions.arrived"))
+    both = (touched.withColumn("_arrived", arrived)
+            .select(F.array_max("versions").alias("new"), F.array_max(F.filter("versions", lambda v: v["arrived"] < F.col("_arrived"))).alias("old")))
+    return both.select(F.inline(F.array_compact(F.array(counted("new", 1), F.when(F.col("old").isNotNull(), counted("old", -1))))))
+
+
+def run_order_feed(stream: DataFrame, root: str, stop_after_batches: int | None = None) -> DataFrame:
+    """Follow the order stream to the end of the available input and return the current orders."""
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        save_step(current_orders(batch), order_path(root), epoch_id)
+
+    run_to_end(stream, save, f"{root.rstrip('/')}/_checkpoint", stop_after_batches)
+    return loaded_orders(stream.sparkSession, root)
+
+
+def run_order_totals(stream: DataFrame, root: str, stop_after_batches: int | None = None) -> DataFrame:
+    """Follow the order stream to the end of the available input and return the totals per customer and order day."""
+    path = f"{root.rstrip('/')}/totals"
+
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        save_step(customer_days(order_changes(batch)), path, epoch_id)
+
+    run_to_end(order_versions(stream), save, f"{root.rstrip('/')}/_checkpoint", stop_after_batches, "update")
+    return customer_days(read_steps(stream.sparkSession, path, TOTALS_SCHEMA))
+
+
+def daily_totals(totals: DataFrame) -> DataFrame:
+    """Orders and revenue per order day over the current orders."""
+    return (totals.filter("o_orderdate is not null").groupBy("o_orderdate").agg(*_sums()).filter("orders > 0")
+            .select("o_orderdate", "orders", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")))
+
+
+def customer_profile(totals: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
+    """The customer profile from the totals."""
+    live = (totals.filter("o_custkey is not null").groupBy("o_custkey")
+            .agg(*_sums(), F.min("o_orderdate").alias("first_order_date"), F.max("o_orderdate").alias("last_order_date")))
+    acc = accounts.select("c_custkey", "c_name", normalize_segment("c_mktsegment").alias("c_mktsegment"))
+    return acc.join(live, acc["c_custkey"] == live["o_custkey"], "left").select(
+        "c_custkey", "c_name", "c_mktsegment",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.when(F.col("priced") > 0, F.col("revenue")).alias("total_revenue"),
+        "first_order_date", "last_order_date",
+        days_between(F.col("last_order_date"), F.lit(as_of)).alias("days_since_last_order"))
+
+
+def churn_summary(totals: DataFrame, accounts: DataFrame, params: ChurnParams) -> DataFrame:
     """The segment churn summary from the totals of the feed."""
-    return segment_churn_summary(churned(feed.customer_profile(accounts, params.as_of), params), params)
+    return segment_churn_summary(churned(customer_profile(totals, accounts, params.as_of), params), params)

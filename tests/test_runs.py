@@ -76,15 +76,15 @@ def test_incremental_load_resumes_and_matches_current_orders(spark, sf0001):
     t = Tables(spark, sf0001)
     want = rows_of_spark(current_orders(t.order_headers))
     root = fresh_dir()
-    incremental.incremental_order_load(t.order_headers, root, batches_per_step=50, max_steps=2, buckets=4)
+    incremental.incremental_order_load(t.order_headers, root, batches_per_step=50, max_steps=2)
     first = incremental.last_committed_batch(spark, root)
     assert first is not None
-    got = rows_of_spark(incremental.incremental_order_load(t.order_headers, root, batches_per_step=50, buckets=4))
+    got = rows_of_spark(incremental.incremental_order_load(t.order_headers, root, batches_per_step=50))
     assert same_rows(got, want)
     # Merging batch by batch gives the same table as merging in larger steps.
     one_by_one = fresh_dir()
     small = t.order_headers.filter(F.col("batch_no").between(300, 315))
-    step1 = rows_of_spark(incremental.incremental_order_load(small, one_by_one, batches_per_step=1, buckets=4))
+    step1 = rows_of_spark(incremental.incremental_order_load(small, one_by_one, batches_per_step=1))
     assert same_rows(step1, rows_of_spark(current_orders(small)))
 
 
@@ -92,7 +92,7 @@ def test_account_merge_applies_each_change_once(spark, sf0001):
     from lapsewatch.sources.changes import upsert_accounts
     from lapsewatch.streaming.accounts import AccountTable
     t = Tables(spark, sf0001)
-    table = AccountTable(spark, fresh_dir(), buckets=4)
+    table = AccountTable(spark, fresh_dir())
     table.initialise(t.accounts)
     table.merge(t.account_changes)
     once = rows_of_spark(table.current())
@@ -108,21 +108,16 @@ def files_of(root):
             if f.endswith(".parquet")}
 
 
-def test_stop_in_the_middle_of_a_write_loses_nothing(spark, sf0001, monkeypatch):
-    from lapsewatch.sources.stored import StoredTable
+def test_stop_in_the_middle_of_a_write_loses_nothing(spark, sf0001):
     headers = Tables(spark, sf0001).order_headers
     root = fresh_dir()
-    incremental.incremental_order_load(headers, root, batches_per_step=50, max_steps=2, buckets=4)
+    incremental.incremental_order_load(headers, root, batches_per_step=50, max_steps=2)
     before = files_of(root)
-    shown = rows_of_spark(incremental.order_table(spark, root).read())
-
-    def stopped(*_):
-        raise RuntimeError("stopped")
-    with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "commit", stopped)
-        with pytest.raises(RuntimeError, match="stopped"):
-            incremental.incremental_order_load(headers, root, batches_per_step=50)
-    assert same_rows(rows_of_spark(incremental.order_table(spark, root).read()), shown)
+    shown = rows_of_spark(incremental.loaded_orders(spark, root))
+    # What a stopped step leaves: rows written, the step not noted.
+    step = sorted(r[0] for r in headers.select("batch_no").distinct().collect())[149]
+    current_orders(headers).limit(10).write.parquet(f"{incremental.order_path(root)}/rows/step={step}")
+    assert same_rows(rows_of_spark(incremental.loaded_orders(spark, root)), shown)
     got = incremental.incremental_order_load(headers, root, batches_per_step=50)
     assert same_rows(rows_of_spark(got), rows_of_spark(current_orders(headers)))
     # Steps add files and leave those of earlier steps as they were.
@@ -130,12 +125,10 @@ def test_stop_in_the_middle_of_a_write_loses_nothing(spark, sf0001, monkeypatch)
     assert all(after[f] == t for f, t in before.items())
 
 
-def test_many_small_steps_are_combined(spark):
-    from lapsewatch.sources.stored import StoredTable
-    table = StoredTable(spark, fresh_dir(), "k bigint, n bigint", "k",
-                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), buckets=2, merge_after=3)
-    for step in range(6):
-        table.add(spark.createDataFrame([(1, 1), (step, 10)], "k bigint, n bigint"), step)
-        table.add(spark.createDataFrame([(1, 99)], "k bigint, n bigint"), step)  # the same step again
-    assert {tuple(r) for r in table.read().collect()} == {(0, 10), (1, 16), (2, 10), (3, 10), (4, 10), (5, 10)}
-    assert len(table._last()["parts"]) <= 3
+def test_a_step_counts_once(spark):
+    from lapsewatch.sources.steps import last_step, read_steps, save_step
+    path = fresh_dir()
+    assert last_step(spark, path) is None and read_steps(spark, path, "n bigint").count() == 0
+    for step, n in ((-1, 1), (0, 2), (0, 99), (5, 3), (4, 99)):
+        save_step(spark.createDataFrame([(n,)], "n bigint"), path, step)
+    assert {tuple(r) for r in read_steps(spark, path, "n bigint").collect()} == {(1, -1), (2, 0), (3, 5)}

@@ -12,7 +12,7 @@ from lapsewatch.sources.orders import current_orders
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming.accounts import streaming_account_upsert
 from lapsewatch.streaming.common import read_feed
-from lapsewatch.streaming.orders import run_order_feed, streaming_churn_summary
+from lapsewatch.streaming.orders import churn_summary, daily_totals, run_order_feed, run_order_totals
 from tests.compare import rows_of_spark, same_rows
 
 
@@ -31,16 +31,26 @@ def test_order_feed_restart_matches_batch(spark, sf0001):
     folder = landing(spark, headers, "ingested_at", 6)
     stream = lambda: read_feed(spark, f"{folder}/*", "order_headers", files_per_trigger=1)
     root = tempfile.mkdtemp(prefix="lapsewatch-feed-")
-    run_order_feed(stream(), root, totals=True, stop_after_batches=2)
-    feed = run_order_feed(stream(), root, totals=True)
+    run_order_feed(stream(), root, stop_after_batches=2)
     want = rows_of_spark(current_orders(headers))
-    assert same_rows(rows_of_spark(feed.current_orders()), want)
+    assert same_rows(rows_of_spark(run_order_feed(stream(), root)), want)
+
+
+def test_order_totals_restart_matches_batch(spark, sf0001):
+    t = Tables(spark, sf0001)
+    headers = t.order_headers
+    # Half of the rows arrive in another order than they landed, so older versions come after newer ones.
+    folder = landing(spark, headers, F.when(F.col("o_orderkey") % 2 == 0, F.hash("ingested_at")).otherwise(F.hash("o_orderkey", "batch_no")), 5)
+    stream = lambda: read_feed(spark, f"{folder}/*", "order_headers", files_per_trigger=1)
+    root = tempfile.mkdtemp(prefix="lapsewatch-totals-")
+    run_order_totals(stream(), root, stop_after_batches=2)
+    totals = run_order_totals(stream(), root)
     dated = current_orders(headers).filter(F.col("o_orderdate").isNotNull())
     want_daily = dated.groupBy("o_orderdate").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").cast("decimal(38,2)").alias("revenue"))
-    assert same_rows(rows_of_spark(feed.daily_totals()), rows_of_spark(want_daily))
+    assert same_rows(rows_of_spark(daily_totals(totals)), rows_of_spark(want_daily))
     p = ChurnParams()
-    got = rows_of_spark(streaming_churn_summary(feed, t.accounts, p))
+    got = rows_of_spark(churn_summary(totals, t.accounts, p))
     assert same_rows(got, rows_of_spark(jobs.segment_churn_summary(spark, sf0001)))
 
 
