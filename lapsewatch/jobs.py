@@ -714,3 +714,10 @@ def streaming_order_resolution(spark: SparkSession, base: str, wait_days: int =
     from lapsewatch.streaming.resolution import run_order_resolution
     orders, changes = (read_feed(spark, feed_path(base, table), table) for table in ("order_headers", "account_changes"))
     return run_order_resolution(orders, changes, Tables(spark, base).accounts, out or new_job_dir(spark, "order_resolution"), wait_days)
+
+
+def offer_outcomes(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, outcome_days: int = 90) -> DataFrame:
+    """Of the accounts targeted at a report date, how many ordered again and what they spent, by decile."""
+    from lapsewatch.operators import outcomes
+    t = Tables(spark, base)
+    return outcomes.offer_outcomes(t.accounts, _orders(t), as_of, outcome_days)
