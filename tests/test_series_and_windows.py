@@ -5,6 +5,7 @@ import itertools
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from lapsewatch.operators.seasonal import seasonal_segment_anomalies
 from lapsewatch.params import ChurnParams
 from lapsewatch.sources.orders import current_orders
 from lapsewatch.sources.tables import Tables
+from lapsewatch.streaming import silence
 from lapsewatch.streaming.common import read_feed
 from lapsewatch.streaming.silence import follow, run_silence_alarms
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
@@ -129,3 +131,37 @@ def test_alarms_whose_moment_is_a_landing():
         first, state = follow(orders[:cut], 300)
         joined = first | follow(orders[cut:], 300, *state)[0]
         assert {k: v for k, v in joined.items() if v[1] != k} == {k: v for k, v in whole.items() if v[1] != k}
+
+
+def test_accounts_share_state_and_fall_silent_one_by_one(spark, monkeypatch):
+    """Account 1 orders in every step, which must not keep the others of its group from falling silent."""
+    monkeypatch.setattr(silence, "GROUPS", 2)
+    start = dt.date(1995, 1, 1)
+    rows = [(k, k, start + dt.timedelta(days=k)) for k in range(2, 12)] + [(100 + k, 1, start + dt.timedelta(days=100 * k)) for k in range(1, 6)]
+    headers = spark.createDataFrame([(*r, dt.datetime.combine(r[2], dt.time(12))) for r in rows],
+                                    "o_orderkey bigint, o_custkey bigint, o_orderdate date, ingested_at timestamp_ntz")
+    folder, root = landing(spark, headers, "ingested_at", 5), tempfile.mkdtemp(prefix="lapsewatch-feed-")
+    found = run_silence_alarms(read_feed(spark, f"{folder}/*", "order_headers", files_per_trigger=1), root).collect()
+    assert sorted(map(tuple, found)) == [(k, dt.datetime(1995, 1, 1) + dt.timedelta(days=k + 301), start + dt.timedelta(days=k), None) for k in range(2, 12)]
+    assert spark.read.format("statestore").load(f"{root}/_checkpoint").count() == 2
+
+
+def test_orders_left_out_change_no_alarm():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        orders = [(int(t) * DAY // 2, int(d)) for t, d in zip(rng.integers(0, 3000, 12), rng.integers(0, 1500, 12))]
+        batch = pa.RecordBatch.from_pylist([{"o_custkey": 2**60 + 1, "day": day, "landed": landed} for landed, day in orders] + [{"landed": 2**60}],
+                                           schema=pa.schema({"o_custkey": pa.int64(), "day": pa.int32(), "landed": pa.int64()}))
+        *kept, clock = [row for part in silence.newest_orders(iter([batch])) for row in part.to_pylist()]
+        assert clock == {"o_custkey": None, "day": None, "landed": 2**60}
+        assert {row["o_custkey"] for row in kept} == {2**60 + 1}
+        days = [row["day"] for row in kept]
+        assert days == sorted(set(days))
+
+        def alarms(rows):
+            changes, (last_day, raised, _) = follow(rows, 300)
+            if raised is None:
+                changes[(last_day + 301) * DAY] = (last_day, None)
+            return {k: v for k, v in changes.items() if v[1] != k}
+
+        assert alarms([(row["landed"], row["day"]) for row in kept]) == alarms(orders)
