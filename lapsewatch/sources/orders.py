@@ -25,6 +25,9 @@ PROFILE_COLUMNS = ("o_custkey", "o_totalprice", "o_orderdate")
 
 _VALUE_COLUMNS = ORDER_COLUMNS[1:]
 
+#: Order rows of one account that may meet the account in one place; those of larger buyers are divided.
+ROWS_TOGETHER = 100_000
+
 
 def current_orders(order_headers: DataFrame, with_versions: bool = False, columns=None) -> DataFrame:
     """One row per order key: the version with the latest ``ingested_at``.
@@ -55,16 +58,31 @@ def known_at(order_headers: DataFrame, known_at_ts) -> DataFrame:
     return order_headers.filter(F.col("ingested_at") <= F.lit(str(known_at_ts)).cast("timestamp_ntz"))
 
 
+def large_buyers(order_headers: DataFrame) -> DataFrame:
+    """Accounts with more than ``ROWS_TOGETHER`` order rows (``buyer``, null for
+    rows without an account) and the number of ``parts`` to divide them into."""
+    rows = order_headers.groupBy(F.col("o_custkey").alias("buyer")).count().filter(F.col("count") > ROWS_TOGETHER)
+    return rows.select("buyer", F.ceil(F.col("count") / ROWS_TOGETHER).cast("int").alias("parts"))
+
+
 def classify_orders(order_headers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current orders with ``versions``, ``valid`` and the first failing check.
 
     Checks, in order: ``null_customer``, ``unknown_customer`` (no account has
     the key), ``null_date``, ``null_price``.  Other statuses, zero prices and
     dates after any report date are valid.
+
+    The orders of a large buyer are divided into parts, and its account is
+    repeated for each of them, so that no task joins and sorts them all.
     """
+    large = F.broadcast(large_buyers(order_headers))
     cur = current_orders(order_headers, with_versions=True)
+    cur = (cur.join(large, cur["o_custkey"].eqNullSafe(large["buyer"]), "left")
+           .withColumn("_part", F.coalesce(F.pmod(F.hash("o_orderkey"), "parts"), F.lit(0))))
     keys = accounts.select(F.col("c_custkey").alias("_known_key")).filter(F.col("_known_key").isNotNull())
-    joined = cur.join(keys, cur["o_custkey"] == keys["_known_key"], "left")
+    keys = (keys.join(large, keys["_known_key"].eqNullSafe(large["buyer"]), "left")
+            .select("_known_key", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("_known_part")))
+    joined = cur.join(keys, (cur["o_custkey"] == keys["_known_key"]) & (cur["_part"] == keys["_known_part"]), "left")
     reason = (F.when(F.col("o_custkey").isNull(), F.lit("null_customer"))
                .when(F.col("_known_key").isNull(), F.lit("unknown_customer"))
                .when(F.col("o_orderdate").isNull(), F.lit("null_date"))

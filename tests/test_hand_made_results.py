@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from lapsewatch import jobs
+from lapsewatch.sources import orders as orders_src
 from lapsewatch.sources.schemas import ACCOUNT_CHANGES, ACCOUNTS, ORDER_HEADERS, SEGMENT_REF
 
 OPENED = dt.datetime(1992, 1, 1)
@@ -70,6 +71,17 @@ def orders(*given):
     return [(k, c, date, price, *(landed or [date])) for k, (c, date, price, *landed) in enumerate(given)]
 
 
+def test_orders_of_large_buyers_are_divided(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders_src, "ROWS_TOGETHER", 10)
+    buyers = [1] * 35 + [9] * 21 + [None] * 11 + [2] * 10
+    base = save(spark, tmp_path / "t", [(1, "BUILDING", "A"), (2, None, None)], orders(*((c, "1998-01-01", "1") for c in buyers)))
+    headers = spark.read.parquet(f"{base}/order_headers.parquet")
+    assert rows(orders_src.large_buyers(headers), "buyer", "parts") == sorted([(1, 4), (9, 3), (None, 2)], key=repr)
+    reason = {1: None, 2: None, 9: "unknown_customer", None: "null_customer"}
+    found = jobs.load_orders(spark, base, str(tmp_path / "out"))
+    assert rows(found, "o_orderkey", "o_custkey", "reason") == sorted([(k, c, reason[c]) for k, c in enumerate(buyers)], key=repr)
+
+
 def test_survival(spark, tmp_path):
     accounts = [(k, "BUILDING", "A") for k in range(1, 7)] + [(7, None, "A"), (8, "BUILDING", "never buys")]
     feed = orders((1, "1997-01-01", "1"), (1, "1997-01-11", "1"), (2, "1997-01-01", "1"), (2, "1997-01-11", "1"), (3, "1997-01-01", "1"),
