@@ -375,33 +375,25 @@ def weekly_reactivation_series(orders: DataFrame, accounts: DataFrame, schedule:
     """Customers returning from churn between consecutive report dates.
 
     A customer returns at a report date when it was churned at the previous
-    one and is not churned now.  In terms of churn spans: a span that is
-    churned up to its last governed position ``i - 1`` hands over, at
-    position ``i``, to the customer's next order day; the customer returns
-    there unless that next row is itself churned at ``i`` (only possible
-    when report dates are far apart).  The orders the customer placed after
-    the previous report date, up to this one, are the orders of the
-    order days at position ``i``, summed per (customer, position).
+    one and is not churned now, so it must have ordered in between.  Its orders
+    are therefore summed per schedule position first: one row per customer and
+    report date with new orders, however many those are.  The row before tells
+    whether the customer was churned at the previous report date, and the row's
+    own last order day whether it is churned now (only possible when report
+    dates are far apart).
     """
-    spans = churn_spans(orders, accounts, schedule, params)
-    w = Window.partitionBy("c_custkey").orderBy("day_num")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    governs = F.col("gov_lo") < F.col("gov_hi")
-    next_churned = F.first(F.when(governs, F.col("churn_lo") <= F.col("gov_lo")), ignorenulls=True).over(after)
-    at_pos = Window.partitionBy("c_custkey", "gov_lo")
-    rows = spans.select(
-        "c_custkey", "day_num", "gov_lo", "gov_hi", "churn_lo",
-        F.sum("day_orders").over(at_pos).alias("_pos_orders"),
-        F.sum("day_rev").over(at_pos).cast(MONEY).alias("_pos_rev"))
-    rows = rows.select(
-        "*", F.coalesce(next_churned.alias("_nc"), F.lit(False)).alias("_next_churned"),
-        F.lead("_pos_orders").over(w).alias("_back_orders"), F.lead("_pos_rev").over(w).alias("_back_rev"))
-    returned = rows.filter((F.col("churn_lo") < F.col("gov_hi")) & (F.col("gov_hi") < schedule.size)
-                           & ~F.col("_next_churned"))
-    per_pos = returned.groupBy(F.col("gov_hi").alias("pos")).agg(
+    dated = orders.filter(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    placed = (schedule.position(dated, "o_orderdate", "pos").filter(F.col("pos") < schedule.size)
+              .groupBy("o_custkey", "pos")
+              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("o_totalprice").alias("_rev"), F.max("o_orderdate").alias("_last_day")))
+    placed = schedule.position(placed.withColumn("_churn_from", F.date_add("_last_day", params.churn_days + 1)), "_churn_from", "churn_lo")
+    before = F.lag("churn_lo").over(Window.partitionBy("o_custkey").orderBy("pos"))
+    returned = (placed.withColumn("_before", before).filter((F.col("_before") < F.col("pos")) & (F.col("churn_lo") > F.col("pos")))
+                .join(accounts.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi"))
+    per_pos = returned.groupBy("pos").agg(
         F.count(F.lit(1)).alias("returned_customers"),
-        F.sum("_back_orders").alias("orders_back"),
-        F.sum("_back_rev").cast(MONEY).alias("revenue_back"))
+        F.sum("_orders").alias("orders_back"),
+        F.sum("_rev").cast(MONEY).alias("revenue_back"))
     dates = schedule.dates.select("pos", "as_of")
     prev = schedule.dates.select((F.col("pos") + 1).alias("pos"), F.col("as_of").alias("prev_as_of"))
     grid = dates.join(prev, "pos").join(per_pos, "pos", "left")

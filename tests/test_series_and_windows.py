@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import re
 import tempfile
 
 import numpy as np
@@ -98,6 +99,13 @@ def test_any_window_is_near_the_exact_count(spark, sf001):
     assert [r.active_accounts for r in alone] == [got[dt.date(1992, 1, 1), dt.date(1999, 12, 31)]]
 
 
+def test_returning_customers_are_sorted_once(spark, sf0001):
+    """Every sort holds a task's rows in memory, so there is one, of the orders summed per report date."""
+    plan = jobs.weekly_reactivation_series(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window .*custkey", plan)) == 1
+    assert re.search(r"Window .*custkey.*Aggregate \[o_custkey#\w+, pos#\w+\]", plan, re.DOTALL)
+
+
 def test_alarms_after_a_restart_are_those_of_one_run(spark, sf0001):
     headers = Tables(spark, sf0001).order_headers
     folder, root = landing(spark, headers, "ingested_at", 5), tempfile.mkdtemp(prefix="lapsewatch-feed-")
